@@ -255,3 +255,28 @@ def upsert_release(current: DataFrame | None, release: DataFrame) -> DataFrame:
         F.least(F.col("c.first_release"), F.col("i.first_release")).alias("first_release"),
         F.greatest(F.col("c.last_release"), F.col("i.last_release")).alias("last_release"),
     )
+
+
+def advance_history(history: DataFrame | None, release: DataFrame, release_date) -> DataFrame:
+    """Append one release to a code history (slowly changing, one row per
+    period): open periods whose NDC keeps its code stay open; a new code or a
+    missing NDC closes the open period at this release; new codes open new
+    periods. Closed periods are never touched."""
+    d = F.lit(_as_date(release_date))
+    incoming = release.select("ndc", F.col("equiv_code").alias("code_new")).withColumn("in_new", F.lit(True))
+    if history is None:
+        return incoming.select("ndc", d.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), F.col("code_new").alias("equiv_code"))
+    closed = history.where(F.col("valid_to").isNotNull())
+    open_ = history.where(F.col("valid_to").isNull()).withColumn("was_open", F.lit(True))
+    j = open_.join(incoming, "ndc", "full_outer")
+    same = F.col("was_open").isNotNull() & F.col("in_new").isNotNull() & F.col("equiv_code").eqNullSafe(F.col("code_new"))
+    kept_or_closed = j.where(F.col("was_open").isNotNull()).select(
+        "ndc",
+        "valid_from",
+        F.when(same, F.lit(None).cast("date")).otherwise(d).alias("valid_to"),
+        "equiv_code",
+    )
+    opened = j.where(F.col("in_new").isNotNull() & ~same).select(
+        "ndc", d.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), F.col("code_new").alias("equiv_code")
+    )
+    return closed.select("ndc", "valid_from", "valid_to", "equiv_code").unionByName(kept_or_closed).unionByName(opened)

@@ -171,3 +171,60 @@ def equivalence_groups(catalog: DataFrame) -> DataFrame:
         F.first("dosage_route").alias("dosage_route"),
         F.first("strength").alias("strength"),
     )
+
+
+def build_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full catalog with the pre-hash key column."""
+    return catalog_from_tables(spark, tables_dir).select(*CATALOG_COLUMNS, "pre_hash_key")
+
+
+def equivalence_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interchangeable package groups of a freshly built catalog."""
+    return equivalence_groups(catalog_from_tables(spark, tables_dir))
+
+
+def _standardized(spark: SparkSession, tables_dir: str) -> tuple[Tables, DataFrame]:
+    t = Tables(spark, tables_dir)
+    listing = build_listing(t.fda_package, t.fda_product)
+    return t, stage(standardize_listing(listing, ValueOverrides(), keep_unsplit=True), "catalog-standardized")
+
+
+def choose_concept_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chosen concept of every listed NDC with its dose key and number of
+    candidate concepts."""
+    t, std = _standardized(spark, tables_dir)
+    keys = std.select("ndc", "dose_key")
+    candidates = link_concepts(keys.select("ndc"), t.rxn_ndc).join(keys, "ndc", "inner")
+    n = candidates.groupBy("ndc").agg(F.count("rxcui").alias("candidates"))
+    return choose_concept(candidates).join(keys, "ndc").join(n, "ndc").select("ndc", "rxcui", "dose_key", "candidates")
+
+
+def repair_concepts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chosen concept, repaired concept and family of every listed NDC."""
+    t, std = _standardized(spark, tables_dir)
+    return resolve_concepts(std, t.rxn_ndc).select("ndc", "rxcui", "repaired_rxcui", "family", "dose_key")
+
+
+def assign_equivalence_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equivalence key and code of every listed NDC."""
+    return catalog_from_tables(spark, tables_dir).select("ndc", "pre_hash_key", "equiv_code")
+
+
+def synthesize_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Composed descriptions for NDCs whose concept has no terminology
+    description."""
+    t, std = _standardized(spark, tables_dir)
+    resolved = stage(resolve_concepts(std, t.rxn_ndc), "catalog-resolved")
+    enriched = enrich_concepts(resolved, t.rxn_rel, t.rxn_conso).where(F.col("description").isNull())
+    df = enriched.withColumn("dosage_form", resolve_form("df", "container"))
+    made = synthesize_description(
+        "nonproprietaryname", "substancename", "strength_text", api_measure("measure_units"), "dosage_form", "proprietaryname"
+    )
+    return df.select("ndc", "rxcui", made.alias("raw_description"), format_description(made).alias("description"))
+
+
+def format_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display form of every RXNORM branded and generic drug name."""
+    conso = Tables(spark, tables_dir).rxn_conso
+    names = conso.where((F.col("sab") == "RXNORM") & F.col("tty").isin("SBD", "SCD"))
+    return names.select("rxaui", "rxcui", "tty", F.col("str").alias("name"), format_description("str").alias("description"))

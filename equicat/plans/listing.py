@@ -15,7 +15,8 @@ from equicat.operators import listing as lst
 from equicat.operators import strength as st
 from equicat.operators.display import dea_digit, to_hcl
 from equicat.operators.dosage import dosage_class, simplify_form, simplify_route
-from equicat.operators.packaging import pack_levels, package_unit_count, with_unit_dose
+from equicat.operators import packaging as pkg
+from equicat.operators.packaging import pack_levels, with_unit_dose
 from equicat.operators.sampling import stratified_sample
 from equicat.operators.similarity import similar_names
 from equicat.operators.terminology import normalized_links
@@ -111,7 +112,7 @@ def package_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def package_unit_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dose units per package record."""
     pk = Tables(spark, tables_dir).fda_package
-    return pk.select("src_order", package_unit_count(pack_levels("packagedescription")).alias("package_count"))
+    return pk.select("src_order", pkg.package_unit_count(pack_levels("packagedescription")).alias("package_count"))
 
 
 def _classified_listing(spark: SparkSession, tables_dir: str) -> DataFrame:

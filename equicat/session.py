@@ -63,3 +63,20 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     path = run_folder(df.sparkSession, purpose)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def list_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` that hold a completed write
+    (a ``_SUCCESS`` marker); empty when ``path`` does not exist. Works on any
+    file system the session's Hadoop configuration can reach."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    names = []
+    for st in fs.listStatus(p):
+        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            names.append(st.getPath().getName())
+    return sorted(names)
