@@ -15,6 +15,7 @@ import hashlib
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Code alphabet: digits and lower-case letters without i, l, o and u.
@@ -34,7 +35,7 @@ SPECIFIER_BRANDS = ["solu-medrol"]
 MISSING_KEY_PART = "nan"
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def shake256_hex(keys: pd.Series) -> pd.Series:
     """Hex of the first five bytes of SHAKE-256 over each key's UTF-8 bytes.
 

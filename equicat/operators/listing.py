@@ -124,7 +124,8 @@ def repeated_listings(packages: DataFrame) -> DataFrame:
 
 
 def _yyyymmdd(col: str):
-    return F.try_to_date(trim_ws(F.col(col)), "yyyyMMdd")
+    t = trim_ws(F.col(col))
+    return F.when(t.rlike("^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
 
 
 def active_packages_by_labeler(packages: DataFrame, as_of: str) -> DataFrame:

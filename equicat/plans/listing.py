@@ -20,6 +20,7 @@ from equicat.operators.packaging import pack_levels, with_unit_dose
 from equicat.operators.sampling import stratified_sample
 from equicat.operators.similarity import similar_names
 from equicat.operators.terminology import normalized_links
+from equicat.plans import sqlparts as _q
 from equicat.plans.catalog import standardize_listing
 from equicat.sources.tables import Tables
 
@@ -174,3 +175,172 @@ def similar_generic_names(spark: SparkSession, tables_dir: str, threshold: float
         F.upper(F.regexp_replace(trim_ws("nonproprietaryname"), "\\s+", " ")).alias("name")
     ).where(F.col("name").isNotNull() & (F.length("name") >= 3))
     return similar_names(names.distinct(), "name", threshold)
+
+
+# Reference SQL (DuckDB, source tables as views) for jobs whose result is
+# fully specified; tests compare each job with it.
+
+NORMALIZE_NDC_SQL = f"""
+WITH raw AS (
+  SELECT DISTINCT 'fda_package' AS source, ndcpackagecode AS raw_ndc FROM fda_package WHERE ndcpackagecode IS NOT NULL
+  UNION
+  SELECT DISTINCT 'rxn_ndc', ndc FROM rxn_ndc WHERE ndc IS NOT NULL
+)
+SELECT source, raw_ndc, {_q.ndc('raw_ndc')} AS ndc, {_q.well_formed(_q.ndc('raw_ndc'))} AS well_formed FROM raw
+"""
+
+LOAD_LISTING_SQL = f"WITH {_q.LISTING_CTE} SELECT * FROM listing"
+
+LISTING_ORPHANS_SQL = """
+SELECT src_order, ndcpackagecode, productndc FROM fda_package pk
+WHERE NOT EXISTS (SELECT 1 FROM fda_product p WHERE p.productndc = pk.productndc)
+"""
+
+REPEATED_LISTINGS_SQL = f"""
+SELECT {_q.ndc('ndcpackagecode')} AS ndc, count(*) AS records, min(src_order) AS first_src_order,
+       count(DISTINCT packagedescription) AS descriptions
+FROM fda_package WHERE ndcpackagecode IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+
+def _date8(x: str) -> str:
+    t = _q.trim(x)
+    return f"(CASE WHEN regexp_full_match({t}, '[0-9]{{8}}') THEN CAST(try_strptime({t}, '%Y%m%d') AS DATE) END)"
+
+
+ACTIVE_PACKAGES_BY_LABELER_SQL = f"""
+SELECT substring(ndc, 1, 5) AS labeler, count(DISTINCT ndc) AS active_packages
+FROM (
+  SELECT {_q.ndc('ndcpackagecode')} AS ndc FROM fda_package
+  WHERE ndcpackagecode IS NOT NULL AND {_date8('startmarketingdate')} <= DATE '{DEFAULT_AS_OF}'
+    AND ({_date8('endmarketingdate')} IS NULL OR {_date8('endmarketingdate')} >= DATE '{DEFAULT_AS_OF}')
+) GROUP BY 1
+"""
+
+DEA_SCHEDULE_COUNTS_SQL = f"""
+SELECT upper({_q.trim('labelername')}) AS labeler, {_q.dea('deaschedule')} AS schedule, count(*) AS products
+FROM fda_product WHERE deaschedule IS NOT NULL GROUP BY 1, 2
+"""
+
+FORMAT_ATTRIBUTES_SQL = f"""
+SELECT product_id, {_q.dea('deaschedule')} AS dea,
+       replace(replace(replace(replace(substancename, 'HYDROCHLORIDE', 'HCl'), 'Hydrochloride', 'HCl'),
+               'hydrochloride', 'HCl'), 'Hcl', 'HCl') AS substance
+FROM fda_product
+"""
+
+SIMPLIFY_FORM_ROUTE_SQL = """
+SELECT product_id,
+       CASE WHEN strpos(dosageformname, 'INJECT') > 0 THEN 'INJECTABLE' ELSE dosageformname END AS form,
+       CASE WHEN strpos(routename, 'INTRAMUSCULAR') > 0 THEN 'INTRAMUSCULAR'
+            WHEN strpos(routename, 'EPIDURAL') > 0 THEN 'EPIDURAL'
+            WHEN strpos(routename, 'INTRAVENOUS') > 0 THEN 'INTRAVENOUS'
+            WHEN strpos(routename, 'INFILTRATION') > 0 THEN 'INFILTRATION' ELSE routename END AS route
+FROM fda_product
+"""
+
+_UNIT_PARTS = "^([0-9]*[.]?[0-9]*)([^/]*)/([0-9]*[.]?[0-9]*)([^/]*)"
+
+
+def _split(x: str) -> str:
+    return f"list_transform(string_split({x}, ';'), lambda s: {_q.trim('s')})"
+
+
+INGREDIENTS_CTE = f"""p AS (
+  SELECT product_id, {_split("coalesce(active_numerator_strength, '1')")} AS v,
+         {_split("coalesce(active_ingred_unit, 'mL/mL')")} AS u, {_split('substancename')} AS s
+  FROM fda_product
+),
+e AS (SELECT product_id, v, u, s, unnest(generate_series(1, least(len(v), len(u)))) AS i FROM p),
+ing AS (
+  SELECT product_id, CAST(i AS INTEGER) AS position, s[i] AS substance, TRY_CAST(v[i] AS DOUBLE) AS value, u[i] AS unit,
+         strpos(u[i], '/') > 0 AS slash,
+         regexp_extract(u[i], '{_UNIT_PARTS}', 1) AS g1, regexp_extract(u[i], '{_UNIT_PARTS}', 2) AS g2,
+         regexp_extract(u[i], '{_UNIT_PARTS}', 3) AS g3, regexp_extract(u[i], '{_UNIT_PARTS}', 4) AS g4
+  FROM e
+),
+ingredients AS (
+  SELECT product_id, position, substance, value, unit,
+         CASE WHEN slash AND g1 <> '' THEN TRY_CAST(g1 AS DOUBLE) END AS num_factor,
+         CASE WHEN slash THEN {_q.trim('g2')} ELSE unit END AS num_unit,
+         CASE WHEN slash AND g3 <> '' THEN TRY_CAST(g3 AS DOUBLE) END AS den_factor,
+         CASE WHEN slash THEN {_q.trim('g4')} END AS den_unit
+  FROM ing
+)"""
+
+SPLIT_INGREDIENTS_SQL = f"WITH {INGREDIENTS_CTE} SELECT * FROM ingredients"
+
+CONVERT_STRENGTH_UNITS_SQL = f"""
+WITH {INGREDIENTS_CTE},
+conv AS (
+  SELECT product_id, position, value,
+    CASE WHEN num_unit = 'g' THEN struct_pack(u := 'mg', f := 1000.0::DOUBLE)
+         WHEN num_unit = 'ug' THEN struct_pack(u := 'mg', f := 0.001::DOUBLE)
+         WHEN num_unit = 'meq' AND substance = 'POTASSIUM CHLORIDE' THEN struct_pack(u := 'mg', f := 74.5::DOUBLE)
+         WHEN num_unit = 'meq' AND substance = 'SODIUM CHLORIDE' THEN struct_pack(u := 'mg', f := 58.5::DOUBLE)
+         WHEN num_unit = '[iU]' AND substance = 'BLEOMYCIN SULFATE' THEN struct_pack(u := '[USP''U]', f := (1.0 / 1000)::DOUBLE)
+         WHEN num_unit = '[iU]' AND substance = 'HUMAN RHO(D) IMMUNE GLOBULIN' THEN struct_pack(u := 'mg', f := (1.0 / 5000)::DOUBLE)
+         WHEN num_unit = '[USP''U]' AND substance = 'PETROLATUM' THEN struct_pack(u := 'mg', f := 1000.0::DOUBLE)
+         ELSE struct_pack(u := num_unit, f := 1.0::DOUBLE) END AS c
+  FROM ingredients
+)
+SELECT product_id, position, c.u AS unit_out, c.f AS factor, value * c.f AS converted FROM conv
+"""
+
+PACKAGE_UNIT_DOSE_SQL = f"SELECT src_order, {_q.unit_dose_columns('packagedescription')} FROM fda_package"
+
+_LV = _q.LEVEL_PATTERN
+LEVELS_CTE = f"""k AS (
+  SELECT DISTINCT src_order, packagedescription,
+         list_filter(list_transform(string_split(replace(packagedescription, '*', '/'), ' / '),
+                                    lambda x: regexp_replace(x, '\\([^)]*\\)', '', 'g')),
+                     lambda x: regexp_matches(x, '{_LV}')) AS lv
+  FROM fda_package WHERE packagedescription IS NOT NULL
+),
+e AS (SELECT src_order, packagedescription, unnest(lv) AS sec, unnest(generate_series(1, len(lv))) AS level FROM k),
+levels AS (
+  SELECT src_order, packagedescription, CAST(level AS INTEGER) AS level, regexp_extract(sec, '{_LV}', 1) AS quantity,
+         {_q.trim(f"regexp_extract(sec, '{_LV}', 3)")} AS item, regexp_extract(sec, '{_LV}', 4) AS count,
+         {_q.trim(f"regexp_extract(sec, '{_LV}', 5)")} AS container
+  FROM e
+)"""
+
+PACKAGE_LEVELS_SQL = f"""
+WITH {LEVELS_CTE}
+SELECT p.src_order, l.level, l.quantity, l.item, l.count, l.container
+FROM fda_package p JOIN levels l ON l.src_order = p.src_order AND l.packagedescription = p.packagedescription
+"""
+
+PACKAGE_UNIT_COUNT_SQL = f"""
+WITH {LEVELS_CTE},
+first AS (SELECT src_order, packagedescription, container AS c1 FROM levels WHERE level = 1),
+chain AS (
+  SELECT l.*, lag(item) OVER (PARTITION BY l.src_order, l.packagedescription ORDER BY level) AS prev_item, f.c1
+  FROM levels l JOIN first f USING (src_order, packagedescription)
+),
+flag AS (
+  SELECT *, coalesce(container = coalesce(prev_item, c1) AND item NOT IN ('mL', 'L', 'g', 'mg')
+                     AND regexp_full_match(quantity, '[0-9]+'), false) AS ok
+  FROM chain
+),
+stops AS (SELECT src_order, packagedescription, min(CASE WHEN NOT ok THEN level END) AS stop_at FROM flag GROUP BY 1, 2),
+counts AS (
+  SELECT f.src_order, f.packagedescription,
+         product(CAST(quantity AS DOUBLE)) FILTER (WHERE level < coalesce(s.stop_at, 1000000)) AS n
+  FROM flag f JOIN stops s USING (src_order, packagedescription) GROUP BY 1, 2
+)
+SELECT p.src_order, coalesce(CAST(c.n AS BIGINT), 1) AS package_count
+FROM fda_package p LEFT JOIN counts c ON c.src_order = p.src_order AND c.packagedescription = p.packagedescription
+"""
+
+DOSAGE_ROUTE_CLASS_SQL = f"""
+WITH {_q.LISTING_CTE},
+u AS (SELECT ndc, dosageformname, routename, {_q.unit_dose_columns('packagedescription')} FROM listing)
+SELECT ndc, {_q.dose_class('dosageformname', 'routename', 'container')} AS dosage_class FROM u
+"""
+
+UNLINKED_PACKAGES_SQL = f"""
+WITH {_q.LISTING_CTE}, {_q.LINKS_CTE}
+SELECT ndc, labelername, proprietaryname, substancename FROM listing
+WHERE ndc NOT IN (SELECT ndc FROM links WHERE ndc IS NOT NULL)
+"""

@@ -12,6 +12,7 @@ from equicat.operators import pricing as pr
 from equicat.operators.listing import build_listing
 from equicat.operators.packaging import pack_levels, package_unit_count, with_unit_dose
 from equicat.operators.releases import latest_releases, release_rows
+from equicat.plans import sqlparts as _q
 from equicat.sources.tables import Tables
 
 DEFAULT_EFFECTIVE_DATE = "2026-10-05"
@@ -148,3 +149,70 @@ def match_crosswalk_to_listing(spark: SparkSession, tables_dir: str) -> DataFram
     return ranked.where(F.col("rk") == 1).select(
         *keys, F.col("ndc").alias("matched_ndc"), F.when(F.col("ndc").isNotNull(), F.col("score")).alias("score"), "candidates"
     )
+
+
+# Reference SQL (DuckDB, source tables as views) for jobs whose result is
+# fully specified; tests compare each job with it.
+
+CLEAN_CROSSWALK_SQL = f"""
+SELECT {_q.trim('hcpcs_code')} AS hcpcs_code, {_q.trim('ndc2')} AS ndc, {_q.trim('short_description')} AS description,
+       {_q.trim('drug_name')} AS drug_name, pkg_size, pkg_qty, billunitspkg AS bupp
+FROM ndc_crosswalk
+"""
+
+PRICE_PACKAGES_SQL = f"""
+WITH {_q.price_rows_cte(DEFAULT_EFFECTIVE_DATE)}
+SELECT hcpcs_code, ndc, payment_limit, asp FROM prices
+"""
+
+ATTACH_STATUS_SQL = f"""
+SELECT c.hcpcs_code, c.ndc, a.si, DATE '{DEFAULT_EFFECTIVE_DATE}' AS effective_start_date
+FROM (SELECT {_q.trim('hcpcs_code')} AS hcpcs_code, {_q.trim('ndc2')} AS ndc FROM ndc_crosswalk) c
+LEFT JOIN (SELECT {_q.trim('hcpcs_code')} AS hcpcs_code, si FROM addendum_b) a ON a.hcpcs_code = c.hcpcs_code
+"""
+
+BUILD_PRICES_SQL = f"WITH {_q.price_rows_cte(DEFAULT_EFFECTIVE_DATE)} SELECT * FROM prices"
+
+AUDIT_NDC_FORMAT_SQL = f"""
+WITH {_q.price_rows_cte(DEFAULT_EFFECTIVE_DATE)},
+f AS (
+  SELECT ndc FROM prices
+  WHERE (ndc IS NULL OR NOT regexp_full_match(ndc, '{_q.NDC_542}')) AND NOT coalesce(starts_with(hcpcs_code, 'Q'), false)
+)
+SELECT (SELECT count(*) FROM f) AS invalid_count,
+       coalesce((SELECT list(ndc ORDER BY ndc) FROM (SELECT DISTINCT ndc FROM f WHERE ndc IS NOT NULL ORDER BY ndc LIMIT 10)),
+                CAST([] AS VARCHAR[])) AS samples
+"""
+
+UNPRICED_BILLING_CODES_SQL = f"""
+WITH cw AS (SELECT {_q.trim('hcpcs_code')} AS hcpcs_code, {_q.trim('ndc2')} AS ndc FROM ndc_crosswalk),
+lim AS (SELECT DISTINCT {_q.trim('hcpcs_code')} AS hcpcs_code FROM asp_limits WHERE hcpcs_code IS NOT NULL)
+SELECT hcpcs_code, count(*) AS rows, count(DISTINCT ndc) AS ndcs FROM cw
+WHERE NOT EXISTS (SELECT 1 FROM lim WHERE lim.hcpcs_code = cw.hcpcs_code)
+GROUP BY hcpcs_code
+"""
+
+LIMIT_PARSE_ERRORS_SQL = f"""
+SELECT hcpcs_code, payment_limit FROM asp_limits
+WHERE payment_limit IS NOT NULL AND NOT regexp_full_match({_q.trim('payment_limit')}, '{_q.PLAIN_DECIMAL}')
+"""
+
+ASP_BY_STATUS_SQL = f"""
+WITH {_q.price_rows_cte(DEFAULT_EFFECTIVE_DATE)}
+SELECT si, count(*) AS rows, count(asp) AS priced, avg(asp) AS mean_asp, max(asp) AS max_asp FROM prices GROUP BY si
+"""
+
+CROSSWALK_LISTING_MATCH_SQL = f"""
+WITH {_q.LISTING_CTE},
+per AS (SELECT ndc2, count(DISTINCT {_q.trim('hcpcs_code')}) AS codes FROM ndc_crosswalk WHERE ndc2 IS NOT NULL GROUP BY ndc2)
+SELECT ndc2, {_q.ndc('ndc2')} AS ndc, {_q.ndc('ndc2')} IN (SELECT ndc FROM listing) AS in_listing, codes FROM per
+"""
+
+PRICE_PER_CODE_SQL = f"""
+WITH {_q.price_rows_cte(DEFAULT_EFFECTIVE_DATE)},
+rel AS (SELECT DISTINCT ndc, equiv_code FROM published_catalog
+        WHERE release = (SELECT max(release) FROM published_catalog) AND equiv_code IS NOT NULL)
+SELECT r.equiv_code, count(DISTINCT p.ndc) AS priced_ndcs, count(DISTINCT p.hcpcs_code) AS billing_codes,
+       min(p.asp) AS min_asp, max(p.asp) AS max_asp, max(CASE WHEN p.bupp IS NOT NULL THEN p.asp * p.bupp END) AS package_asp_max
+FROM prices p JOIN rel r ON r.ndc = p.ndc WHERE p.asp IS NOT NULL GROUP BY r.equiv_code
+"""

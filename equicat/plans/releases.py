@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from equicat.operators import releases as rl
 from equicat.operators.listing import build_listing
+from equicat.plans import sqlparts as _q
 from equicat.session import list_subfolders, run_folder
 from equicat.sources.tables import Tables
 
@@ -159,3 +160,89 @@ def upsert_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current catalog after merging every release in date order."""
     cat = Tables(spark, tables_dir).published_catalog
     return maintain_current_catalog(spark, cat, run_folder(spark, "current-catalog"))
+
+
+# Reference SQL (DuckDB, source tables as views) for jobs whose result is
+# fully specified; tests compare each job with it.
+
+DIFF_RELEASES_SQL = f"""
+WITH {_q.LATEST_PAIR_CTE}
+SELECT ndc, change, old_code, new_code, description, strength, measure, old_description, new_description FROM diff
+"""
+
+DIFF_CODES_SQL = f"""
+WITH {_q.LATEST_PAIR_CTE}
+SELECT ndc, change, old_code, new_code, description, strength, measure FROM diff WHERE change <> 'description'
+"""
+
+DIFF_DESCRIPTIONS_SQL = f"""
+WITH {_q.LATEST_PAIR_CTE}
+SELECT ndc, old_description, new_description FROM diff WHERE change = 'description'
+"""
+
+RELEASE_CHURN_BY_SUPPLIER_SQL = f"""
+WITH {_q.LATEST_PAIR_CTE}
+SELECT supplier, change, count(*) AS ndcs FROM diff GROUP BY supplier, change
+"""
+
+CODE_HISTORY_SQL = """
+WITH rels AS (SELECT release, row_number() OVER (ORDER BY release) AS idx, lead(release) OVER (ORDER BY release) AS nxt
+              FROM (SELECT DISTINCT release FROM published_catalog)),
+rows AS (SELECT DISTINCT c.ndc, c.release, c.equiv_code, r.idx, r.nxt FROM published_catalog c JOIN rels r USING (release)),
+s AS (
+  SELECT *, CASE WHEN lag(idx) OVER w IS NULL OR lag(idx) OVER w <> idx - 1
+                   OR lag(equiv_code) OVER w IS DISTINCT FROM equiv_code THEN 1 ELSE 0 END AS st
+  FROM rows WINDOW w AS (PARTITION BY ndc ORDER BY idx)
+),
+p AS (SELECT *, sum(st) OVER (PARTITION BY ndc ORDER BY idx ROWS UNBOUNDED PRECEDING) AS period FROM s)
+SELECT ndc, min(release) AS valid_from, arg_max_null(nxt, idx) AS valid_to, any_value(equiv_code) AS equiv_code
+FROM p GROUP BY ndc, period
+"""
+
+CODE_COLLISIONS_SQL = """
+WITH r AS (SELECT * FROM published_catalog WHERE equiv_code IS NOT NULL)
+SELECT release, equiv_code, count(DISTINCT (strength, measure, dosage_route)) AS variants, count(DISTINCT ndc) AS ndcs
+FROM r GROUP BY release, equiv_code HAVING count(DISTINCT (strength, measure, dosage_route)) >= 2
+"""
+
+SUPPLIERS_PER_CODE_SQL = f"""
+SELECT equiv_code, count(DISTINCT ndc) AS ndcs, count(DISTINCT upper({_q.trim('supplier')})) AS suppliers,
+       count(DISTINCT dosage_route) AS routes
+FROM published_catalog
+WHERE release = (SELECT max(release) FROM published_catalog) AND equiv_code IS NOT NULL
+GROUP BY equiv_code
+"""
+
+CATALOG_CHECKS_SQL = f"""
+WITH d AS (SELECT release, ndc, count(*) > 1 AS dup FROM published_catalog GROUP BY release, ndc),
+c AS (SELECT p.*, d.dup FROM published_catalog p JOIN d ON d.release = p.release AND d.ndc = p.ndc)
+SELECT DISTINCT release, ndc, problem FROM (
+  SELECT release, ndc, 'ndc_format' AS problem FROM c WHERE NOT coalesce(regexp_full_match(ndc, '{_q.NDC_542}'), false)
+  UNION ALL SELECT release, ndc, 'code_missing' FROM c WHERE equiv_code IS NULL
+  UNION ALL SELECT release, ndc, 'code_format' FROM c
+    WHERE equiv_code IS NOT NULL AND NOT regexp_full_match(equiv_code, '[0-9abcdefghjkmnpqrstvwxyz]{{1,7}}')
+  UNION ALL SELECT release, ndc, 'strength_measure' FROM c
+    WHERE strength IS NOT NULL AND measure IS NOT NULL AND len(string_split(strength, '; ')) <> len(string_split(measure, '; '))
+  UNION ALL SELECT release, ndc, 'duplicate_ndc' FROM c WHERE dup
+)
+"""
+
+LISTING_CATALOG_GAPS_SQL = f"""
+WITH {_q.LISTING_CTE},
+cat AS (SELECT DISTINCT ndc FROM published_catalog WHERE release = (SELECT max(release) FROM published_catalog))
+SELECT ndc, 'not_in_catalog' AS side FROM listing WHERE ndc NOT IN (SELECT ndc FROM cat WHERE ndc IS NOT NULL)
+UNION ALL
+SELECT ndc, 'not_listed' FROM cat WHERE ndc NOT IN (SELECT ndc FROM listing)
+"""
+
+UPSERT_CATALOG_SQL = """
+WITH latest AS (SELECT max(release) AS r FROM published_catalog)
+SELECT ndc,
+       arg_max_null(equiv_code, release) AS equiv_code, arg_max_null(rxcui, release) AS rxcui,
+       arg_max_null(description, release) AS description, arg_max_null(strength, release) AS strength,
+       arg_max_null(measure, release) AS measure, arg_max_null(supplier, release) AS supplier,
+       arg_max_null(dosage_form, release) AS dosage_form, arg_max_null(dosage_route, release) AS dosage_route,
+       arg_max_null(package_count, release) AS package_count,
+       min(release) AS first_release, max(release) AS last_release, max(release) < (SELECT r FROM latest) AS retired
+FROM published_catalog GROUP BY ndc
+"""
