@@ -67,3 +67,14 @@ ORACLE_SQL.update(
         "upsert_catalog": _releases.UPSERT_CATALOG_SQL,
     }
 )
+
+from equicat.streaming import jobs as _streaming
+
+ORACLE_SQL.update(
+    {
+        "stream_listing_ingest": _streaming.STREAM_LISTING_INGEST_SQL,
+        "stream_price_merge": _streaming.STREAM_PRICE_MERGE_SQL,
+        "stream_link_counts": _streaming.STREAM_LINK_COUNTS_SQL,
+        "stream_packages_by_month": _streaming.STREAM_PACKAGES_BY_MONTH_SQL,
+    }
+)
