@@ -228,3 +228,80 @@ def format_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     conso = Tables(spark, tables_dir).rxn_conso
     names = conso.where((F.col("sab") == "RXNORM") & F.col("tty").isin("SBD", "SCD"))
     return names.select("rxaui", "rxcui", "tty", F.col("str").alias("name"), format_description("str").alias("description"))
+
+
+def publish_catalog(catalog: DataFrame, path: str, include_key: bool = False) -> None:
+    """Write the catalog as a headed CSV sorted by route, then code (then NDC
+    so equal codes keep a stable order), nulls as empty cells; optionally
+    with the pre-hash key column."""
+    from equicat.sources.files import write_csv
+
+    cols = CATALOG_COLUMNS + (["pre_hash_key"] if include_key else [])
+    write_csv(catalog.select(*cols), path, order_by=["dosage_route", "equiv_code", "ndc"])
+
+
+def publish_catalog_files_job(spark: SparkSession, tables_dir: str, include_key: bool = True) -> DataFrame:
+    """Build the catalog, publish it as CSV in a new folder under the
+    checkpoint root, and read the published rows back."""
+    from equicat.session import run_folder
+    from equicat.sources.files import read_listing_csv
+
+    path = run_folder(spark, "published-catalog")
+    publish_catalog(catalog_from_tables(spark, tables_dir), path, include_key)
+    cols = CATALOG_COLUMNS + (["pre_hash_key"] if include_key else [])
+    return read_listing_csv(spark, path, cols).drop("src_order")
+
+
+def _linked_features(spark: SparkSession, tables_dir: str):
+    """Standardized listing rows with their chosen concept, its family and
+    terminology dose form."""
+    t, std = _standardized(spark, tables_dir)
+    keys = std.select("ndc", "dose_key")
+    candidates = link_concepts(keys.select("ndc"), t.rxn_ndc).join(keys, "ndc", "inner")
+    chosen = choose_concept(candidates)
+    slices = terminology_slices(t.rxn_rel, t.rxn_conso)
+    concepts = chosen.select("rxcui").where(F.col("rxcui").isNotNull()).distinct()
+    forms = dose_forms(concepts, slices)
+    from equicat.operators.terminology import concept_family
+
+    return (
+        std.join(chosen, "ndc", "left")
+        .join(forms, "rxcui", "left")
+        .withColumn("family", concept_family(F.col("rxcui")))
+    )
+
+
+def predict_dose_form_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dose form predicted for every package without a terminology link,
+    from a model trained on the linked packages."""
+    from equicat.operators.learning import dose_form_text, predict_dose_form, train_dose_form
+
+    rows = stage(_linked_features(spark, tables_dir).withColumn("text", dose_form_text()), "dose-form-features")
+    model = train_dose_form(rows.where(F.col("df").isNotNull()))
+    return predict_dose_form(model, rows.where(F.col("rxcui").isNull())).select(
+        "ndc", "dosageformname", "routename", "predicted_df", "confidence"
+    )
+
+
+def _family_rows(df: DataFrame) -> DataFrame:
+    return df.select(
+        "ndc",
+        F.upper(F.col("substancename")).alias("substance"),
+        "strength_text",
+        "dose_class",
+        F.lower(F.col("proprietaryname")).alias("brand"),
+        "family",
+        "rxcui",
+    )
+
+
+def impute_concept_family_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Concept family imputed for every package without a terminology link
+    from back-off frequency tables learned on linked packages."""
+    from equicat.operators.learning import family_tables, impute_family
+
+    rows = stage(_family_rows(_linked_features(spark, tables_dir)), "family-features")
+    tables = family_tables(rows.where(F.col("family").isNotNull()))
+    return impute_family(rows.where(F.col("rxcui").isNull()), tables).select(
+        "ndc", "substance", "strength_text", "dose_class", "imputed_family", "level", "confidence"
+    )

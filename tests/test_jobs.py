@@ -219,3 +219,31 @@ def test_price_examples(spark):
     audit = audit_ndc_format(prices).first()
     assert audit.invalid_count == 2 and audit.samples == ["12345"]
     assert prices.where(F.col("effective_start_date") == F.lit(dt.date(2026, 1, 1))).count() == 4
+
+
+def test_dose_form_model_beats_majority_on_held_out_packages(spark, sf001):
+    from equicat.operators.learning import dose_form_text, holdout_flag, predict_dose_form, train_dose_form
+    from equicat.plans.catalog import _linked_features
+
+    rows = _linked_features(spark, sf001).withColumn("text", dose_form_text()).where(F.col("df").isNotNull())
+    rows = rows.withColumn("held", holdout_flag("ndc")).cache()
+    model = train_dose_form(rows.where(~F.col("held")))
+    test = predict_dose_form(model, rows.where(F.col("held")))
+    n = test.count()
+    acc = test.where(F.col("predicted_df") == F.col("df")).count() / n
+    majority = rows.where(~F.col("held")).groupBy("df").count().orderBy(F.desc("count")).first()["df"]
+    base = test.where(F.col("df") == majority).count() / n
+    assert n > 50 and acc > base + 0.1
+
+
+def test_family_backoff_beats_majority_on_held_out_packages(spark, sf001):
+    from equicat.operators.learning import family_tables, holdout_flag, impute_family
+    from equicat.plans.catalog import _family_rows, _linked_features
+
+    rows = _family_rows(_linked_features(spark, sf001)).where(F.col("family").isNotNull())
+    rows = rows.withColumn("held", holdout_flag("ndc")).cache()
+    tables = family_tables(rows.where(~F.col("held")))
+    test = impute_family(rows.where(F.col("held")).drop("held"), tables)
+    n = test.count()
+    acc = test.where(F.col("imputed_family") == F.col("family")).count() / n
+    assert n > 50 and acc > 0.5
