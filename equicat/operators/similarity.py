@@ -10,7 +10,9 @@ candidate is verified exactly, so no qualifying pair is missed and no pair
 is reported with an estimated score.
 
 Trigram frequencies form a table bounded by the alphabet (at most a few
-tens of thousands of rows), which is broadcast after a size check.
+tens of thousands of rows), which is broadcast after a size check. The
+trigram sets and the prefix table are written to the checkpoint folder,
+since the self-join and the verification read each of them twice.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from equicat.session import bounded_broadcast
+from equicat.session import bounded_broadcast, stage
 
 
 def shingles(col: str, k: int = 3) -> F.Column:
@@ -36,14 +38,14 @@ def similar_names(names: DataFrame, col: str, threshold: float) -> DataFrame:
     whose trigram sets have Jaccard similarity at least ``threshold``."""
     t = float(threshold)
     sets = names.select(F.col(col).alias("name")).distinct().withColumn("sh", shingles("name"))
-    sets = sets.withColumn("n", F.size("sh")).where(F.col("n") > 0)
+    sets = stage(sets.withColumn("n", F.size("sh")).where(F.col("n") > 0), "similarity-sets")
     tokens = sets.select("name", "n", F.explode("sh").alias("tok"))
     freq = bounded_broadcast(tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("df")))
     ranked = tokens.join(freq, "tok").withColumn(
         "r", F.row_number().over(Window.partitionBy("name").orderBy("df", "tok"))
     )
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(t) - F.lit(1e-9)) + 1
-    prefix = ranked.where(F.col("r") <= prefix_len).select("name", "n", "tok")
+    prefix = stage(ranked.where(F.col("r") <= prefix_len).select("name", "n", "tok"), "similarity-prefixes")
     a = prefix.select(F.col("name").alias("name_a"), F.col("n").alias("n_a"), "tok")
     b = prefix.select(F.col("name").alias("name_b"), F.col("n").alias("n_b"), "tok")
     cand = (

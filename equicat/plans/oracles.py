@@ -20,6 +20,7 @@ ORACLE_SQL = {
     "package_unit_count": _listing.PACKAGE_UNIT_COUNT_SQL,
     "dosage_route_class": _listing.DOSAGE_ROUTE_CLASS_SQL,
     "unlinked_packages": _listing.UNLINKED_PACKAGES_SQL,
+    "strength_key": _listing.STRENGTH_KEY_SQL,
 }
 
 from equicat.plans import terminology as _term
@@ -37,6 +38,7 @@ ORACLE_SQL.update(
         "top_linked_concepts": _term.TOP_LINKED_CONCEPTS_SQL,
         "link_concepts": _term.LINK_CONCEPTS_SQL,
         "refine_dosage_route": _term.REFINE_DOSAGE_ROUTE_SQL,
+        "resolve_dosage_form": _term.RESOLVE_DOSAGE_FORM_SQL,
     }
 )
 
