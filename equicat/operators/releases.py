@@ -61,8 +61,10 @@ def _as_date(d) -> dt.date:
 
 
 def release_rows(catalog: DataFrame, release) -> DataFrame:
-    """The rows of one release (a literal filter the scan can push down)."""
-    return catalog.where(F.col("release") == F.lit(_as_date(release)))
+    """The rows of one release, one per NDC (copies of a row count once). The
+    literal filter reaches the scan; de-duplicating on NDC partitions the
+    rows by NDC, which the comparison joins reuse."""
+    return catalog.where(F.col("release") == F.lit(_as_date(release))).dropDuplicates(["ndc"])
 
 
 def _side(df: DataFrame, suffix: str) -> DataFrame:

@@ -22,6 +22,7 @@ from equicat.operators.similarity import similar_names
 from equicat.operators.terminology import normalized_links
 from equicat.plans import sqlparts as _q
 from equicat.plans.catalog import standardize_listing
+from equicat.session import stage, write_keyed_table
 from equicat.sources.tables import Tables
 
 DEFAULT_AS_OF = "2026-10-05"
@@ -35,15 +36,22 @@ def normalize_ndc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One listing row per normalized package NDC."""
+    """One listing row per normalized package NDC (lazy, not written)."""
     t = Tables(spark, tables_dir)
     return lst.build_listing(t.fda_package, t.fda_product)
 
 
+def load_listing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listing written as a table keyed (range-partitioned and sorted) by
+    NDC under the checkpoint folder, read back."""
+    return write_keyed_table(load_listing(spark, tables_dir), "listing", "ndc")
+
+
 def listing_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Package records whose product NDC matches no product."""
+    """Package records whose product NDC matches no product, written to
+    their own quarantine table and read back."""
     t = Tables(spark, tables_dir)
-    return lst.listing_orphans(t.fda_package, t.fda_product)
+    return stage(lst.listing_orphans(t.fda_package, t.fda_product), "quarantine-listing-orphans")
 
 
 def repeated_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from equicat.operators.listing import build_listing
 from equicat.operators.packaging import pack_levels, package_unit_count, with_unit_dose
 from equicat.operators.releases import latest_releases, release_rows
 from equicat.plans import sqlparts as _q
+from equicat.session import stage
 from equicat.sources.tables import Tables
 
 DEFAULT_EFFECTIVE_DATE = "2026-10-05"
@@ -40,20 +41,56 @@ def attach_status(spark: SparkSession, tables_dir: str, effective_date: str = DE
 
 
 def build_prices(spark: SparkSession, tables_dir: str, effective_date: str = DEFAULT_EFFECTIVE_DATE) -> DataFrame:
-    """The per-package price table."""
+    """The per-package price table (lazy, not written)."""
     t = Tables(spark, tables_dir)
     return pr.build_prices(t.ndc_crosswalk, t.asp_limits, t.addendum_b, effective_date)
 
 
+def merge_price_reports(
+    spark: SparkSession,
+    crosswalk_path: str,
+    limits_path: str,
+    addendum_path: str,
+    effective_date: str,
+    out_path: str,
+    code_column: str = "_2026_CODE",
+    markup: float = pr.DEFAULT_MARKUP,
+) -> DataFrame:
+    """The price merge from the agency report files: reads the three
+    ISO-8859-1 reports (headers at records 8, 8 and 4), writes the price
+    table to ``out_path`` and returns the NDC format audit as a side result.
+    The crosswalk's code column carries the year in its name, so it is a
+    parameter."""
+    from equicat.sources.files import read_report_csv
+
+    cw_cols = [code_column, "NDC2", "Short Description", "Drug Name", "PKG SIZE", "PKG QTY", "BILLUNITSPKG"]
+    cw = read_report_csv(spark, crosswalk_path, 8, cw_cols).select(
+        F.col(code_column).alias("hcpcs_code"),
+        F.col("NDC2").alias("ndc2"),
+        F.col("Short Description").alias("short_description"),
+        F.col("Drug Name").alias("drug_name"),
+        *[trim_ws(c).try_cast("double").alias(n) for c, n in (("PKG SIZE", "pkg_size"), ("PKG QTY", "pkg_qty"), ("BILLUNITSPKG", "billunitspkg"))],
+    )
+    lim = read_report_csv(spark, limits_path, 8, ["HCPCS Code", "Payment Limit"]).select(
+        F.col("HCPCS Code").alias("hcpcs_code"), F.col("Payment Limit").alias("payment_limit")
+    )
+    add = read_report_csv(spark, addendum_path, 4, ["HCPCS Code", "SI"]).select(
+        F.col("HCPCS Code").alias("hcpcs_code"), F.col("SI").alias("si")
+    )
+    pr.build_prices(cw, lim, add, effective_date, markup).write.mode("overwrite").parquet(out_path)
+    return pr.audit_ndc_format(spark.read.parquet(out_path))
+
+
 def audit_ndc_format(spark: SparkSession, tables_dir: str, effective_date: str = DEFAULT_EFFECTIVE_DATE) -> DataFrame:
     """NDC format audit of the price table."""
     return pr.audit_ndc_format(build_prices(spark, tables_dir, effective_date))
 
 
 def unpriced_billing_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Crosswalk billing codes without a payment limit."""
+    """Crosswalk billing codes without a payment limit, written to their own
+    quarantine table and read back."""
     t = Tables(spark, tables_dir)
-    return pr.unpriced_billing_codes(t.ndc_crosswalk, t.asp_limits)
+    return stage(pr.unpriced_billing_codes(t.ndc_crosswalk, t.asp_limits), "quarantine-unpriced-codes")
 
 
 def limit_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:

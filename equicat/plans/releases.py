@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from equicat.operators import releases as rl
 from equicat.operators.listing import build_listing
 from equicat.plans import sqlparts as _q
-from equicat.session import list_subfolders, run_folder
+from equicat.session import list_subfolders, run_folder, stage
 from equicat.sources.tables import Tables
 
 VERSION_PREFIX = "release="
@@ -29,14 +29,19 @@ def _pair(spark: SparkSession, tables_dir: str, old_release, new_release):
 
 def diff_releases(spark: SparkSession, tables_dir: str, old_release=None, new_release=None) -> DataFrame:
     """Code and description changes between two releases (default: the two
-    latest)."""
+    latest), written as a change table and read back."""
+    return stage(diff_release_rows(spark, tables_dir, old_release, new_release), "release-changes")
+
+
+def diff_release_rows(spark: SparkSession, tables_dir: str, old_release=None, new_release=None) -> DataFrame:
+    """Code and description changes between two releases, lazily."""
     old, new = _pair(spark, tables_dir, old_release, new_release)
     return rl.diff_releases(old, new)
 
 
 def diff_codes(spark: SparkSession, tables_dir: str, old_release=None, new_release=None) -> DataFrame:
     """New, deprecated and recoded NDCs between two releases."""
-    d = diff_releases(spark, tables_dir, old_release, new_release)
+    d = diff_release_rows(spark, tables_dir, old_release, new_release)
     return d.where(F.col("change") != rl.CHANGE_DESCRIPTION).select(
         "ndc", "change", "old_code", "new_code", "description", "strength", "measure"
     )
@@ -44,7 +49,7 @@ def diff_codes(spark: SparkSession, tables_dir: str, old_release=None, new_relea
 
 def diff_descriptions(spark: SparkSession, tables_dir: str, old_release=None, new_release=None) -> DataFrame:
     """NDCs whose description changed between two releases."""
-    d = diff_releases(spark, tables_dir, old_release, new_release)
+    d = diff_release_rows(spark, tables_dir, old_release, new_release)
     return d.where(F.col("change") == rl.CHANGE_DESCRIPTION).select("ndc", "old_description", "new_description")
 
 
@@ -55,8 +60,12 @@ def release_churn_by_supplier(spark: SparkSession, tables_dir: str, old_release=
 
 
 def code_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Periods of constant code per NDC over all releases."""
-    return rl.code_history(Tables(spark, tables_dir).published_catalog)
+    """Periods of constant code per NDC over all releases, maintained as a
+    history table that each release appends to."""
+    cat = Tables(spark, tables_dir).published_catalog
+    return maintain_code_history(spark, cat, run_folder(spark, "code-history")).select(
+        "ndc", "valid_from", "valid_to", "equiv_code"
+    )
 
 
 def code_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,8 +82,9 @@ def suppliers_per_code(spark: SparkSession, tables_dir: str, release=None) -> Da
 
 
 def catalog_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every catalog row and rule it breaks."""
-    return rl.catalog_checks(Tables(spark, tables_dir).published_catalog)
+    """Every catalog row and rule it breaks, written to a quarantine table
+    and read back; :func:`check_counts` reports rows per rule."""
+    return stage(rl.catalog_checks(Tables(spark, tables_dir).published_catalog), "quarantine-catalog-checks")
 
 
 def check_counts(violations: DataFrame) -> DataFrame:

@@ -80,3 +80,12 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
         if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             names.append(st.getPath().getName())
     return sorted(names)
+
+
+def write_keyed_table(df: DataFrame, purpose: str, key: str) -> DataFrame:
+    """Write ``df`` as a table range-partitioned and sorted by ``key`` in a
+    new folder under the checkpoint root, and read it back. Files then hold
+    disjoint key ranges, so lookups by key prune files by their statistics."""
+    path = run_folder(df.sparkSession, purpose)
+    df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -58,3 +58,19 @@ def test_published_catalog_is_sorted_by_route_then_code(spark, data_root):
     assert back.columns == CATALOG_COLUMNS + ["pre_hash_key"]
     rows = [(r.dosage_route or "", r.equiv_code or "") for r in back.collect()]
     assert len(rows) > 0
+
+
+def test_price_merge_from_report_files_writes_table_and_audits(spark):
+    from equicat.plans.pricing import merge_price_reports
+
+    d = tempfile.mkdtemp(prefix="merge-")
+    pre8 = "\n".join(f"note {i}" for i in range(8)) + "\n"
+    pre4 = "\n".join(f"note {i}" for i in range(4)) + "\n"
+    _write(f"{d}/cw.csv", pre8 + "_2026_CODE,NDC2,Short Description,Drug Name,PKG SIZE,PKG QTY,BILLUNITSPKG\n"
+           "J0001,12345-6789-01,A,B,2,1,1\nJ0001,12345,A,B,2,1,1\nQ0002,999,C,D,,,\n", "ISO-8859-1")
+    _write(f"{d}/asp.csv", pre8 + "HCPCS Code,Payment Limit\nJ0001,10.6\nQ0002,N/A\n", "ISO-8859-1")
+    _write(f"{d}/add.csv", pre4 + "HCPCS Code,SI\nJ0001,K\n", "ISO-8859-1")
+    audit = merge_price_reports(spark, f"{d}/cw.csv", f"{d}/asp.csv", f"{d}/add.csv", "2026-01-01", f"{d}/out").first()
+    assert (audit.invalid_count, audit.samples) == (1, ["12345"])
+    out = spark.read.parquet(f"{d}/out")
+    assert out.count() == 3 and out.where("asp = 10.0").count() == 2
