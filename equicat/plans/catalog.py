@@ -83,16 +83,16 @@ def standardize_listing(listing: DataFrame, overrides: ValueOverrides = NO_OVERR
 
 
 def resolve_concepts(standardized: DataFrame, links: DataFrame) -> DataFrame:
-    """Choose one concept per NDC and repair it by the two votes. Adds
-    ``rxcui`` (the chosen concept), ``repaired_rxcui`` and ``family``."""
+    """Choose one concept per NDC and repair it by the two votes, on the
+    narrow key columns only: ``(ndc, dose_key, rxcui, repaired_rxcui,
+    family)`` with ``rxcui`` the chosen concept."""
     keys = standardized.select("ndc", "dose_key", "proprietaryname", "substancename")
     candidates = link_concepts(keys.select("ndc"), links).join(keys.select("ndc", "dose_key"), "ndc", "inner")
     chosen = choose_concept(candidates)
     rows = keys.join(chosen, "ndc", "left").select(
         "ndc", "rxcui", "dose_key", F.col("proprietaryname").alias("brand"), F.col("substancename").alias("substance")
     )
-    repaired = repair_concepts(rows).select("ndc", "rxcui", "repaired_rxcui", "family")
-    return standardized.join(repaired, "ndc", "left")
+    return repair_concepts(rows).select("ndc", "dose_key", "rxcui", "repaired_rxcui", "family")
 
 
 def enrich_concepts(resolved: DataFrame, rel: DataFrame, conso: DataFrame) -> DataFrame:
@@ -104,6 +104,12 @@ def enrich_concepts(resolved: DataFrame, rel: DataFrame, conso: DataFrame) -> Da
     return resolved.join(dims, "rxcui", "left")
 
 
+def attach_resolution(standardized: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Join the per-NDC concept resolution onto the wide standardized rows:
+    the only shuffle of the wide rows after standardization."""
+    return standardized.join(enriched.drop("dose_key"), "ndc", "left")
+
+
 def encode_and_display(enriched: DataFrame) -> DataFrame:
     """Route, key, code and display columns; returns the catalog columns plus
     ``pre_hash_key``."""
@@ -153,7 +159,7 @@ def build_catalog(
     standardized = stage(standardize_listing(listing, rules, keep_unsplit=True), "catalog-standardized")
     resolved = stage(resolve_concepts(standardized, links), "catalog-resolved")
     enriched = enrich_concepts(resolved, rel, conso)
-    return encode_and_display(enriched)
+    return encode_and_display(attach_resolution(standardized, enriched))
 
 
 def catalog_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,7 +221,9 @@ def synthesize_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFra
     description."""
     t, std = _standardized(spark, tables_dir)
     resolved = stage(resolve_concepts(std, t.rxn_ndc), "catalog-resolved")
-    enriched = enrich_concepts(resolved, t.rxn_rel, t.rxn_conso).where(F.col("description").isNull())
+    enriched = attach_resolution(std, enrich_concepts(resolved, t.rxn_rel, t.rxn_conso)).where(
+        F.col("description").isNull()
+    )
     df = enriched.withColumn("dosage_form", resolve_form("df", "container"))
     made = synthesize_description(
         "nonproprietaryname", "substancename", "strength_text", api_measure("measure_units"), "dosage_form", "proprietaryname"
