@@ -74,3 +74,26 @@ def test_price_merge_from_report_files_writes_table_and_audits(spark):
     assert (audit.invalid_count, audit.samples) == (1, ["12345"])
     out = spark.read.parquet(f"{d}/out")
     assert out.count() == 3 and out.where("asp = 10.0").count() == 2
+
+
+def test_sqlite_source_reads_ranges_and_pushes_filters(spark):
+    import sqlite3
+
+    from equicat.sources.sqlite import read_sqlite_table
+
+    d = tempfile.mkdtemp(prefix="sqlite-")
+    db = f"{d}/terms.db"
+    con = sqlite3.connect(db)
+    con.execute("CREATE TABLE RXNREL (RXCUI1 TEXT, RXCUI2 TEXT, SAB TEXT, RELA TEXT)")
+    # made-up terminology edges
+    rows = [(str(1000 + i), str(2000 + i % 7), "RXNORM" if i % 3 else "OTHER", "dose_form_of" if i % 2 else "isa") for i in range(500)]
+    con.executemany("INSERT INTO RXNREL VALUES (?, ?, ?, ?)", rows)
+    con.commit()
+    con.close()
+    df = read_sqlite_table(spark, db, "RXNREL", partitions=4)
+    assert df.rdd.getNumPartitions() == 4
+    assert sorted(tuple(r)[:4] for r in df.collect()) == sorted(rows)
+    assert [r.src_order for r in df.orderBy("src_order").collect()] == list(range(1, 501))
+    picked = df.drop("src_order").where((F.col("SAB") == "RXNORM") & (F.col("RELA") == "dose_form_of"))
+    expected = [r for r in rows if r[2] == "RXNORM" and r[3] == "dose_form_of"]
+    assert sorted(tuple(r) for r in picked.collect()) == sorted(expected)

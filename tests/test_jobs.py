@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from equicat.operators.concepts import choose_concept, repair_concepts
 from equicat.operators.graph import connected_components
 from equicat.operators.releases import advance_history, code_history
-from equicat.operators.sampling import stratified_sample
 from equicat.operators.similarity import similar_names
 from equicat.plans import listing, pricing, releases, terminology
 from equicat.plans.catalog import build_catalog_job, equivalence_groups

@@ -9,7 +9,7 @@ from equicat.operators.pricing import build_prices
 from equicat.plans import listing, releases
 from equicat.sources.tables import SCHEMAS, read_table
 from equicat.streaming import jobs as S
-from equicat.streaming.tables import read_stream, read_table_version
+from equicat.streaming.tables import read_stream
 from helpers import rows_of
 
 
