@@ -313,3 +313,30 @@ def impute_concept_family_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return impute_family(rows.where(F.col("rxcui").isNull()), tables).select(
         "ndc", "substance", "strength_text", "dose_class", "imputed_family", "level", "confidence"
     )
+
+
+def code_key_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per equivalence code of a freshly built catalog: how many distinct
+    keys and packages carry it, and its smallest and largest key. More than
+    one key means a digest collision (expected about once per 65,000 keys);
+    grouping on the key keeps such packages apart."""
+    cat = catalog_from_tables(spark, tables_dir)
+    return cat.groupBy("equiv_code").agg(
+        F.count_distinct("pre_hash_key").alias("keys"),
+        F.count(F.lit(1)).alias("packages"),
+        F.min("pre_hash_key").alias("first_key"),
+        F.max("pre_hash_key").alias("last_key"),
+    )
+
+
+def concept_vote_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed NDCs whose concept family the two repair votes set or change:
+    the chosen concept, its own family, the repaired concept and family."""
+    from equicat.operators.terminology import concept_family
+
+    t, std = _standardized(spark, tables_dir)
+    res = resolve_concepts(std, t.rxn_ndc)
+    own = concept_family(F.col("rxcui"))
+    return res.where(~own.eqNullSafe(F.col("family"))).select(
+        "ndc", "dose_key", "rxcui", own.alias("own_family"), "repaired_rxcui", "family"
+    )

@@ -67,6 +67,7 @@ ORACLE_SQL.update(
         "catalog_checks": _releases.CATALOG_CHECKS_SQL,
         "listing_catalog_gaps": _releases.LISTING_CATALOG_GAPS_SQL,
         "upsert_catalog": _releases.UPSERT_CATALOG_SQL,
+        "catalog_check_counts": _releases.CATALOG_CHECK_COUNTS_SQL,
     }
 )
 

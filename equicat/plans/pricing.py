@@ -152,7 +152,8 @@ def match_crosswalk_to_listing(spark: SparkSession, tables_dir: str) -> DataFram
     size equals the package's unit-dose amount or quantity, and one when the
     package quantity equals the package's dose-unit count. The best candidate
     per crosswalk row is kept (ties: smallest NDC), with the number of
-    candidates considered.
+    candidates considered. Identical crosswalk rows are combined first
+    (``rows`` counts them), so repeats do not multiply the candidate pairs.
     """
     t = Tables(spark, tables_dir)
     cw = t.ndc_crosswalk.select(
@@ -163,7 +164,8 @@ def match_crosswalk_to_listing(spark: SparkSession, tables_dir: str) -> DataFram
         "pkg_size",
         "pkg_qty",
     )
-    bad = cw.where(~is_well_formed_ndc(normalize_ndc("ndc2")))
+    keys = ["hcpcs_code", "ndc2", "drug_name", "labeler_name", "pkg_size", "pkg_qty"]
+    bad = cw.where(~is_well_formed_ndc(normalize_ndc("ndc2"))).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
     bad = bad.withColumn("brand_key", _name_key("drug_name")).withColumn("labeler_key", _name_key("labeler_name"))
     listing = with_unit_dose(build_listing(t.fda_package, t.fda_product))
     listing = listing.select(
@@ -178,13 +180,16 @@ def match_crosswalk_to_listing(spark: SparkSession, tables_dir: str) -> DataFram
     size_hit = F.coalesce((F.col("pkg_size") == F.col("amount")) | (F.col("pkg_size") == F.col("qty")), F.lit(False))
     qty_hit = F.coalesce(F.col("pkg_qty") == F.col("units").cast("double"), F.lit(False))
     scored = pairs.withColumn("score", size_hit.cast("int") + qty_hit.cast("int"))
-    keys = ["hcpcs_code", "ndc2", "drug_name", "labeler_name", "pkg_size", "pkg_qty"]
     w = Window.partitionBy(*keys).orderBy(F.desc("score"), F.asc_nulls_last("ndc"))
     ranked = scored.withColumn("rk", F.row_number().over(w)).withColumn(
         "candidates", F.count("ndc").over(Window.partitionBy(*keys))
     )
     return ranked.where(F.col("rk") == 1).select(
-        *keys, F.col("ndc").alias("matched_ndc"), F.when(F.col("ndc").isNotNull(), F.col("score")).alias("score"), "candidates"
+        *keys,
+        "rows",
+        F.col("ndc").alias("matched_ndc"),
+        F.when(F.col("ndc").isNotNull(), F.col("score")).alias("score"),
+        "candidates",
     )
 
 

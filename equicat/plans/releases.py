@@ -88,8 +88,14 @@ def catalog_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_counts(violations: DataFrame) -> DataFrame:
-    """Violation rows per rule."""
-    return violations.groupBy("problem").agg(F.count(F.lit(1)).alias("rows"))
+    """Violation rows per release and rule."""
+    return violations.groupBy("release", "problem").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def catalog_check_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking each catalog rule per release: the report that goes
+    with the quarantine table of :func:`catalog_checks`."""
+    return check_counts(catalog_checks(spark, tables_dir))
 
 
 def listing_catalog_gaps(spark: SparkSession, tables_dir: str, release=None) -> DataFrame:
@@ -256,3 +262,6 @@ SELECT ndc,
        min(release) AS first_release, max(release) AS last_release, max(release) < (SELECT r FROM latest) AS retired
 FROM published_catalog GROUP BY ndc
 """
+
+
+CATALOG_CHECK_COUNTS_SQL = f"SELECT release, problem, count(*) AS rows FROM ({CATALOG_CHECKS_SQL}) GROUP BY release, problem"

@@ -246,3 +246,66 @@ def test_family_backoff_beats_majority_on_held_out_packages(spark, sf001):
     n = test.count()
     acc = test.where(F.col("imputed_family") == F.col("family")).count() / n
     assert n > 50 and acc > 0.5
+
+
+def test_code_key_spread_accounts_for_every_package(spark, sf001):
+    from equicat.plans.catalog import code_key_spread
+
+    spread = code_key_spread(spark, sf001)
+    cat = build_catalog_job(spark, sf001)
+    assert spread.agg(F.sum("packages")).first()[0] == cat.count()
+    assert spread.where("keys = 1 AND first_key <> last_key").count() == 0
+
+
+def test_concept_vote_changes_only_touch_missing_or_nine_ids(spark, sf001):
+    from equicat.plans.catalog import concept_vote_changes
+
+    ch = concept_vote_changes(spark, sf001)
+    assert ch.where(F.col("rxcui").isNotNull() & ~F.col("rxcui").endswith("9")).count() == 0
+
+
+def test_match_crosswalk_to_listing_against_brute_force(spark, sf001):
+    import re
+
+    from equicat.operators.packaging import pack_levels, package_unit_count, with_unit_dose
+
+    got = {
+        (r.hcpcs_code, r.ndc2, r.drug_name, r.labeler_name, r.pkg_size, r.pkg_qty): (r.matched_ndc, r.score, r.candidates)
+        for r in pricing.match_crosswalk_to_listing(spark, sf001).collect()
+    }
+    lst = with_unit_dose(listing.load_listing(spark, sf001)).select(
+        "ndc", "proprietaryname", "labelername", "amount", "quantity",
+        package_unit_count(pack_levels("packagedescription")).alias("units"),
+    ).collect()
+
+    def key(s):
+        return re.sub("[^A-Z0-9]", "", (s or "").strip().upper()) if s is not None else None
+
+    def well(n):
+        return n is not None and re.fullmatch(r"[0-9]{5}-[0-9]{4}-[0-9]{2}", n) is not None
+
+    from equicat.functions.ndc import normalize_ndc
+
+    cw = read_table(spark, sf001, "ndc_crosswalk").select(
+        F.regexp_replace("hcpcs_code", "^[\\s\\u00a0]+|[\\s\\u00a0]+$", "").alias("hcpcs_code"),
+        "ndc2", normalize_ndc("ndc2").alias("n"), "drug_name", "labeler_name", "pkg_size", "pkg_qty",
+    ).collect()
+    expected = {}
+    for r in cw:
+        if well(r.n):
+            continue
+        k = (r.hcpcs_code, r.ndc2, r.drug_name, r.labeler_name, r.pkg_size, r.pkg_qty)
+        cands = [p for p in lst if key(p.proprietaryname) == key(r.drug_name) and key(p.labelername) == key(r.labeler_name)]
+        if not cands:
+            expected[k] = (None, None, 0)
+            continue
+
+        def score(p):
+            qty = float(p.quantity) if p.quantity is not None else None
+            s1 = r.pkg_size is not None and (r.pkg_size == p.amount or r.pkg_size == qty)
+            s2 = r.pkg_qty is not None and r.pkg_qty == float(p.units)
+            return int(bool(s1)) + int(bool(s2))
+
+        best = sorted(cands, key=lambda p: (-score(p), p.ndc))[0]
+        expected[k] = (best.ndc, score(best), len(cands))
+    assert got == expected
