@@ -340,3 +340,118 @@ def concept_vote_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return res.where(~own.eqNullSafe(F.col("family"))).select(
         "ndc", "dose_key", "rxcui", own.alias("own_family"), "repaired_rxcui", "family"
     )
+
+
+# Reference SQL (DuckDB, source tables as views) for the concept repair job.
+def _rules_values(kind: str, rules) -> str:
+    rows = [f"('{kind}', '{sub.replace(chr(39), chr(39) * 2)}', {float(k)!r}, {float(v)!r})" for sub, t in rules.items() for k, v in t.items()]
+    return ",\n  ".join(rows)
+
+
+def _repair_sql() -> str:
+    from equicat.operators.strength import DENOMINATOR_OVERRIDES, PACKAGE_OVERRIDES, STRENGTH_OVERRIDES
+    from equicat.plans import sqlparts as q
+    from equicat.plans.listing import _ingredients_cte, _nine_rule, _print_hundredths
+
+    rules = ",\n  ".join(
+        [
+            _rules_values("strength", STRENGTH_OVERRIDES),
+            _rules_values("denominator", DENOMINATOR_OVERRIDES),
+            _rules_values("package", PACKAGE_OVERRIDES),
+        ]
+    )
+    num = "TRY_CAST({c} AS DECIMAL(38, 0))"
+    return f"""
+WITH {q.LISTING_CTE},
+rules(kind, rule_substance, from_value, to_value) AS (VALUES
+  {rules}),
+u AS (SELECT ndc, product_id, dosageformname, routename, substancename, proprietaryname,
+             {q.unit_dose_columns('packagedescription')} FROM listing),
+cls AS (SELECT ndc, {q.dose_class('dosageformname', 'routename', 'container')} AS c FROM u),
+{_ingredients_cte("(SELECT l.*, l.substancename AS whole FROM listing l)", ("ndc", "whole"))},
+conv AS (
+  SELECT i.*, x.amount, x.unit AS pkg_unit,
+    CASE WHEN i.num_unit = 'g' THEN 1000.0::DOUBLE WHEN i.num_unit = 'ug' THEN 0.001::DOUBLE
+         WHEN i.num_unit = 'meq' AND i.substance = 'POTASSIUM CHLORIDE' THEN 74.5::DOUBLE
+         WHEN i.num_unit = 'meq' AND i.substance = 'SODIUM CHLORIDE' THEN 58.5::DOUBLE
+         WHEN i.num_unit = '[iU]' AND i.substance = 'BLEOMYCIN SULFATE' THEN (1.0 / 1000)::DOUBLE
+         WHEN i.num_unit = '[iU]' AND i.substance = 'HUMAN RHO(D) IMMUNE GLOBULIN' THEN (1.0 / 5000)::DOUBLE
+         WHEN i.num_unit = '[USP''U]' AND i.substance = 'PETROLATUM' THEN 1000.0::DOUBLE ELSE 1.0::DOUBLE END AS factor,
+    coalesce(rv.to_value, i.value) AS v2,
+    CASE WHEN den_factor IS NULL THEN NULL ELSE coalesce(rd.to_value, den_factor) END AS d2,
+    (den_unit = x.unit AND x.amount IS NOT NULL AND x.amount <> 0) AS use_pkg,
+    coalesce(rp.to_value, x.amount) AS a2
+  FROM ingredients i JOIN u x ON x.ndc = i.ndc
+  LEFT JOIN rules rv ON rv.kind = 'strength' AND rv.rule_substance = i.whole AND rv.from_value = i.value
+  LEFT JOIN rules rd ON rd.kind = 'denominator' AND rd.rule_substance = i.whole AND rd.from_value = i.den_factor
+  LEFT JOIN rules rp ON rp.kind = 'package' AND rp.rule_substance = i.whole AND rp.from_value = x.amount
+),
+tot AS (
+  SELECT ndc, position, slash, value,
+    (v2 * (factor * (coalesce(num_factor, 1.0::DOUBLE) * (CASE WHEN d2 IS NULL THEN 1.0::DOUBLE
+         WHEN d2 = 0 THEN NULL ELSE 1.0::DOUBLE / d2 END))))
+      * (CASE WHEN coalesce(use_pkg, false) THEN a2 ELSE 1.0::DOUBLE END) AS total
+  FROM conv
+),
+k AS (
+  SELECT ndc, position, slash, value,
+    CASE WHEN slash AND total IS NOT NULL AND NOT isnan(total) AND abs(total) < 1e16
+         THEN CAST(replace(printf('%.2f', abs(total)), '.', '') AS BIGINT) END AS k, total < 0 AS neg
+  FROM tot
+),
+txt AS (
+  SELECT ndc, position,
+    CASE WHEN NOT slash THEN CAST(value AS VARCHAR) WHEN k IS NULL THEN NULL
+         ELSE (CASE WHEN neg AND {_nine_rule('k')} <> 0 THEN '-' ELSE '' END) || {_print_hundredths(_nine_rule('k'))} END AS t
+  FROM k
+),
+st AS (
+  SELECT ndc, CASE WHEN count(*) FILTER (WHERE t IS NULL) > 0 THEN NULL ELSE string_agg(t, '; ' ORDER BY position) END AS s
+  FROM txt GROUP BY ndc
+),
+keys AS (
+  SELECT u.ndc, coalesce(cls.c, 'nan') || coalesce(st.s, 'nan') AS dose_key,
+         lower(u.proprietaryname) AS brand, u.substancename AS substance
+  FROM u JOIN cls USING (ndc) LEFT JOIN st USING (ndc)
+),
+{q.LINKS_CTE},
+cand AS (SELECT k.ndc, k.dose_key, l.rxcui FROM keys k LEFT JOIN (SELECT * FROM links WHERE rxcui IS NOT NULL) l ON l.ndc = k.ndc),
+w AS (SELECT rxcui, dose_key, count(*) AS weight FROM cand WHERE rxcui IS NOT NULL GROUP BY ALL),
+chosen AS (
+  SELECT c.ndc, c.rxcui FROM cand c LEFT JOIN w ON w.rxcui = c.rxcui AND w.dose_key IS NOT DISTINCT FROM c.dose_key
+  QUALIFY row_number() OVER (PARTITION BY c.ndc ORDER BY coalesce(w.weight, 0) DESC,
+          ({num.format(c='c.rxcui')}) IS NULL, {num.format(c='c.rxcui')} ASC, c.rxcui DESC NULLS LAST) = 1
+),
+r0 AS (SELECT k.*, ch.rxcui FROM keys k JOIN chosen ch USING (ndc)),
+n1 AS (SELECT rxcui, count(*) AS n FROM r0 WHERE rxcui IS NOT NULL GROUP BY rxcui),
+g1 AS (
+  SELECT DISTINCT dose_key, brand,
+    first(r0.rxcui ORDER BY coalesce(n1.n, 0) DESC, ({num.format(c='r0.rxcui')}) IS NULL, {num.format(c='r0.rxcui')} ASC,
+          r0.rxcui DESC NULLS LAST) OVER (PARTITION BY dose_key, brand) AS v1
+  FROM r0 LEFT JOIN n1 ON n1.rxcui = r0.rxcui
+),
+r1 AS (SELECT r0.*, g1.v1 FROM r0 JOIN g1 ON g1.dose_key IS NOT DISTINCT FROM r0.dose_key AND g1.brand IS NOT DISTINCT FROM r0.brand),
+n2 AS (SELECT v1, count(*) AS n FROM r1 WHERE v1 IS NOT NULL GROUP BY v1),
+g2 AS (
+  SELECT DISTINCT dose_key, substance,
+    first(r1.v1 ORDER BY coalesce(n2.n, 0) DESC, ({num.format(c='r1.v1')}) IS NULL, {num.format(c='r1.v1')} ASC,
+          r1.v1 DESC NULLS LAST) OVER (PARTITION BY dose_key, substance) AS v2
+  FROM r1 LEFT JOIN n2 ON n2.v1 = r1.v1
+),
+r2 AS (SELECT r1.*, g2.v2 FROM r1 JOIN g2 ON g2.dose_key IS NOT DISTINCT FROM r1.dose_key AND g2.substance IS NOT DISTINCT FROM r1.substance),
+rep AS (
+  SELECT ndc, rxcui, dose_key,
+    CASE WHEN rxcui IS NULL THEN v2
+         WHEN rxcui LIKE '%9' AND v2 IS NOT NULL
+              AND floor({num.format(c='rxcui')} / 10) + 1 = floor({num.format(c='v2')} / 10) THEN v2
+         ELSE rxcui END AS repaired_rxcui
+  FROM r2
+)
+SELECT ndc, rxcui, repaired_rxcui,
+       CASE WHEN length(repaired_rxcui) >= 2 THEN substring(repaired_rxcui, 1, length(repaired_rxcui) - 1) END AS family,
+       dose_key
+FROM rep
+"""
+
+
+REPAIR_CONCEPTS_SQL = _repair_sql()

@@ -81,3 +81,7 @@ ORACLE_SQL.update(
         "stream_packages_by_month": _streaming.STREAM_PACKAGES_BY_MONTH_SQL,
     }
 )
+
+from equicat.plans import catalog as _catalog
+
+ORACLE_SQL["repair_concepts"] = _catalog.REPAIR_CONCEPTS_SQL
