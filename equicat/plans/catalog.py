@@ -112,7 +112,9 @@ def attach_resolution(standardized: DataFrame, enriched: DataFrame) -> DataFrame
 
 def encode_and_display(enriched: DataFrame) -> DataFrame:
     """Route, key, code and display columns; returns the catalog columns plus
-    ``pre_hash_key``."""
+    ``pre_hash_key`` and ``strength_exact``, the unrounded totals (the key's
+    two-decimal strengths merge very small doses, so the exact values are
+    kept for review)."""
     df = enriched.withColumn("dosage_form", resolve_form("df", "container")).withColumn(
         "dosage_route", refine_route("dose_class", "dfg")
     )
@@ -141,6 +143,7 @@ def encode_and_display(enriched: DataFrame) -> DataFrame:
         to_hcl("substancename").alias("generic_description"),
         dea_digit("deaschedule").alias("dea"),
         "pre_hash_key",
+        F.array_join(F.transform("ingredients", lambda x: x.getField("total").cast("string")), "; ").alias("strength_exact"),
     )
 
 
@@ -180,8 +183,8 @@ def equivalence_groups(catalog: DataFrame) -> DataFrame:
 
 
 def build_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full catalog with the pre-hash key column."""
-    return catalog_from_tables(spark, tables_dir).select(*CATALOG_COLUMNS, "pre_hash_key")
+    """The full catalog with the pre-hash key and the unrounded strengths."""
+    return catalog_from_tables(spark, tables_dir).select(*CATALOG_COLUMNS, "pre_hash_key", "strength_exact")
 
 
 def equivalence_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:

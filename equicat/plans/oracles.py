@@ -79,6 +79,7 @@ ORACLE_SQL.update(
         "stream_price_merge": _streaming.STREAM_PRICE_MERGE_SQL,
         "stream_link_counts": _streaming.STREAM_LINK_COUNTS_SQL,
         "stream_packages_by_month": _streaming.STREAM_PACKAGES_BY_MONTH_SQL,
+        "stream_release_changes": _streaming.STREAM_RELEASE_CHANGES_SQL,
     }
 )
 

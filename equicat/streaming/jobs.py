@@ -278,3 +278,29 @@ SELECT month, count(DISTINCT ndc) AS packages FROM (
   AND ndc IS NOT NULL
 GROUP BY month
 """
+
+STREAM_RELEASE_CHANGES_SQL = """
+WITH rels AS (SELECT release AS new_release, lag(release) OVER (ORDER BY release) AS old_release
+              FROM (SELECT DISTINCT release FROM published_catalog)),
+pairs AS (SELECT * FROM rels WHERE old_release IS NOT NULL),
+cat AS (SELECT DISTINCT * FROM published_catalog),
+o AS (SELECT p.old_release, p.new_release, c.* EXCLUDE (release) FROM pairs p JOIN cat c ON c.release = p.old_release),
+n AS (SELECT p.old_release, p.new_release, c.* EXCLUDE (release) FROM pairs p JOIN cat c ON c.release = p.new_release),
+j AS (
+  SELECT coalesce(o.old_release, n.old_release) AS old_release, coalesce(o.new_release, n.new_release) AS new_release,
+         coalesce(o.ndc, n.ndc) AS ndc, o.equiv_code AS oc, n.equiv_code AS nc, o.description AS od, n.description AS nd,
+         o.strength AS os, n.strength AS ns, o.measure AS om, n.measure AS nm
+  FROM o FULL OUTER JOIN n ON o.ndc = n.ndc AND o.new_release = n.new_release
+)
+SELECT old_release, new_release, ndc,
+       CASE WHEN oc IS NULL AND nc IS NOT NULL THEN 'new' WHEN oc IS NOT NULL AND nc IS NULL THEN 'deprecated' ELSE 'changed' END AS change,
+       oc AS old_code, nc AS new_code,
+       CASE WHEN oc IS NOT NULL AND nc IS NULL THEN od ELSE nd END AS description,
+       CASE WHEN oc IS NOT NULL AND nc IS NULL THEN os ELSE ns END AS strength,
+       CASE WHEN oc IS NOT NULL AND nc IS NULL THEN om ELSE nm END AS measure,
+       CAST(NULL AS VARCHAR) AS old_description, CAST(NULL AS VARCHAR) AS new_description
+FROM j WHERE (oc IS NULL) <> (nc IS NULL) OR oc <> nc
+UNION ALL
+SELECT old_release, new_release, ndc, 'description', oc, nc, NULL, NULL, NULL, od, nd
+FROM j WHERE (oc IS NOT NULL OR nc IS NOT NULL) AND od IS DISTINCT FROM nd
+"""
