@@ -75,14 +75,30 @@ def unit_dose(desc: Column | str) -> Column:
 
 def with_unit_dose(df: DataFrame, desc_col: str = "packagedescription", prefix: str = "") -> DataFrame:
     """Add ``amount``, ``unit``, ``quantity`` and ``container`` columns parsed
-    from the innermost packaging level. The struct is computed once and then
-    unpacked, so the regular expression runs once per row."""
-    tmp = "__unit_dose"
-    out = df.withColumn(tmp, unit_dose(desc_col))
-    return out.select(
+    from the innermost packaging level (same rules as :func:`unit_dose`).
+
+    The innermost text and the raw match groups are computed in their own
+    projections, so every regular expression runs once per row and the
+    generated code stays small."""
+    inner, m, g = "__ud_inner", "__ud_match", "__ud_g"
+    staged = df.withColumn(inner, trim_ws(F.substring_index(kit_to_levels(desc_col), "/", -1)))
+    staged = staged.withColumn(m, F.col(inner).rlike(_UNIT_DOSE)).withColumn(
+        g, F.struct(*[trim_ws(F.regexp_extract(F.col(inner), _UNIT_DOSE, i)).alias(f"g{i}") for i in range(1, 5)])
+    )
+    amount, unit, qty, cont = (F.col(f"{g}.g{i}") for i in range(1, 5))
+    matched = F.col(m)
+    is_measure = unit.isin(MEASURE_UNITS)
+    null_s = F.lit(None).cast("string")
+    out = staged.select(
         "*",
-        *[F.col(f"{tmp}.{f}").alias(prefix + f) for f in ("amount", "unit", "quantity", "container")],
-    ).drop(tmp)
+        F.when(matched & is_measure, amount.cast("double")).alias(prefix + "amount"),
+        F.when(matched & is_measure, unit).otherwise(null_s).alias(prefix + "unit"),
+        F.when(matched, F.when(is_measure, qty).otherwise(amount)).otherwise(null_s).alias(prefix + "quantity"),
+        F.when(matched, F.substring_index(F.when(is_measure, cont).otherwise(unit), ",", 1))
+        .otherwise(null_s)
+        .alias(prefix + "container"),
+    )
+    return out.drop(inner, m, g)
 
 
 def pack_levels(desc: Column | str) -> Column:
