@@ -354,7 +354,6 @@ def _rules_values(kind: str, rules) -> str:
 def _repair_sql() -> str:
     from equicat.operators.strength import DENOMINATOR_OVERRIDES, PACKAGE_OVERRIDES, STRENGTH_OVERRIDES
     from equicat.plans import sqlparts as q
-    from equicat.plans.listing import _ingredients_cte, _nine_rule, _print_hundredths
 
     rules = ",\n  ".join(
         [
@@ -371,7 +370,7 @@ rules(kind, rule_substance, from_value, to_value) AS (VALUES
 u AS (SELECT ndc, product_id, dosageformname, routename, substancename, proprietaryname,
              {q.unit_dose_columns('packagedescription')} FROM listing),
 cls AS (SELECT ndc, {q.dose_class('dosageformname', 'routename', 'container')} AS c FROM u),
-{_ingredients_cte("(SELECT l.*, l.substancename AS whole FROM listing l)", ("ndc", "whole"))},
+{q.ingredients_cte("(SELECT l.*, l.substancename AS whole FROM listing l)", ("ndc", "whole"))},
 conv AS (
   SELECT i.*, x.amount, x.unit AS pkg_unit,
     CASE WHEN i.num_unit = 'g' THEN 1000.0::DOUBLE WHEN i.num_unit = 'ug' THEN 0.001::DOUBLE
@@ -405,7 +404,7 @@ k AS (
 txt AS (
   SELECT ndc, position,
     CASE WHEN NOT slash THEN CAST(value AS VARCHAR) WHEN k IS NULL THEN NULL
-         ELSE (CASE WHEN neg AND {_nine_rule('k')} <> 0 THEN '-' ELSE '' END) || {_print_hundredths(_nine_rule('k'))} END AS t
+         ELSE (CASE WHEN neg AND {q.nine_rule('k')} <> 0 THEN '-' ELSE '' END) || {q.print_hundredths(q.nine_rule('k'))} END AS t
   FROM k
 ),
 st AS (

@@ -247,41 +247,7 @@ SELECT product_id,
 FROM fda_product
 """
 
-_UNIT_PARTS = "^([0-9]*[.]?[0-9]*)([^/]*)/([0-9]*[.]?[0-9]*)([^/]*)"
-
-
-def _split(x: str) -> str:
-    return f"list_transform(string_split({x}, ';'), lambda s: {_q.trim('s')})"
-
-
-def _ingredients_cte(source: str = "fda_product", carry: tuple[str, ...] = ()) -> str:
-    """CTEs ending in ``ingredients``: one row per product (of ``source``)
-    and ingredient position, carrying the ``carry`` columns along."""
-    extra = "".join(f"{c}, " for c in carry)
-    return f"""p AS (
-  SELECT {extra}product_id, {_split("coalesce(active_numerator_strength, '1')")} AS v,
-         {_split("coalesce(active_ingred_unit, 'mL/mL')")} AS u, {_split('substancename')} AS s
-  FROM {source}
-),
-e AS (SELECT {extra}product_id, v, u, s, unnest(generate_series(1, least(len(v), len(u)))) AS i FROM p),
-ing AS (
-  SELECT {extra}product_id, CAST(i AS INTEGER) AS position, s[i] AS substance, TRY_CAST(v[i] AS DOUBLE) AS value,
-         u[i] AS unit, strpos(u[i], '/') > 0 AS slash,
-         regexp_extract(u[i], '{_UNIT_PARTS}', 1) AS g1, regexp_extract(u[i], '{_UNIT_PARTS}', 2) AS g2,
-         regexp_extract(u[i], '{_UNIT_PARTS}', 3) AS g3, regexp_extract(u[i], '{_UNIT_PARTS}', 4) AS g4
-  FROM e
-),
-ingredients AS (
-  SELECT {extra}product_id, position, substance, value, unit, slash,
-         CASE WHEN slash AND g1 <> '' THEN TRY_CAST(g1 AS DOUBLE) END AS num_factor,
-         CASE WHEN slash THEN {_q.trim('g2')} ELSE unit END AS num_unit,
-         CASE WHEN slash AND g3 <> '' THEN TRY_CAST(g3 AS DOUBLE) END AS den_factor,
-         CASE WHEN slash THEN {_q.trim('g4')} END AS den_unit
-  FROM ing
-)"""
-
-
-INGREDIENTS_CTE = _ingredients_cte()
+INGREDIENTS_CTE = _q.ingredients_cte()
 
 SPLIT_INGREDIENTS_SQL = f"""
 WITH {INGREDIENTS_CTE}
@@ -364,30 +330,10 @@ WHERE ndc NOT IN (SELECT ndc FROM links WHERE ndc IS NOT NULL)
 """
 
 
-def _nine_rule(k: str) -> str:
-    """Nine rule on a count of hundredths ``k`` (non-negative BIGINT)."""
-    digits = f"CAST({k} AS VARCHAR)"
-    stripped = f"rtrim({digits}, '0')"
-    zeros = f"(length({digits}) - length({stripped}))"
-    first = f"({k} >= 100 AND length({stripped}) = 1)"
-    return (
-        f"(CASE WHEN {k} > 0 AND right({stripped}, 1) = '9' AND NOT {first} "
-        f"THEN {k} + CAST(pow(10, {zeros}) AS BIGINT) ELSE {k} END)"
-    )
-
-
-def _print_hundredths(k: str) -> str:
-    frac = f"({k} % 100)"
-    return (
-        f"(CAST({k} // 100 AS VARCHAR) || '.' || CASE WHEN {frac} = 0 THEN '0' "
-        f"WHEN {frac} % 10 = 0 THEN CAST({frac} // 10 AS VARCHAR) ELSE lpad(CAST({frac} AS VARCHAR), 2, '0') END)"
-    )
-
-
 STRENGTH_KEY_SQL = f"""
 WITH {_q.LISTING_CTE},
 u AS (SELECT ndc, product_id, {_q.unit_dose_columns('packagedescription')} FROM listing),
-{_ingredients_cte("listing", ("ndc",))},
+{_q.ingredients_cte("listing", ("ndc",))},
 conv AS (
   SELECT i.*, x.amount, x.unit AS pkg_unit,
     CASE WHEN num_unit = 'g' THEN 1000.0::DOUBLE WHEN num_unit = 'ug' THEN 0.001::DOUBLE
@@ -414,7 +360,7 @@ k AS (
 txt AS (
   SELECT ndc, position,
     CASE WHEN k IS NULL THEN NULL
-         ELSE (CASE WHEN neg AND {_nine_rule('k')} <> 0 THEN '-' ELSE '' END) || {_print_hundredths(_nine_rule('k'))} END AS t
+         ELSE (CASE WHEN neg AND {_q.nine_rule('k')} <> 0 THEN '-' ELSE '' END) || {_q.print_hundredths(_q.nine_rule('k'))} END AS t
   FROM k
 )
 SELECT ndc, CASE WHEN count(*) FILTER (WHERE t IS NULL) > 0 THEN NULL ELSE string_agg(t, '; ' ORDER BY position) END AS strength_text
