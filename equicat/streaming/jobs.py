@@ -27,7 +27,7 @@ from equicat.operators.releases import DIFF_COLUMNS, diff_releases
 from equicat.plans import sqlparts as _q
 from equicat.session import bounded_broadcast, list_subfolders, run_folder
 from equicat.sources.tables import SCHEMAS, table_path
-from equicat.streaming.tables import latest_version, read_stream, read_table_version, upsert_batch
+from equicat.streaming.tables import latest_version, read_keyed_table, read_stream, upsert_batch
 
 STREAM_LISTING_COLUMNS = [
     "ndc",
@@ -110,7 +110,7 @@ def stream_listing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     products = spark.read.schema(SCHEMAS["fda_product"]).parquet(table_path(tables_dir, "fda_product"))
     _run(start_listing_ingest(packages, products, f"{root}/table", f"{root}/checkpoint"))
     schema = T.StructType([T.StructField(c, T.LongType() if c == "package_src_order" else T.StringType()) for c in STREAM_LISTING_COLUMNS])
-    return read_table_version(spark, f"{root}/table", schema).select(*STREAM_LISTING_COLUMNS)
+    return read_keyed_table(spark, f"{root}/table", ["ndc"], schema).select(*STREAM_LISTING_COLUMNS)
 
 
 # Price merge ----------------------------------------------------------------
@@ -172,7 +172,7 @@ def stream_link_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = links.select("rxcui", normalize_ndc("ndc").alias("ndc")).where(F.col("ndc").isNotNull())
     _run(start_distinct_counts(pairs, "rxcui", "ndc", "ndcs", f"{root}/table", f"{root}/checkpoint"))
     schema = T.StructType([T.StructField("rxcui", T.StringType()), T.StructField("ndcs", T.LongType())])
-    return read_table_version(spark, f"{root}/table", schema).select("rxcui", "ndcs")
+    return read_keyed_table(spark, f"{root}/table", ["rxcui"], schema).select("rxcui", "ndcs")
 
 
 def marketing_month(col: str) -> F.Column:
@@ -191,7 +191,7 @@ def stream_packages_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = rows.where(F.col("month").isNotNull() & F.col("ndc").isNotNull())
     _run(start_distinct_counts(rows, "month", "ndc", "packages", f"{root}/table", f"{root}/checkpoint"))
     schema = T.StructType([T.StructField("month", T.StringType()), T.StructField("packages", T.LongType())])
-    return read_table_version(spark, f"{root}/table", schema).select("month", "packages")
+    return read_keyed_table(spark, f"{root}/table", ["month"], schema).select("month", "packages")
 
 
 # Release changes ------------------------------------------------------------

@@ -9,7 +9,7 @@ from equicat.operators.pricing import build_prices
 from equicat.plans import listing, releases
 from equicat.sources.tables import SCHEMAS, read_table
 from equicat.streaming import jobs as S
-from equicat.streaming.tables import read_stream
+from equicat.streaming.tables import read_keyed_table, read_stream, upsert_batch
 from helpers import rows_of
 
 
@@ -51,12 +51,9 @@ def test_listing_ingest_restarts_without_loss_or_repeats(spark, sf001):
     stream = read_stream(spark, source, SCHEMAS["fda_package"], files_per_batch=1)
     S._run(S.start_listing_ingest(stream, products, f"{root}/table", f"{root}/ck"))
     _stage_files(spark, parts[2:], source, first=2)
-    import glob
-
     stream = read_stream(spark, source, SCHEMAS["fda_package"], files_per_batch=1)
     S._run(S.start_listing_ingest(stream, products, f"{root}/table", f"{root}/ck"))
-    got = spark.read.parquet(sorted(glob.glob(f"{root}/table/v=*"), key=lambda p: int(p.rsplit("=", 1)[1]))[-1])
-    got = got.select(*S.STREAM_LISTING_COLUMNS)
+    got = read_keyed_table(spark, f"{root}/table", ["ndc"], None).select(*S.STREAM_LISTING_COLUMNS)
     expected = listing.load_listing(spark, sf001).select(*S.STREAM_LISTING_COLUMNS)
     assert rows_of(got) == rows_of(expected)
 
@@ -89,3 +86,19 @@ def test_release_changes_cover_every_consecutive_pair(spark, sf001):
         part = got.where((F.col("old_release") == F.lit(old)) & (F.col("new_release") == F.lit(new)))
         assert rows_of(part.drop("old_release", "new_release")) == rows_of(releases.diff_releases(spark, sf001, old, new))
     assert got.where(F.col("new_release") == F.lit(dates[0])).count() == 0
+
+
+def test_keyed_table_compaction_and_replay(spark):
+    root = tempfile.mkdtemp(prefix="keyed-")
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("b", 2), ("c", 2)],
+        [("a", 3)],
+        [("d", 4), ("c", 4)],
+        [("b", 5)],
+    ]
+    for i, rows in enumerate(batches):
+        upsert_batch(spark, root, spark.createDataFrame(rows, "k string, v long"), ["k"], i, compact_every=2)
+    upsert_batch(spark, root, spark.createDataFrame(batches[3], "k string, v long"), ["k"], 3, compact_every=2)
+    got = {r.k: r.v for r in read_keyed_table(spark, root, ["k"], None).collect()}
+    assert got == {"a": 3, "b": 5, "c": 4, "d": 4}
