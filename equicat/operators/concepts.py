@@ -6,9 +6,11 @@ weight is how often it occurs across the whole table, so every step is a
 table-wide aggregation joined back, never a per-row lookup.
 
 Skew: all unlinked packages share the null concept, and one dose key or
-brand can hold a large share of rows. Null concepts therefore bypass the
-count joins entirely, and group results are joined back on unique keys so
-adaptive execution can split a hot partition of the large side.
+brand can hold a large share of rows. Null concepts are spread into
+distinct non-matching join keys or left out of the counts, votes are
+pre-aggregated to distinct (group, concept) pairs before any table-wide
+step, and group results are joined back on unique keys so adaptive
+execution can split a hot partition of the large side.
 """
 
 from __future__ import annotations
@@ -71,19 +73,21 @@ def choose_concept(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _vote(df: DataFrame, src: str, groups: list[str], out: str, spread: str) -> DataFrame:
+def _vote(df: DataFrame, src: str, groups: list[str], out: str) -> DataFrame:
     """Give every row the member of its group whose ``src`` value is most
-    frequent over the whole table (ties: lower numeric id; null never wins
-    over a value)."""
-    counts = (
-        df.where(F.col(src).isNotNull())
-        .groupBy(src)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .select(F.col(src).alias("__k"), "__n")
-    )
-    scored = df.join(counts, _spread_key(F.col(src), F.col(spread)) == F.col("__k"), "left")
-    winners = scored.groupBy(*groups).agg(
-        F.max_by(F.col(src), F.struct(F.coalesce("__n", F.lit(0)), -_numeric(F.col(src)), F.col(src))).alias(out)
+    frequent over the whole table (ties: lower numeric id; a group with no
+    value gets null).
+
+    Rows are first reduced to distinct ``(group, value)`` pairs with their
+    row counts (partial aggregation map-side); the table-wide count per
+    value and the per-group winner are computed on those pairs, so the full
+    table is shuffled only for the final join of winners back to rows."""
+    pairs = df.where(F.col(src).isNotNull()).groupBy(*groups, src).agg(F.count(F.lit(1)).alias("__m"))
+    counts = pairs.groupBy(src).agg(F.sum("__m").alias("__n"))
+    winners = (
+        pairs.join(counts, src)
+        .groupBy(*groups)
+        .agg(F.max_by(F.col(src), F.struct(F.col("__n"), -_numeric(F.col(src)), F.col(src))).alias(out))
     )
     return _null_safe_join(df, winners, groups)
 
@@ -100,8 +104,8 @@ def repair_concepts(rows: DataFrame) -> DataFrame:
     without its last digit).
     """
     base = rows.withColumn("__brand", F.lower("brand"))
-    first = _vote(base, "rxcui", ["dose_key", "__brand"], "__v1", "ndc")
-    second = _vote(first, "__v1", ["dose_key", "substance"], "__v2", "ndc")
+    first = _vote(base, "rxcui", ["dose_key", "__brand"], "__v1")
+    second = _vote(first, "__v1", ["dose_key", "substance"], "__v2")
     own, won = F.col("rxcui"), F.col("__v2")
     next_decade = (F.floor(_numeric(own) / 10) + 1) == F.floor(_numeric(won) / 10)
     repaired = (
