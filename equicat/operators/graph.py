@@ -3,8 +3,10 @@
 Minimum-label propagation with pointer jumping: every node starts with its
 own id as label; each round a node takes the smallest label among itself
 and its neighbours, then jumps to its label's label. Rounds repeat until no
-label changes, which is the full fixpoint. Each round is two joins and an
-aggregation over the edge list, and its labels are written to the
+label changes, which is the full fixpoint (a round changes nothing exactly
+when no node sees a smaller label among its neighbours, so that flag is
+written with the labels and checked by a scan). Each round is two joins
+and an aggregation over the edge list, and its labels are written to the
 checkpoint folder, so lineage stays one round deep and a lost executor
 only repeats the current round. Labels compare by numeric id value.
 """
@@ -36,23 +38,24 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     und = stage(und, "components-edges")
     labels = stage(und.select(F.col("a").alias("node")).distinct().withColumn("label", _label(F.col("node"))), "components-labels")
     for _ in range(max_rounds):
-        from_neighbours = und.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        best = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
+        own = labels.select("node", "label", F.col("label").alias("own"))
+        from_neighbours = und.join(labels.withColumnRenamed("node", "a"), "a").select(
+            F.col("b").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("own")
+        )
+        best = own.unionByName(from_neighbours).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("own").alias("own")
+        )
         jumped = (
             best.alias("n")
             .join(best.alias("l"), F.col("n.label.id") == F.col("l.node"), "left")
-            .select(F.col("n.node").alias("node"), F.least(F.col("n.label"), F.col("l.label")).alias("label"))
-        )
-        new_labels = stage(jumped, "components-labels")
-        changed = (
-            new_labels.alias("x")
-            .join(labels.alias("y"), "node")
-            .where(F.col("x.label") != F.col("y.label"))
-            .limit(1)
-            .count()
+            .select(
+                F.col("n.node").alias("node"),
+                F.least(F.col("n.label"), F.col("l.label")).alias("label"),
+                (F.col("n.label") != F.col("n.own")).alias("changed"),
+            )
         )
-        labels = new_labels
-        if changed == 0:
+        labels = stage(jumped, "components-labels")
+        if labels.where(F.col("changed")).limit(1).count() == 0:
             break
     return labels.select("node", F.col("label.id").alias("component"))
 
