@@ -39,6 +39,7 @@ ORACLE_SQL.update(
         "link_concepts": _term.LINK_CONCEPTS_SQL,
         "refine_dosage_route": _term.REFINE_DOSAGE_ROUTE_SQL,
         "resolve_dosage_form": _term.RESOLVE_DOSAGE_FORM_SQL,
+        "ingredient_clusters": _term.INGREDIENT_CLUSTERS_SQL,
     }
 )
 
