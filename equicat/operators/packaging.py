@@ -129,7 +129,9 @@ def package_unit_count(levels: Column | str) -> Column:
     contained in the expected container, and whose item is not a measure,
     multiplies the count by its whole-number quantity and makes its item the
     next expected container. The walk stops at the first level that breaks
-    the chain or has a fractional quantity. No levels gives 1.
+    the chain or has a fractional quantity (a level's quantity is digits with
+    an optional decimal part, so "whole" means it has no point). No levels
+    gives 1.
     """
     lv = _c(levels)
     init = F.struct(
@@ -139,7 +141,7 @@ def package_unit_count(levels: Column | str) -> Column:
     )
 
     def step(acc: Column, x: Column) -> Column:
-        whole = x.getField("quantity").rlike("^[0-9]+$")
+        whole = F.instr(x.getField("quantity"), ".") == 0
         cont = (
             ~acc.getField("stopped")
             & (x.getField("container") == acc.getField("expected"))
