@@ -8,7 +8,7 @@ Which documents get the extra copy is settled by the cube method: the vector of
 probabilities takes random steps in the null space of two constraints, the number
 of words and the number of documents, until almost every entry is 0 or 1. Both
 totals therefore stay exactly as targeted, up to the one or two documents per
-source that no step can settle any more. These and the ten shortest documents land
+source that no step can settle any more. These and ten documents of all lengths land
 together on the rounding that misses the word target least.
 
 A source is cut into blocks of some thousand documents that take their steps in
@@ -97,9 +97,12 @@ def land(chances: list[float], words: list[int]) -> list[float]:
 def _settle(last: bool, seed: int):
     def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable")
+        if last:  # keep documents of all lengths for the landing, at the end
+            every = max(1, len(pdf) // LANDING_ROWS)
+            kept = (np.arange(len(pdf)) % every == every // 2) & (np.arange(len(pdf)) < every * LANDING_ROWS)
+            pdf = pd.concat([pdf[~kept], pdf[kept]])
         words, chances = pdf["size"].tolist(), pdf["chance"].tolist()
-        # The last block keeps its shortest documents for the landing.
-        flown = max(0, len(words) - LANDING_ROWS) if last else len(words)
+        flown = len(pdf) - int(kept.sum()) if last else len(pdf)
         chances = cube_flight(chances[:flown], words, random.Random(f"{seed}:{key}")) + chances[flown:]
         return pdf.assign(chance=land(chances, words) if last else chances)
 
