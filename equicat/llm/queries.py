@@ -2,19 +2,45 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equicat.llm import mixing, sharding
+from equicat.llm import bpe_codec, mixing, sharding, token_counts
 from equicat.sources.tables import table_path
 
 SHARDS = 24
+CONTEXT_TOKENS = 512
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
+def vocabulary(path: str | None = None) -> str:
+    """The text of a ``tokenizer.json`` file, by default the byte-level BPE
+    vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each document, and whether they exceed a context of 512."""
+    counted = token_counts.count_tokens(_documents(spark, tables_dir), vocabulary())
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of each document, and digests of its ids and of the text that
+    decoding them gives back, to check a tokenized copy of the corpus against."""
+    encoded = bpe_codec.encode_texts(_documents(spark, tables_dir), vocabulary())
+    return bpe_codec.decode_ids(encoded, vocabulary()).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     mixed = mixing.mix_sources(_documents(spark, tables_dir))
