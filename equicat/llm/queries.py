@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equicat.llm import bpe_codec, mixing, sharding, token_counts
+from equicat.llm import bpe_codec, mixing, secrets, sharding, token_counts
 from equicat.sources.tables import table_path
 
 SHARDS = 24
@@ -55,3 +55,23 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def _joined(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _of_kind(kind: str) -> Column:
+    return F.filter("secrets", lambda s: s["kind"] == kind)
+
+
+def scan_documents_for_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of each document: how many each rule finds, a digest of these to
+    compare scans by, and the places of all, learned formats included."""
+    docs = _documents(spark, tables_dir)
+    found = secrets.find_secrets(docs, secrets.learn_formats(docs))
+    counts = [F.size(_of_kind(k)).cast("long").alias(f"n_{k}") for k in secrets.KINDS]
+    ruled = F.filter("secrets", lambda s: s["kind"] != "format")
+    return found.select(
+        "doc_id", *counts, F.sha2(_joined(ruled), 256).alias("base_sha256"), _joined(F.col("secrets")).alias("spans")
+    )
