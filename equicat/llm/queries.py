@@ -7,13 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equicat.llm import bpe_codec, mixing, secrets, sharding, token_counts
+from equicat.llm import bpe_codec, mixing, nearest, secrets, sharding, token_counts
 from equicat.sources.tables import table_path
 
 SHARDS = 24
 CONTEXT_TOKENS = 512
 
 
+def _embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "embeddings"))
+
+
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
@@ -75,3 +79,9 @@ def scan_documents_for_secrets(spark: SparkSession, tables_dir: str) -> DataFram
     return found.select(
         "doc_id", *counts, F.sha2(_joined(ruled), 256).alias("base_sha256"), _joined(F.col("secrets")).alias("spans")
     )
+
+
+def find_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    rows = _embeddings(spark, tables_dir)
+    return nearest.nearest_vectors(rows, rows.where(F.col("vec_id") % 20 == 0))
