@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from equicat.llm.byte_bpe import ByteBpe, PieceCache
 
 SEGMENT_CHARS = 1 << 20
+SLICE_ROWS = 256
 _first_gap = regex.compile(r"\S\s").search
 _last_gap = regex.compile(r"(?r)\S\s").search
 
@@ -61,8 +62,10 @@ def encode_texts(
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = text_encoder(shared.value)
         for batch in batches:
-            ids = pa.array(encode(batch.column(1).to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+            for at in range(0, len(batch), SLICE_ROWS):
+                some = batch.slice(at, SLICE_ROWS)
+                ids = pa.array(encode(some.column(1).to_pylist()), pa.binary())
+                yield pa.RecordBatch.from_arrays([some.column(0), ids], ["doc_id", "ids"])
 
     def inner(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = text_encoder(shared.value)
