@@ -1,63 +1,67 @@
-"""Connected components of the drug-ingredient graph.
+"""Connected components by contracting edges, and clusters of ingredients.
 
-Minimum-label propagation with pointer jumping: every node starts with its
-own id as label; each round a node takes the smallest label among itself
-and its neighbours, then jumps to its label's label. Rounds repeat until no
-label changes, which is the full fixpoint (a round changes nothing exactly
-when no node sees a smaller label among its neighbours, so that flag is
-written with the labels and checked by a scan). Each round is two joins
-and an aggregation over the edge list, and its labels are written to the
-checkpoint folder, so lineage stays one round deep and a lost executor
-only repeats the current round. Labels compare by numeric id value.
+In each round every node picks, among itself and its neighbours, the one with the
+smallest hash, and the edges are rewritten to the picked nodes. Loops and repeated
+edges drop out, so a star or a dense group is gone after one or two rounds and a
+chain loses a constant share of its nodes. Rounds repeat until no edge is left; the
+picks of all rounds then lead every node to its component. The hash changes from
+round to round, so no order of ids makes this slow.
+
+A node with very many edges is no bottleneck: its pick is a minimum that is combined
+before the shuffle, and edges meet picks in joins whose other side has one row per
+node, which adaptive execution can split. Each round is written to the checkpoint
+folder, so a lost executor repeats one round at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equicat.session import stage
 
-MAX_ROUNDS = 200
-
 
-def _label(id_col) -> F.Column:
+def _label(id_col: Column) -> Column:
     """Orderable label of a node id: numeric value first, then the text."""
     return F.struct(id_col.try_cast("decimal(38,0)").alias("num"), id_col.alias("id"))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _contract(links: DataFrame, salt: int) -> tuple[DataFrame, DataFrame]:
+    """One round: the pick of each node, and the edges between picks."""
+
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.col(node), F.lit(salt)).alias("hash"), F.col(node).alias("id"))
+
+    ends = links.select(F.col("a").alias("node"), F.col("b").alias("other")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("a").alias("other"))
+    )
+    nearest = ends.groupBy("node").agg(F.min(ranked("other")).alias("least"))
+    picks = stage(nearest.select("node", F.least("least", ranked("node"))["id"].alias("pick")), "components-picks")
+    for end in ("a", "b"):
+        links = links.join(picks.select(F.col("node").alias(end), F.col("pick").alias(f"{end}_pick")), end)
+    between = links.select(F.least("a_pick", "b_pick").alias("a"), F.greatest("a_pick", "b_pick").alias("b"))
+    return picks, stage(between.where("a <> b").distinct(), "components-edges")
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every node of an undirected edge list; the
-    component is named by its node with the smallest numeric id."""
-    und = (
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
-        .distinct()
+    component is named by its node with the smallest numeric id. Edges with a
+    null end are ignored."""
+    links = stage(
+        edges.select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b"))
+        .where(F.col(src).isNotNull() & F.col(dst).isNotNull()).distinct(),
+        "components-edges",
     )
-    und = stage(und, "components-edges")
-    labels = stage(und.select(F.col("a").alias("node")).distinct().withColumn("label", _label(F.col("node"))), "components-labels")
-    for _ in range(max_rounds):
-        own = labels.select("node", "label", F.col("label").alias("own"))
-        from_neighbours = und.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("own")
-        )
-        best = own.unionByName(from_neighbours).groupBy("node").agg(
-            F.min("label").alias("label"), F.max("own").alias("own")
-        )
-        jumped = (
-            best.alias("n")
-            .join(best.alias("l"), F.col("n.label.id") == F.col("l.node"), "left")
-            .select(
-                F.col("n.node").alias("node"),
-                F.least(F.col("n.label"), F.col("l.label")).alias("label"),
-                (F.col("n.label") != F.col("n.own")).alias("changed"),
-            )
-        )
-        labels = stage(jumped, "components-labels")
-        if labels.where(F.col("changed")).limit(1).count() == 0:
-            break
-    return labels.select("node", F.col("label.id").alias("component"))
+    rounds = []
+    while not rounds or not links.isEmpty():
+        picks, links = _contract(links, len(rounds))
+        rounds.append(picks)
+    roots = rounds.pop()
+    while rounds:
+        above = roots.select(F.col("node").alias("pick"), F.col("pick").alias("root"))
+        roots = rounds.pop().join(above, "pick", "left").select("node", F.coalesce("root", "pick").alias("pick"))
+    names = roots.groupBy("pick").agg(F.min(_label(F.col("node")))["id"].alias("component"))
+    return roots.join(names, "pick").select("node", "component")
 
 
 def ingredient_clusters(rel: DataFrame) -> DataFrame:
