@@ -164,7 +164,7 @@ def build_index(stored: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[Inde
     ``sample_rows`` vectors, drawn by hash, are fitted. There are about half as many
     lists as the square root of the number of vectors, at most one per 16 fitted.
     """
-    rows, longest = stored.agg(F.count("*"), F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)))).first()
+    rows, longest = stored.agg(F.count("*"), F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)))).first()
     if not rows:
         return None
     drawn = stored.orderBy(F.xxhash64("vector"), "vector").select("vector").limit(sample_rows).toPandas()
@@ -180,7 +180,8 @@ def build_index(stored: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[Inde
                 row, number = np.nonzero(np.isfinite(index.graph.within(index.lift(matrix(some["vector"])), BOUNDARY)))
                 yield some.iloc[row].assign(list=number)
 
-    posted = stage(stored.mapInPandas(file, "vector array<double>, ids array<long>, list int"), "posting-lists")
+    kind = stored.schema["vector"].dataType.simpleString()
+    posted = stage(stored.mapInPandas(file, f"vector {kind}, ids array<long>, list int"), "posting-lists")
     sizes = np.zeros(lists, dtype=int)
     for number, n in posted.groupBy("list").count().collect():
         sizes[number] = n
@@ -210,6 +211,7 @@ def nearest_vectors(
     result = "query_id long, rank int, vec_id long, score double"
     copy = Window.partitionBy("vector").orderBy("vec_id")
     usable = usable_vectors(rows, key, vector).distinct()
+    kind = usable.schema["vector"].dataType.simpleString()
     few = usable.withColumn("copy", F.row_number().over(copy)).where(F.col("copy") <= most + 1)
     stored = stage(few.groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")), "distinct-vectors")
     built = build_index(stored)
@@ -240,7 +242,7 @@ def nearest_vectors(
                 yield some.iloc[list(where)].assign(block=block, lists=own)
 
     to_ask = different.select("rep", "vector", batch_of.alias("batch")).mapInPandas(
-        visits, "rep long, vector array<double>, batch int, block int, lists array<int>"
+        visits, f"rep long, vector {kind}, batch int, block int, lists array<int>"
     )
     layout = spark.createDataFrame(
         [(i, int(a), int(p)) for i, (a, p) in enumerate(zip(index.first, index.parts))], "list int, first int, parts int"

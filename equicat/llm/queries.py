@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equicat.llm import bpe_codec, mixing, nearest, secrets, sharding, token_counts
+from equicat.llm import bpe_codec, mixing, nearest, secrets, sharding, similar_vectors, token_counts
 from equicat.sources.tables import table_path
 
 SHARDS = 24
@@ -85,3 +85,8 @@ def find_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     rows = _embeddings(spark, tables_dir)
     return nearest.nearest_vectors(rows, rows.where(F.col("vec_id") % 20 == 0))
+
+
+def link_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors whose cosine is 0.9 or more, and their components."""
+    return similar_vectors.similar_vectors(_embeddings(spark, tables_dir))

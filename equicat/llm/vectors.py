@@ -1,23 +1,33 @@
-"""What the vector operators share: distinct usable vectors, and packed blocks."""
+"""What the vector operators share."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """``vec_id`` and ``vector`` (doubles) of the rows that can be compared.
-    Vectors that are null, empty or zero, or hold null or non-finite components,
-    are left out."""
-    values = F.col("vector")
+def is_usable(vector: str) -> Column:
+    """Whether a vector can be compared: neither null, empty nor zero, and without
+    null or non-finite components."""
+    values = F.col(vector)
     finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    cast = rows.select(F.col(key).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
-    return cast.where(F.coalesce(finite & F.exists(values, lambda x: x != 0), F.lit(False)))
+    return F.coalesce(finite & F.exists(values, lambda x: x != 0), F.lit(False))
+
+
+def usable_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+    """``vec_id`` and ``vector`` of the rows that can be compared."""
+    return rows.select(F.col(key).alias("vec_id"), F.col(vector).alias("vector")).where(is_usable("vector"))
 
 
 def matrix(vectors: pd.Series) -> np.ndarray:
-    """The vectors of a column as the rows of a matrix."""
-    return np.stack(vectors.to_numpy()).astype(np.float64, copy=False)
+    """The vectors of a column as the rows of a matrix of doubles."""
+    return np.stack(vectors.to_numpy()).astype(np.float64)
+
+
+def unit_rows(vectors: pd.Series) -> np.ndarray:
+    """As :func:`matrix`, each row scaled to length 1."""
+    rows = matrix(vectors)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)  # so that squares neither overflow nor vanish
+    return rows / np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
