@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equicat.llm import bpe_codec, mixing, nearest, secrets, sharding, similar_vectors, token_counts
+from equicat.llm import bpe_codec, mixing, near_duplicates, nearest, secrets, sharding, similar_vectors, token_counts
 from equicat.sources.tables import table_path
 
 SHARDS = 24
@@ -90,3 +90,8 @@ def find_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vectors whose cosine is 0.9 or more, and their components."""
     return similar_vectors.similar_vectors(_embeddings(spark, tables_dir))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, and which document of each stays."""
+    return near_duplicates.near_duplicates(_documents(spark, tables_dir))
