@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equicat.llm import bpe_codec, mixing, near_duplicates, nearest, secrets, sharding, similar_vectors, token_counts
+from equicat.llm import bpe_codec, mixing, near_duplicates, nearest, secrets, sharding, similar_vectors, token_counts, toxicity
 from equicat.sources.tables import table_path
 
 SHARDS = 24
@@ -95,3 +95,15 @@ def link_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, and which document of each stays."""
     return near_duplicates.near_duplicates(_documents(spark, tables_dir))
+
+
+def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probabilities of low quality and toxicity of each document, in the order of
+    the classifier chain, and whether it is rejected as toxic."""
+    docs = _documents(spark, tables_dir)
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), toxicity.learn_toxicity(docs, labels))
+    return scored.select(
+        "doc_id", (1 - F.col("toxicity.quality")).alias("low_quality"), F.col("toxicity.toxic").alias("toxic"),
+        (F.col("toxicity.toxic") >= toxicity.REJECTED).alias("rejected"),
+    )
