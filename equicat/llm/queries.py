@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equicat.llm import bpe_codec, mixing, near_duplicates, nearest, secrets, sharding, similar_vectors, token_counts, toxicity
+from equicat.llm import bpe_codec, mixing, near_duplicates, nearest, quality, secrets, sharding, similar_vectors, token_counts, toxicity
 from equicat.sources.tables import table_path
 
 SHARDS = 24
@@ -107,3 +107,10 @@ def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (1 - F.col("toxicity.quality")).alias("low_quality"), F.col("toxicity.toxic").alias("toxic"),
         (F.col("toxicity.toxic") >= toxicity.REJECTED).alias("rejected"),
     )
+
+
+def rate_text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of each document under a model of the documents labelled as good,
+    the limit of its language, and whether it is kept."""
+    good = spark.read.parquet(table_path(tables_dir, "labels")).where("quality = 1 and toxic = 0")
+    return quality.rate_quality(_documents(spark, tables_dir), good)

@@ -28,6 +28,7 @@ CATEGORIES = ("quality", "toxic")
 FITTED_ROWS = 12_000
 FOLDS = 3
 STRAY = 15.0  # chi-squared statistic from which a word counts as telling
+RARE = 5
 PENALTY = 1e-5
 REJECTED = 0.25
 NEVER = -20.0  # the constant of a category without any labelled example
@@ -121,7 +122,7 @@ def telling_words(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
         expected = there * label.mean()
         spread = expected * (1 - label.mean()) * (1 - there / n)
         keep |= (marked - expected) ** 2 > STRAY * np.maximum(spread, 1e-9)
-    return words[keep & (there >= 5)]
+    return words[keep & (there >= RARE)]
 
 
 def fit_chain(texts: list[np.ndarray], labels: np.ndarray, categories: tuple[str, ...]) -> Chain:
