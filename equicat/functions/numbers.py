@@ -118,6 +118,23 @@ def strength_text(x: Column | str) -> Column:
     return format_hundredths(snap_nines(round_hundredths(x)))
 
 
+def number_text(x: Column | str) -> Column:
+    """Print a double as the shortest decimal with at least one decimal place:
+    ``5.0``, ``10000000.0``, ``0.0005``. Below 0.0001 an exponent of two digits is
+    used (``5e-05``); values of 1e16 and more give null."""
+    c = _col(x)
+    shortest = c.cast("string")
+    fixed = F.rtrim(c.cast("decimal(38,21)").cast("string"), F.lit("0"))
+    fixed = F.when(fixed.endswith("."), F.concat(fixed, F.lit("0"))).otherwise(fixed)
+    digits = F.regexp_replace(F.split_part(shortest, F.lit("E-"), F.lit(1)), "[.]0$", "")
+    small = F.concat(digits, F.lit("e-"), F.lpad(F.split_part(shortest, F.lit("E-"), F.lit(2)), 2, "0"))
+    size = F.abs(c)
+    return (
+        F.when(size >= STRENGTH_LIMIT, F.lit(None).cast("string"))
+        .when(~shortest.contains("E"), shortest).when(size >= 1e-4, fixed).otherwise(small)
+    )
+
+
 def parse_plain_decimal(col: Column | str) -> Column:
     """Read trimmed text as a double when it is a plain decimal number
     (optional sign, digits, at most one point), else null."""

@@ -24,12 +24,8 @@ MEASURE_UNITS = ["g", "h", "L", "mg", "mL"]
 # Items that end the container chain because they measure rather than count.
 UNCOUNTED_ITEMS = ["mL", "L", "g", "mg"]
 
-# Innermost level: amount, unit, "in", quantity, container (to the next "(").
-_UNIT_DOSE = (
-    "([0-9]*[.][0-9]+|[0-9]+)\\s*([^0-9\\s()][^()]*?)\\s*in\\s*([0-9]+)\\s*([^0-9\\s()][^()]*)"
-)
-# One level, matched from the start of a section without parentheses.
-_LEVEL = "^([0-9]+([.][0-9]+)?)\\s*([^0-9()]*)\\s*in\\s*([0-9]+)\\s*([^0-9()]*)"
+# Where a level's sides meet: "in", then the count and the text it belongs to.
+_SIDES = "in\\s*(?=[0-9]+\\s*[^0-9\\s])"
 
 
 def _c(col: Column | str) -> Column:
@@ -41,85 +37,76 @@ def kit_to_levels(desc: Column | str) -> Column:
     return F.replace(_c(desc), F.lit("*"), F.lit("/"))
 
 
-def unit_dose(desc: Column | str) -> Column:
-    """Parse the innermost level into ``struct(amount, unit, quantity,
-    container)``.
-
-    The text after the last ``/`` is searched for the first
-    "amount unit in quantity container" match. A unit that is not a measure
-    (``TABLET``) is really the dose container: it replaces the container, its
-    amount becomes the quantity, and amount and unit become null. The
-    container is cut at its first comma (``VIAL, SINGLE-DOSE`` -> ``VIAL``).
-    A null description or no match gives four nulls.
-    """
-    inner = trim_ws(F.substring_index(kit_to_levels(desc), "/", -1))
-
-    def g(i: int) -> Column:
-        return trim_ws(F.regexp_extract(inner, _UNIT_DOSE, i))
-
-    matched = inner.rlike(_UNIT_DOSE)
-    amount, unit, qty, cont = g(1), g(2), g(3), g(4)
-    is_measure = unit.isin(MEASURE_UNITS)
-    null_s = F.lit(None).cast("string")
-    final_amount = F.when(matched & is_measure, amount.cast("double"))
-    final_unit = F.when(matched & is_measure, unit).otherwise(null_s)
-    final_qty = F.when(matched, F.when(is_measure, qty).otherwise(amount)).otherwise(null_s)
-    final_cont = F.when(matched, F.substring_index(F.when(is_measure, cont).otherwise(unit), ",", 1)).otherwise(null_s)
-    return F.struct(
-        final_amount.alias("amount"),
-        final_unit.alias("unit"),
-        final_qty.alias("quantity"),
-        final_cont.alias("container"),
-    )
-
-
 def with_unit_dose(df: DataFrame, desc_col: str = "packagedescription", prefix: str = "") -> DataFrame:
-    """Add ``amount``, ``unit``, ``quantity`` and ``container`` columns parsed
-    from the innermost packaging level (same rules as :func:`unit_dose`).
-
-    The innermost text and the raw match groups are computed in their own
-    projections, so every regular expression runs once per row and the
-    generated code stays small."""
-    inner, m, g = "__ud_inner", "__ud_match", "__ud_g"
-    staged = df.withColumn(inner, trim_ws(F.substring_index(kit_to_levels(desc_col), "/", -1)))
-    staged = staged.withColumn(m, F.col(inner).rlike(_UNIT_DOSE)).withColumn(
-        g, F.struct(*[trim_ws(F.regexp_extract(F.col(inner), _UNIT_DOSE, i)).alias(f"g{i}") for i in range(1, 5)])
+    """Add ``amount``, ``unit``, ``quantity`` and ``container``, read from the
+    innermost level.
+
+    The text after the last ``/`` is cut at its parentheses; the first piece that
+    holds a level is cut at its "in" before a count, and each side is a number
+    followed by a text. A left text that is not a measure (``TABLET``) is really the
+    dose container: it replaces the container, its number becomes the quantity, and
+    amount and unit become null. The container ends before its first comma (``VIAL,
+    SINGLE-DOSE`` gives ``VIAL``). A null description or no level gives four nulls.
+
+    Each step is a projection of its own, so every text is parsed once per row."""
+    level, text, sides, parts = "__level", "__text", "__sides", "__parts"
+    pieces = F.split(F.substring_index(kit_to_levels(desc_col), "/", -1), "[()]")
+    whole = F.filter(pieces, lambda x: x.rlike("[0-9]\\s*[^0-9\\s].*?" + _SIDES))
+    staged = df.withColumn(level, F.try_element_at(whole, F.lit(1)))
+    staged = staged.withColumn(text, F.regexp_substr(level, F.lit("([0-9]*[.])?[0-9]+\\s*[^0-9\\s].*")))
+    number = F.regexp_substr(text, F.lit("^([0-9]*[.])?[0-9]+"))
+    # The left text has one character at least, so the cut is looked for behind it.
+    left = F.ltrim(F.substr(text, F.length(number) + 1))
+    staged = staged.withColumn(sides, F.struct(number.alias("number"), left.alias("left")))
+    cut = F.split(F.substr(F.col(f"{sides}.left"), F.lit(2)), _SIDES, 2)
+    count = F.regexp_substr(cut[1], F.lit("^[0-9]+"))
+    staged = staged.withColumn(
+        parts,
+        F.struct(
+            trim_ws(F.concat(F.left(f"{sides}.left", F.lit(1)), cut[0])).alias("unit"), count.alias("count"),
+            trim_ws(F.substr(cut[1], F.length(count) + 1)).alias("container"),
+        ),
     )
-    amount, unit, qty, cont = (F.col(f"{g}.g{i}") for i in range(1, 5))
-    matched = F.col(m)
-    is_measure = unit.isin(MEASURE_UNITS)
-    null_s = F.lit(None).cast("string")
-    out = staged.select(
+    number, unit = F.col(f"{sides}.number"), F.col(f"{parts}.unit")
+    measured = unit.isin(MEASURE_UNITS)
+    return staged.select(
         "*",
-        F.when(matched & is_measure, amount.cast("double")).alias(prefix + "amount"),
-        F.when(matched & is_measure, unit).otherwise(null_s).alias(prefix + "unit"),
-        F.when(matched, F.when(is_measure, qty).otherwise(amount)).otherwise(null_s).alias(prefix + "quantity"),
-        F.when(matched, F.substring_index(F.when(is_measure, cont).otherwise(unit), ",", 1))
-        .otherwise(null_s)
-        .alias(prefix + "container"),
-    )
-    return out.drop(inner, m, g)
+        F.when(measured, number.cast("double")).alias(prefix + "amount"),
+        F.when(measured, unit).alias(prefix + "unit"),
+        F.when(measured, F.col(f"{parts}.count")).otherwise(number).alias(prefix + "quantity"),
+        F.substring_index(F.when(measured, F.col(f"{parts}.container")).otherwise(unit), ",", 1).alias(prefix + "container"),
+    ).drop(level, text, sides, parts)
 
 
 def pack_levels(desc: Column | str) -> Column:
-    """All matching levels, outermost first, as an array of
-    ``struct(quantity, item, count, container)``.
+    """All levels, outermost first, as an array of ``struct(quantity, item,
+    count, container)``.
 
-    Sections are split on `` / ``; parenthesized text is removed; a section
-    that does not start with "quantity item in count container" is dropped.
+    Sections are split on `` / `` and lose text in parentheses. A section is read as
+    numbers and the texts between them: a level is a number, a text that ends in
+    "in", a number and a text. Sections that are not are dropped.
     """
     sections = F.split(kit_to_levels(desc), " / ")
-    cleaned = F.transform(sections, lambda s: F.regexp_replace(s, "\\([^)]*\\)", ""))
-    kept = F.filter(cleaned, lambda s: s.rlike(_LEVEL))
-    return F.transform(
-        kept,
-        lambda s: F.struct(
-            F.regexp_extract(s, _LEVEL, 1).alias("quantity"),
-            trim_ws(F.regexp_extract(s, _LEVEL, 3)).alias("item"),
-            F.regexp_extract(s, _LEVEL, 4).alias("count"),
-            trim_ws(F.regexp_extract(s, _LEVEL, 5)).alias("container"),
+    runs = F.transform(
+        sections,
+        lambda s: F.regexp_extract_all(
+            F.regexp_replace(s, "[(][^)]*[)]", ""), F.lit("^[0-9]+[.][0-9]+|[0-9]+|[^0-9]+"), F.lit(0)
+        ),
+    )
+    levels = F.transform(
+        runs,
+        lambda r: F.struct(
+            F.get(r, F.lit(0)).alias("quantity"),
+            trim_ws(F.get(r, F.lit(1))).alias("item"),
+            F.get(r, F.lit(2)).alias("count"),
+            trim_ws(F.split(F.coalesce(F.get(r, F.lit(3)), F.lit("")), "[()]", 2)[0]).alias("container"),
         ),
     )
+    kept = F.filter(
+        levels,
+        lambda x: x["quantity"].rlike("^[0-9]") & x["item"].endswith("in") & ~x["item"].rlike("[()]") & x["count"].isNotNull(),
+    )
+    return F.transform(kept, lambda x: x.withField("item", trim_ws(F.left(x["item"], F.length(x["item"]) - 2))))
 
 
 def package_unit_count(levels: Column | str) -> Column:
@@ -133,10 +120,10 @@ def package_unit_count(levels: Column | str) -> Column:
     an optional decimal part, so "whole" means it has no point). No levels
     gives 1.
     """
-    lv = _c(levels)
+    lv = _c(levels)  # used once below, so that an inline parse runs once per row
     init = F.struct(
         F.lit(1).cast("long").alias("n"),
-        F.try_element_at(lv, F.lit(1)).getField("container").alias("expected"),
+        F.lit(None).cast("string").alias("expected"),  # that of the first level
         F.lit(False).alias("stopped"),
     )
 
@@ -144,7 +131,7 @@ def package_unit_count(levels: Column | str) -> Column:
         whole = F.instr(x.getField("quantity"), ".") == 0
         cont = (
             ~acc.getField("stopped")
-            & (x.getField("container") == acc.getField("expected"))
+            & (x.getField("container") == F.coalesce(acc.getField("expected"), x.getField("container")))
             & ~x.getField("item").isin(UNCOUNTED_ITEMS)
             & whole
         )
@@ -157,6 +144,4 @@ def package_unit_count(levels: Column | str) -> Column:
             (acc.getField("stopped") | ~cont).alias("stopped"),
         )
 
-    return F.when(lv.isNull(), F.lit(1).cast("long")).otherwise(
-        F.aggregate(lv, init, step, lambda acc: acc.getField("n"))
-    )
+    return F.coalesce(F.aggregate(lv, init, step, lambda acc: acc.getField("n")), F.lit(1).cast("long"))

@@ -59,7 +59,7 @@ CATALOG_COLUMNS = [
 ]
 
 
-def standardize_listing(listing: DataFrame, overrides: ValueOverrides = NO_OVERRIDES, keep_unsplit: bool = False) -> DataFrame:
+def standardize_listing(listing: DataFrame, overrides: ValueOverrides = NO_OVERRIDES) -> DataFrame:
     """Add the row-local standardized columns to listing rows: unit dose
     (``amount``, ``unit``, ``quantity``, ``container``), simplified form and
     route, ``dose_class``, ingredient totals, ``strength_text``,
@@ -71,7 +71,7 @@ def standardize_listing(listing: DataFrame, overrides: ValueOverrides = NO_OVERR
     df = df.withColumn("dose_class", dosage_class("form_simple", "route_simple", "container"))
     ings = ingredients("active_numerator_strength", "active_ingred_unit", "substancename")
     df = df.withColumn(
-        "ingredients", strength_totals(ings, "amount", "unit", "substancename", overrides, keep_unsplit=keep_unsplit)
+        "ingredients", strength_totals(ings, "amount", "unit", "substancename", overrides)
     )
     df = df.withColumn("strength_text", joined_text(F.col("ingredients"), "text")).withColumn(
         "measure_units", F.array_join(F.transform("ingredients", lambda x: x.getField("measure_unit")), "; ")
@@ -159,7 +159,7 @@ def build_catalog(
     pre-hash key as an extra column."""
     rules = ValueOverrides() if overrides is None else overrides
     listing = build_listing(packages, products)
-    standardized = stage(standardize_listing(listing, rules, keep_unsplit=True), "catalog-standardized")
+    standardized = stage(standardize_listing(listing, rules), "catalog-standardized")
     resolved = stage(resolve_concepts(standardized, links), "catalog-resolved")
     enriched = enrich_concepts(resolved, rel, conso)
     return encode_and_display(attach_resolution(standardized, enriched))
@@ -195,7 +195,7 @@ def equivalence_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _standardized(spark: SparkSession, tables_dir: str) -> tuple[Tables, DataFrame]:
     t = Tables(spark, tables_dir)
     listing = build_listing(t.fda_package, t.fda_product)
-    return t, stage(standardize_listing(listing, ValueOverrides(), keep_unsplit=True), "catalog-standardized")
+    return t, stage(standardize_listing(listing, ValueOverrides()), "catalog-standardized")
 
 
 def choose_concept_job(spark: SparkSession, tables_dir: str) -> DataFrame:

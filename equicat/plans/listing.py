@@ -7,7 +7,7 @@ returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equicat.functions.text import trim_ws
@@ -21,7 +21,6 @@ from equicat.operators.sampling import stratified_sample
 from equicat.operators.similarity import similar_names
 from equicat.operators.terminology import normalized_links
 from equicat.plans import sqlparts as _q
-from equicat.plans.catalog import standardize_listing
 from equicat.session import stage, write_keyed_table
 from equicat.sources.tables import Tables
 
@@ -96,7 +95,7 @@ def split_ingredients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def convert_strength_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Milligram conversion factor and converted value per ingredient."""
-    return st.convert_strength_units(st.split_ingredients(Tables(spark, tables_dir).fda_product))
+    return st.convert_strength_units(Tables(spark, tables_dir).fda_product)
 
 
 def package_unit_dose(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,28 +136,37 @@ def dosage_route_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _classified_listing(spark, tables_dir).select("ndc", "dosage_class")
 
 
+def _strength_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strength text of every listed NDC as listed and with the label-discrepancy
+    rules applied; each ingredient list is parsed once."""
+    df = with_unit_dose(load_listing(spark, tables_dir))
+    df = df.withColumn("parsed", st.ingredients("active_numerator_strength", "active_ingred_unit", "substancename"))
+
+    def text(rules: st.ValueOverrides) -> Column:
+        return st.joined_text(st.strength_totals(F.col("parsed"), "amount", "unit", "substancename", rules), "text")
+
+    return df.select(
+        "ndc", "substancename", text(st.NO_OVERRIDES).alias("listed_strength"), text(st.ValueOverrides()).alias("corrected_strength")
+    )
+
+
 def strength_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Printed total strength of every listed NDC as it enters the dose key
     (without override rules)."""
-    std = standardize_listing(load_listing(spark, tables_dir), st.NO_OVERRIDES, keep_unsplit=False)
-    return std.select("ndc", "strength_text")
+    return _strength_texts(spark, tables_dir).select("ndc", F.col("listed_strength").alias("strength_text"))
+
+
+def strength_key_with_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strength text of every listed NDC with known label discrepancies corrected,
+    as the catalog build uses it."""
+    return _strength_texts(spark, tables_dir).select("ndc", F.col("corrected_strength").alias("strength_text"))
 
 
 def apply_value_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strength text of every listed NDC with and without the label
     discrepancy rules, and whether a rule changed it."""
-    listing = load_listing(spark, tables_dir)
-    plain = standardize_listing(listing, st.NO_OVERRIDES).select("ndc", F.col("strength_text").alias("listed_strength"))
-    fixed = standardize_listing(listing, st.ValueOverrides()).select(
-        "ndc", "substancename", F.col("strength_text").alias("corrected_strength")
-    )
-    return fixed.join(plain, "ndc").select(
-        "ndc",
-        "substancename",
-        "listed_strength",
-        "corrected_strength",
-        (~F.col("listed_strength").eqNullSafe(F.col("corrected_strength"))).alias("overridden"),
-    )
+    changed = ~F.col("listed_strength").eqNullSafe(F.col("corrected_strength"))
+    return _strength_texts(spark, tables_dir).withColumn("overridden", changed)
 
 
 def unlinked_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,16 +263,17 @@ SELECT product_id, position, substance, value, unit, num_factor, num_unit, den_f
 """
 
 CONVERT_STRENGTH_UNITS_SQL = f"""
-WITH {INGREDIENTS_CTE},
+WITH {_q.ingredients_cte('fda_product', ('substancename',))},
 conv AS (
   SELECT product_id, position, value,
-    CASE WHEN num_unit = 'g' THEN struct_pack(u := 'mg', f := 1000.0::DOUBLE)
+    CASE WHEN NOT slash THEN struct_pack(u := num_unit, f := 1.0::DOUBLE)
+         WHEN num_unit = 'g' THEN struct_pack(u := 'mg', f := 1000.0::DOUBLE)
          WHEN num_unit = 'ug' THEN struct_pack(u := 'mg', f := 0.001::DOUBLE)
-         WHEN num_unit = 'meq' AND substance = 'POTASSIUM CHLORIDE' THEN struct_pack(u := 'mg', f := 74.5::DOUBLE)
-         WHEN num_unit = 'meq' AND substance = 'SODIUM CHLORIDE' THEN struct_pack(u := 'mg', f := 58.5::DOUBLE)
-         WHEN num_unit = '[iU]' AND substance = 'BLEOMYCIN SULFATE' THEN struct_pack(u := '[USP''U]', f := (1.0 / 1000)::DOUBLE)
-         WHEN num_unit = '[iU]' AND substance = 'HUMAN RHO(D) IMMUNE GLOBULIN' THEN struct_pack(u := 'mg', f := (1.0 / 5000)::DOUBLE)
-         WHEN num_unit = '[USP''U]' AND substance = 'PETROLATUM' THEN struct_pack(u := 'mg', f := 1000.0::DOUBLE)
+         WHEN num_unit = 'meq' AND substancename = 'POTASSIUM CHLORIDE' THEN struct_pack(u := 'mg', f := 74.5::DOUBLE)
+         WHEN num_unit = 'meq' AND substancename = 'SODIUM CHLORIDE' THEN struct_pack(u := 'mg', f := 58.5::DOUBLE)
+         WHEN num_unit = '[iU]' AND substancename = 'BLEOMYCIN SULFATE' THEN struct_pack(u := '[USP''U]', f := (1.0 / 1000)::DOUBLE)
+         WHEN num_unit = '[iU]' AND substancename = 'HUMAN RHO(D) IMMUNE GLOBULIN' THEN struct_pack(u := 'mg', f := (1.0 / 5000)::DOUBLE)
+         WHEN num_unit = '[USP''U]' AND substancename = 'PETROLATUM' THEN struct_pack(u := 'mg', f := 1000.0::DOUBLE)
          ELSE struct_pack(u := num_unit, f := 1.0::DOUBLE) END AS c
   FROM ingredients
 )
@@ -273,20 +282,25 @@ SELECT product_id, position, c.u AS unit_out, c.f AS factor, value * c.f AS conv
 
 PACKAGE_UNIT_DOSE_SQL = f"SELECT src_order, {_q.unit_dose_columns('packagedescription')} FROM fda_package"
 
-_LV = _q.LEVEL_PATTERN
 LEVELS_CTE = f"""k AS (
   SELECT DISTINCT src_order, packagedescription,
-         list_filter(list_transform(string_split(replace(packagedescription, '*', '/'), ' / '),
-                                    lambda x: regexp_replace(x, '\\([^)]*\\)', '', 'g')),
-                     lambda x: regexp_matches(x, '{_LV}')) AS lv
+         list_transform(string_split(replace(packagedescription, '*', '/'), ' / '),
+                        lambda x: regexp_replace(x, '[(][^)]*[)]', '', 'g')) AS s
   FROM fda_package WHERE packagedescription IS NOT NULL
 ),
-e AS (SELECT src_order, packagedescription, unnest(lv) AS sec, unnest(generate_series(1, len(lv))) AS level FROM k),
+n AS (
+  SELECT src_order, packagedescription, unnest(s) AS sec, unnest(generate_series(1, len(s))) AS pos,
+         regexp_extract(sec, '^[0-9]+([.][0-9]+)?') AS quantity,
+         regexp_extract_all(substring(sec, length(quantity) + 1), '[0-9]+|[^0-9]+') AS runs
+  FROM k
+),
 levels AS (
-  SELECT src_order, packagedescription, CAST(level AS INTEGER) AS level, regexp_extract(sec, '{_LV}', 1) AS quantity,
-         {_q.trim(f"regexp_extract(sec, '{_LV}', 3)")} AS item, regexp_extract(sec, '{_LV}', 4) AS count,
-         {_q.trim(f"regexp_extract(sec, '{_LV}', 5)")} AS container
-  FROM e
+  SELECT src_order, packagedescription,
+         CAST(row_number() OVER (PARTITION BY src_order, packagedescription ORDER BY pos) AS INTEGER) AS level,
+         quantity, {_q.trim(f"regexp_replace({_q.trim('runs[1]')}, 'in$', '')")} AS item, runs[2] AS count,
+         {_q.trim("coalesce(string_split_regex(runs[3], '[()]')[1], '')")} AS container
+  FROM n
+  WHERE quantity <> '' AND suffix({_q.trim('runs[1]')}, 'in') AND NOT regexp_matches(runs[1], '[()]') AND len(runs) > 1
 )"""
 
 PACKAGE_LEVELS_SQL = f"""
@@ -333,33 +347,34 @@ WHERE ndc NOT IN (SELECT ndc FROM links WHERE ndc IS NOT NULL)
 STRENGTH_KEY_SQL = f"""
 WITH {_q.LISTING_CTE},
 u AS (SELECT ndc, product_id, {_q.unit_dose_columns('packagedescription')} FROM listing),
-{_q.ingredients_cte("listing", ("ndc",))},
+{_q.ingredients_cte("listing", ("ndc", "substancename"))},
 conv AS (
   SELECT i.*, x.amount, x.unit AS pkg_unit,
     CASE WHEN num_unit = 'g' THEN 1000.0::DOUBLE WHEN num_unit = 'ug' THEN 0.001::DOUBLE
-         WHEN num_unit = 'meq' AND substance = 'POTASSIUM CHLORIDE' THEN 74.5::DOUBLE
-         WHEN num_unit = 'meq' AND substance = 'SODIUM CHLORIDE' THEN 58.5::DOUBLE
-         WHEN num_unit = '[iU]' AND substance = 'BLEOMYCIN SULFATE' THEN (1.0 / 1000)::DOUBLE
-         WHEN num_unit = '[iU]' AND substance = 'HUMAN RHO(D) IMMUNE GLOBULIN' THEN (1.0 / 5000)::DOUBLE
-         WHEN num_unit = '[USP''U]' AND substance = 'PETROLATUM' THEN 1000.0::DOUBLE ELSE 1.0::DOUBLE END AS factor
+         WHEN num_unit = 'meq' AND substancename = 'POTASSIUM CHLORIDE' THEN 74.5::DOUBLE
+         WHEN num_unit = 'meq' AND substancename = 'SODIUM CHLORIDE' THEN 58.5::DOUBLE
+         WHEN num_unit = '[iU]' AND substancename = 'BLEOMYCIN SULFATE' THEN (1.0 / 1000)::DOUBLE
+         WHEN num_unit = '[iU]' AND substancename = 'HUMAN RHO(D) IMMUNE GLOBULIN' THEN (1.0 / 5000)::DOUBLE
+         WHEN num_unit = '[USP''U]' AND substancename = 'PETROLATUM' THEN 1000.0::DOUBLE ELSE 1.0::DOUBLE END AS factor
   FROM ingredients i JOIN u x ON x.ndc = i.ndc
 ),
 tot AS (
-  SELECT ndc, position, slash,
+  SELECT ndc, position, slash, value,
     (value * (factor * (coalesce(num_factor, 1.0::DOUBLE) * (CASE WHEN den_factor IS NULL THEN 1.0::DOUBLE
          WHEN den_factor = 0 THEN NULL ELSE 1.0::DOUBLE / den_factor END))))
       * (CASE WHEN den_unit = pkg_unit AND amount IS NOT NULL AND amount <> 0 THEN amount ELSE 1.0::DOUBLE END) AS total
   FROM conv
 ),
 k AS (
-  SELECT ndc, position,
+  SELECT ndc, position, slash, value,
     CASE WHEN slash AND total IS NOT NULL AND NOT isnan(total) AND abs(total) < 1e16
          THEN CAST(replace(printf('%.2f', abs(total)), '.', '') AS BIGINT) END AS k, total < 0 AS neg
   FROM tot
 ),
 txt AS (
   SELECT ndc, position,
-    CASE WHEN k IS NULL THEN NULL
+    CASE WHEN NOT slash THEN CASE WHEN abs(value) < 1e16 THEN CAST(value AS VARCHAR) END
+         WHEN k IS NULL THEN NULL
          ELSE (CASE WHEN neg AND {_q.nine_rule('k')} <> 0 THEN '-' ELSE '' END) || {_q.print_hundredths(_q.nine_rule('k'))} END AS t
   FROM k
 )

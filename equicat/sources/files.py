@@ -8,10 +8,14 @@ inference), map the usual not-available tokens to null and add
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from equicat.functions.text import trim_ws
 
@@ -29,68 +33,45 @@ def _na_to_null(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def read_listing_csv(spark: SparkSession, path: str, columns: list[str], delimiter: str = ",") -> DataFrame:
     """A headed CSV (listing files, earlier catalogs) as text columns plus
-    ``src_order``. Only ``columns`` are kept; a missing file fails the read.
-    ``src_order`` increases with file position (within and across files in
-    listing order)."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    ``src_order``, which rises with the position in the file.
+
+    ``columns`` are found by their names, wherever they stand and whatever else the
+    file holds; a missing file or column fails the read. The files of a folder must
+    have the same header."""
     df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("delimiter", delimiter)
-        .option("enforceSchema", False)
-        .schema(schema)
-        .csv(path)
+        spark.read.option("header", True).option("escape", '"').option("delimiter", delimiter)
+        .option("enforceSchema", False).csv(path)
     )
-    df = _na_to_null(df, columns)
+    df = _na_to_null(df.select(*[F.col(f"`{c}`") for c in columns]), columns)
     return df.withColumn("src_order", F.monotonically_increasing_id())
 
 
 def read_report_csv(
-    spark: SparkSession,
-    path: str,
-    header_row: int,
-    columns: list[str],
-    encoding: str = REPORT_ENCODING,
-    width: int = 64,
+    spark: SparkSession, path: str, header_row: int, columns: list[str], encoding: str = REPORT_ENCODING
 ) -> DataFrame:
-    """An agency report whose header is record ``header_row`` (0-based, blank
-    lines not counted) after a free-text preamble.
-
-    Each file is read as one task (reports are small, and many files scale
-    across tasks); records are numbered per file, the header record names the
-    columns, preamble records are dropped and the requested columns kept as
-    text. Values are trimmed of outer white space only where later steps ask
-    for it, so the raw text is kept here.
+    """Agency reports whose header is record ``header_row`` (from 0, blank lines not
+    counted) after a free-text preamble, as text columns plus ``src_order``.
+
+    ``path`` may match several reports; each is read by its own header, whatever the
+    order or number of its columns, as one row group of one task. Reports are small. A
+    report without the header or one of ``columns`` fails the read. Text is kept as it is.
     """
-    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-    raw = (
-        spark.read.option("header", False)
-        .option("encoding", encoding)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .schema(raw_schema)
-        .csv(path)
-        .withColumn("__file", F.col("_metadata.file_path"))
-        .withColumn("__pos", F.monotonically_increasing_id())
-    )
-    numbered = raw.withColumn("__rec", F.row_number().over(Window.partitionBy("__file").orderBy("__pos")) - 1)
-    header = numbered.where(F.col("__rec") == header_row).select("__file", *[f"_c{i}" for i in range(width)])
-    names = header.limit(1).collect()
-    if not names:
-        raise ValueError(f"{path}: no header record {header_row}")
-    h = names[0]
-    position = {}
-    for i in range(width):
-        name = h[f"_c{i}"]
-        if name is not None and name.strip() not in position:
-            position[name.strip()] = i
-    missing = [c for c in columns if c not in position]
-    if missing:
-        raise ValueError(f"{path}: columns not found: {missing}")
-    body = numbered.where(F.col("__rec") > header_row)
-    out = body.select(*[F.col(f"_c{position[c]}").alias(c) for c in columns], F.col("__pos").alias("src_order"))
-    return _na_to_null(out, columns)
+
+    def parse(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in files:
+            for name, content in zip(batch["path"], batch["content"]):
+                records = [r for r in csv.reader(io.StringIO(content.decode(encoding), newline="")) if r]
+                header = [c.strip() for c in records[header_row]] if len(records) > header_row else []
+                if missing := [c for c in columns if c not in header]:
+                    raise ValueError(f"{name}: columns not found in record {header_row}: {missing}")
+                places = [header.index(c) for c in columns]
+                body = [[r[i] if i < len(r) else None for i in places] for r in records[header_row + 1 :]]
+                yield pd.DataFrame(body, columns=columns, dtype=object)
+
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    rows = _na_to_null(files.mapInPandas(parse, schema), columns)
+    return rows.withColumn("src_order", F.monotonically_increasing_id())
 
 
 def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None, single_file: bool = False) -> None:

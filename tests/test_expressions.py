@@ -12,7 +12,7 @@ from equicat.functions.text import title_case, trim_ws
 from equicat.operators.codes import code_from_digest, equivalence_code
 from equicat.operators.display import format_description, synthesize_description
 from equicat.operators.dosage import dosage_class, resolve_form
-from equicat.operators.packaging import pack_levels, package_unit_count, unit_dose
+from equicat.operators.packaging import pack_levels, package_unit_count, with_unit_dose
 from equicat.operators.strength import ValueOverrides, ingredients, joined_text, strength_totals
 
 
@@ -95,8 +95,8 @@ def test_package_unit_dose_and_count(spark):
         None,
     ]
     df = spark.createDataFrame([(d,) for d in descs], "d string")
-    rows = df.select(unit_dose("d").alias("u"), package_unit_count(pack_levels("d")).alias("n")).collect()
-    got = [(r.u.amount, r.u.unit, r.u.container, r.n) for r in rows]
+    rows = with_unit_dose(df, "d").withColumn("n", package_unit_count(pack_levels("d"))).collect()
+    got = [(r.amount, r.unit, r.container, r.n) for r in rows]
     assert got == [
         (2.0, "mL", "VIAL", 10),
         (None, None, "TABLET", 30),
@@ -129,10 +129,10 @@ def test_strength_worked_cases(spark):
         assert (r.t, r[1]) == (r.text, r[3])
 
 
-def test_unit_without_slash_gives_null_key_text(spark):
+def test_unit_without_slash_keeps_the_listed_value(spark):
     df = spark.createDataFrame([("X", "5", "mg")], "s string, v string, u string")
     t = strength_totals(ingredients("v", "u", "s"), F.lit(None).cast("double"), F.lit(None).cast("string"))
-    assert df.select(joined_text(t, "text")).first()[0] is None
+    assert df.select(joined_text(t, "text")).first()[0] == "5.0"
 
 
 def test_equivalence_codes_match_digest(spark):
@@ -181,6 +181,9 @@ def test_format_descriptions(spark):
         "2 ML alphatron 2 MG/ML Vial": "Alphatron 2 mg/mL 2 mL Vial",
         "24 HR betamin hydrochloride 500 MG Oral Tablet": "Betamin HCl 500 mg 24 HR Oral Tablet",
         "alpha 5 MG / beta 325 MG Oral Tablet": "Alpha 5 mg; Beta 325 mg Oral Tablet",
+        "3-Bead 24 HR gamma 10 MG Oral Capsule": "Gamma 10 mg 3-Bead 24 HR Oral Capsule",
+        "0.5 ML delta 1 MG/ML / epsilon 2 MG/ML Syringe": "Delta 1 mg/mL; Epsilon 2 mg/mL 0.5 mL Syringe",
+        "12 HR": "12 HR",
     }
     assert one_col(spark, list(cases), format_description) == list(cases.values())
 
@@ -192,3 +195,38 @@ def test_synthesized_description(spark):
     )
     made = synthesize_description("g", "s", "n", "m", "f", "b")
     assert df.select(format_description(made)).first()[0] == "Alpha 5 mg; Beta 325 mg Tablet [Duomax]"
+
+
+def test_package_levels_read_numbers_and_texts(spark):
+    cases = {
+        "3 BLISTER PACK in 1 CARTON (x) / 10 TABLET in 1 BLISTER PACK": [("3", "BLISTER PACK", "1", "CARTON"), ("10", "TABLET", "1", "BLISTER PACK")],
+        "2.5 mL in 1 VIAL * 1 TRAY in12BOX": [("2.5", "mL", "1", "VIAL * 1 TRAY in12BOX"[:4])],
+        "TRAY in 1 BOX / 5 KIT of 2 / 4 PINS in 1 TIN": [("4", "PINS", "1", "TIN")],
+        "6 (a in 1 b) VIAL in 10 TRAY (": [("6", "VIAL", "10", "TRAY")],
+    }
+    cases["2.5 mL in 1 VIAL * 1 TRAY in12BOX"].append(("1", "TRAY", "12", "BOX"))
+    df = spark.createDataFrame([(d,) for d in cases], "d string")
+    got = {r.d: [tuple(x) for x in r.lv] for r in df.select("d", pack_levels("d").alias("lv")).collect()}
+    assert got == cases
+
+
+def test_numbers_print_without_java_exponents(spark):
+    from equicat.functions.numbers import number_text
+
+    vals = [5.0, 1e7, 12345678.25, 5e-4, 1.5e-4, 5e-5, 1.25e-10, 0.0, -2.0, 9.9e15, 1e16, None]
+    wanted = ["5.0", "10000000.0", "12345678.25", "0.0005", "0.00015", "5e-05", "1.25e-10", "0.0", "-2.0", "9900000000000000.0", None, None]
+    assert one_col(spark, vals, number_text, "double") == wanted
+
+
+def test_only_plain_decimals_are_strengths(spark):
+    df = spark.createDataFrame([("5d; NaN; Infinity; 1e3; .5; 7", "g; mg/1; mg/1; mg/1; mg/1; g/2mL", "A; B")], "v string, u string, s string")
+    items = df.select(strength_totals(ingredients("v", "u", "s"), F.lit(None), F.lit(None), "s").alias("i")).first().i
+    assert [x.value for x in items] == [None, None, None, None, 0.5, 7.0]
+    assert [x.factor for x in items] == [1.0, 1.0, 1.0, 1.0, 1.0, 1000.0]
+    assert items[5].text == "3500.0"
+
+
+def test_substance_factors_need_the_whole_substance(spark):
+    df = spark.createDataFrame([("1", "meq/1", "POTASSIUM CHLORIDE"), ("1; 1", "meq/1; meq/1", "POTASSIUM CHLORIDE; SODIUM CHLORIDE")], "v string, u string, s string")
+    rows = df.select(strength_totals(ingredients("v", "u", "s"), F.lit(None), F.lit(None), "s").alias("i")).collect()
+    assert [[x.factor for x in r.i] for r in rows] == [[74.5], [1.0, 1.0]]
