@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from equicat.functions.text import trim_ws
 
 # Exactly five digits, a hyphen, four digits, a hyphen and two digits.
-NDC_542_PATTERN = "^[0-9]{5}-[0-9]{4}-[0-9]{2}$"
+NDC_542_PATTERN = "^[0-9]{5}-[0-9]{4}-[0-9]{2}\\z"
 
 
 def normalize_ndc(col: Column | str) -> Column:

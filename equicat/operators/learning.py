@@ -58,6 +58,7 @@ def predict_dose_form(model, rows: DataFrame) -> DataFrame:
 
 
 BACKOFF_LEVELS = [
+    ["substance", "strength_text", "dose_class", "brand", "labeler"],
     ["substance", "strength_text", "dose_class", "brand"],
     ["substance", "strength_text", "dose_class"],
     ["substance", "strength_text"],

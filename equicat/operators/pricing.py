@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from equicat.functions.ndc import NDC_542_PATTERN
 from equicat.functions.numbers import PLAIN_DECIMAL_PATTERN, parse_plain_decimal, round_scaled_half_even
 from equicat.functions.text import trim_ws
-from equicat.session import bounded_broadcast
 
 DEFAULT_MARKUP = 0.06
 ASP_DECIMALS = 3
@@ -73,14 +72,14 @@ def average_sales_price(limit: Column | str, markup: float = DEFAULT_MARKUP) ->
 def price_packages(cleaned: DataFrame, limits: DataFrame, markup: float = DEFAULT_MARKUP) -> DataFrame:
     """Crosswalk rows joined to every limits row of their billing code, with
     ``payment_limit`` and ``asp``. Unpriced codes drop out; repeats multiply."""
-    lim = bounded_broadcast(clean_limits(limits).where(F.col("hcpcs_code").isNotNull()))
+    lim = clean_limits(limits).where(F.col("hcpcs_code").isNotNull())
     return cleaned.join(lim, "hcpcs_code", "inner").withColumn("asp", average_sales_price("payment_limit", markup))
 
 
 def attach_status(df: DataFrame, addendum: DataFrame, effective_date: str) -> DataFrame:
     """Add each billing code's status indicator (null when absent) and the
     effective date."""
-    add = bounded_broadcast(clean_addendum(addendum).where(F.col("hcpcs_code").isNotNull()))
+    add = clean_addendum(addendum).where(F.col("hcpcs_code").isNotNull())
     return df.join(add, "hcpcs_code", "left").withColumn("effective_start_date", F.to_date(F.lit(effective_date)))
 
 
@@ -126,7 +125,7 @@ def unpriced_billing_codes(crosswalk: DataFrame, limits: DataFrame) -> DataFrame
     distinct NDCs; a null code never matches and is reported too."""
     cw = crosswalk.select(trim_ws("hcpcs_code").alias("hcpcs_code"), trim_ws("ndc2").alias("ndc"))
     codes = clean_limits(limits).select("hcpcs_code").where(F.col("hcpcs_code").isNotNull()).distinct()
-    unmatched = cw.join(bounded_broadcast(codes), "hcpcs_code", "left_anti")
+    unmatched = cw.join(codes, "hcpcs_code", "left_anti")
     return unmatched.groupBy("hcpcs_code").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("ndc").alias("ndcs")
     )

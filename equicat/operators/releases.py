@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from equicat.functions.ndc import NDC_542_PATTERN
-from equicat.session import bounded_broadcast
 
 CHANGE_NEW = "new"
 CHANGE_DEPRECATED = "deprecated"
@@ -34,7 +33,7 @@ DIFF_COLUMNS = [
 ]
 
 # Letters a code may use: digits and lower-case letters without i, l, o, u.
-CODE_PATTERN = "^[0-9abcdefghjkmnpqrstvwxyz]{1,7}$"
+CODE_PATTERN = "^[0-9abcdefghjkmnpqrstvwxyz]{1,7}\\z"
 
 
 def latest_releases(catalog: DataFrame, n: int = 2) -> list[dt.date]:
@@ -45,14 +44,15 @@ def latest_releases(catalog: DataFrame, n: int = 2) -> list[dt.date]:
 
 
 def resolve_pair(catalog: DataFrame, old_release=None, new_release=None) -> tuple:
-    """The two releases to compare, defaulting to the two latest."""
-    if old_release is None or new_release is None:
-        latest = latest_releases(catalog, 2)
-        if new_release is None:
-            new_release = latest[-1]
-        if old_release is None:
-            older = [d for d in latest if d < _as_date(new_release)]
-            old_release = older[-1] if older else new_release
+    """The two releases to compare: by default the latest one, and the newest
+    before the new one."""
+    if new_release is None:
+        new_release = latest_releases(catalog, 1)[-1]
+    if old_release is None:
+        older = latest_releases(catalog.where(F.col("release") < F.lit(_as_date(new_release))), 1)
+        if not older:
+            raise ValueError(f"no release before {new_release} to compare with")
+        old_release = older[-1]
     return _as_date(old_release), _as_date(new_release)
 
 
@@ -75,44 +75,39 @@ def _side(df: DataFrame, suffix: str) -> DataFrame:
 def compare_releases(old: DataFrame, new: DataFrame) -> DataFrame:
     """Full outer join of two releases on NDC with ``_old`` / ``_new``
     columns; an NDC absent from a side has nulls there."""
-    return _side(old, "old").join(_side(new, "new"), "ndc", "full_outer")
+    return _side(old, "old").join(_side(new, "new").withColumn("in_new", F.lit(True)), "ndc", "full_outer")
 
 
 def diff_rows(joined: DataFrame) -> DataFrame:
-    """Change rows of a release comparison: new, deprecated and recoded NDCs,
-    and NDCs whose description changed while a side has a code."""
+    """Change rows of a release comparison, with the NDC's supplier: new,
+    deprecated and recoded NDCs, and NDCs whose description changed while a side has
+    a code. Each joined row gives up to two of them, so releases are joined once."""
     o, n = F.col("equiv_code_old"), F.col("equiv_code_new")
-    code_change = (
+    change = (
         F.when(o.isNull() & n.isNotNull(), F.lit(CHANGE_NEW))
         .when(o.isNotNull() & n.isNull(), F.lit(CHANGE_DEPRECATED))
-        .when(o.isNotNull() & n.isNotNull() & (o != n), F.lit(CHANGE_CHANGED))
+        .when(o != n, F.lit(CHANGE_CHANGED))
     )
-    dep = code_change == CHANGE_DEPRECATED
-    null_s = F.lit(None).cast("string")
-    codes = joined.where(code_change.isNotNull()).select(
-        "ndc",
-        code_change.alias("change"),
-        o.alias("old_code"),
-        n.alias("new_code"),
-        F.when(dep, F.col("description_old")).otherwise(F.col("description_new")).alias("description"),
-        F.when(dep, F.col("strength_old")).otherwise(F.col("strength_new")).alias("strength"),
-        F.when(dep, F.col("measure_old")).otherwise(F.col("measure_new")).alias("measure"),
-        null_s.alias("old_description"),
-        null_s.alias("new_description"),
+    none = F.lit(None).cast("string")
+
+    def told(column: str) -> Column:
+        old, new = F.col(f"{column}_old"), F.col(f"{column}_new")
+        return F.when(change == CHANGE_DEPRECATED, old).otherwise(new).alias(column)
+
+    code_row = F.struct(
+        change.alias("change"), told("description"), told("strength"), told("measure"),
+        none.alias("old_description"), none.alias("new_description"),
     )
-    desc_changed = (o.isNotNull() | n.isNotNull()) & ~F.col("description_old").eqNullSafe(F.col("description_new"))
-    descs = joined.where(desc_changed).select(
-        "ndc",
-        F.lit(CHANGE_DESCRIPTION).alias("change"),
-        o.alias("old_code"),
-        n.alias("new_code"),
-        null_s.alias("description"),
-        null_s.alias("strength"),
-        null_s.alias("measure"),
-        F.col("description_old").alias("old_description"),
-        F.col("description_new").alias("new_description"),
+    redescribed = (o.isNotNull() | n.isNotNull()) & ~F.col("description_old").eqNullSafe(F.col("description_new"))
+    description_row = F.struct(
+        F.lit(CHANGE_DESCRIPTION).alias("change"), none.alias("description"), none.alias("strength"), none.alias("measure"),
+        F.col("description_old").alias("old_description"), F.col("description_new").alias("new_description"),
     )
-    return codes.unionByName(descs)
+    rows = F.array_compact(F.array(F.when(change.isNotNull(), code_row), F.when(redescribed, description_row)))
+    supplier = F.when(F.col("in_new"), F.col("supplier_new")).otherwise(F.col("supplier_old"))
+    return joined.select(
+        "ndc", o.alias("old_code"), n.alias("new_code"), supplier.alias("supplier"), F.explode(rows).alias("row")
+    ).select("ndc", "old_code", "new_code", "supplier", "row.*")
 
 
 def diff_releases(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -123,18 +118,13 @@ def diff_releases(old: DataFrame, new: DataFrame) -> DataFrame:
 def release_churn_by_supplier(old: DataFrame, new: DataFrame) -> DataFrame:
     """Change rows per supplier (taken from the new release, or the old one
     for NDCs absent from the new release) and change type."""
-    old_s = old.select("ndc", F.col("supplier").alias("s_old"))
-    new_s = new.select("ndc", F.col("supplier").alias("s_new"), F.lit(True).alias("in_new"))
-    rows = diff_rows(compare_releases(old, new)).select("ndc", "change")
-    sup = old_s.join(new_s, "ndc", "full_outer").select(
-        "ndc", F.when(F.col("in_new").isNotNull(), F.col("s_new")).otherwise(F.col("s_old")).alias("supplier")
-    )
-    return rows.join(sup, "ndc", "left").groupBy("supplier", "change").agg(F.count(F.lit(1)).alias("ndcs"))
+    rows = diff_rows(compare_releases(old, new))
+    return rows.groupBy("supplier", "change").agg(F.count(F.lit(1)).alias("ndcs"))
 
 
 def release_index(catalog: DataFrame) -> DataFrame:
     """``(release, idx, next_release)`` for every distinct release, oldest
-    first. One row per release: a small table, broadcast after a check."""
+    first. One row per release."""
     rel = catalog.select("release").distinct()
     w = Window.orderBy("release")
     return rel.select(
@@ -149,7 +139,7 @@ def code_history(catalog: DataFrame) -> DataFrame:
     code (nulls equal); ``valid_to`` is the release after the run's last one,
     or null when that is the latest release.
     """
-    idx = bounded_broadcast(release_index(catalog))
+    idx = release_index(catalog)
     rows = catalog.select("ndc", "release", "equiv_code").join(idx, "release")
     w = Window.partitionBy("ndc").orderBy("idx")
     prev_idx = F.lag("idx").over(w)

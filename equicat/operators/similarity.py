@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from equicat.session import bounded_broadcast, stage
+from equicat.session import stage
 
 
 def shingles(col: str, k: int = 3) -> F.Column:
@@ -40,7 +40,7 @@ def similar_names(names: DataFrame, col: str, threshold: float) -> DataFrame:
     sets = names.select(F.col(col).alias("name")).distinct().withColumn("sh", shingles("name"))
     sets = stage(sets.withColumn("n", F.size("sh")).where(F.col("n") > 0), "similarity-sets")
     tokens = sets.select("name", "n", F.explode("sh").alias("tok"))
-    freq = bounded_broadcast(tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("df")))
+    freq = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
     ranked = tokens.join(freq, "tok").withColumn(
         "r", F.row_number().over(Window.partitionBy("name").orderBy("df", "tok"))
     )

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from equicat.functions.ndc import normalize_ndc
-from equicat.session import bounded_broadcast
 
 SOURCE = "RXNORM"
 EDGE_SLICES = ["dose_form_of", "inverse_isa", "tradename_of"]
@@ -93,7 +92,7 @@ def dose_forms(concepts: DataFrame, slices: DataFrame) -> DataFrame:
         .groupBy("rxcui1")
         .agg(F.min_by("rxcui2", F.struct("src_order", "rxcui2")).alias("form"))
     )
-    forms = bounded_broadcast(form_attributes(slices))
+    forms = form_attributes(slices)
     per_concept = first_edge.join(forms, "form", "left").select(F.col("rxcui1").alias("rxcui"), "df", "dfg")
     return concepts.join(per_concept, "rxcui", "left").select("rxcui", "df", "dfg")
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equicat.functions.text import trim_ws
 from equicat.operators.codes import equivalence_code, equivalence_key
 from equicat.operators.concepts import choose_concept, link_concepts, repair_concepts
 from equicat.operators.display import (
@@ -170,13 +171,36 @@ def catalog_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_catalog(t.fda_package, t.fda_product, t.rxn_ndc, t.rxn_rel, t.rxn_conso)
 
 
+def catalog_from_files(
+    spark: SparkSession, packages_csv: str, products_csv: str, terminology_dir: str, out_path: str
+) -> DataFrame:
+    """Build the catalog from the published package and product CSV files and a
+    folder of terminology tables, write it as a headed CSV file under ``out_path``,
+    sorted by route, then code, and return its rows.
+
+    Columns are found by name, so extra ones and their order change nothing; a missing
+    file or column fails the job."""
+    from equicat.sources.files import read_listing_csv
+    from equicat.sources.tables import SCHEMAS
+
+    packages, products = (
+        read_listing_csv(spark, path, [c for c in SCHEMAS[name].names if c != "src_order"])
+        for path, name in ((packages_csv, "fda_package"), (products_csv, "fda_product"))
+    )
+    t = Tables(spark, terminology_dir)
+    built = build_catalog(packages, products, t.rxn_ndc, t.rxn_rel, t.rxn_conso).select(CATALOG_COLUMNS)
+    catalog = stage(built, "catalog-from-files")
+    publish_catalog(catalog, out_path)
+    return catalog
+
+
 def equivalence_groups(catalog: DataFrame) -> DataFrame:
     """Packages, distinct suppliers and distinct codes per equivalence key:
     which packages are interchangeable and how many suppliers sell them."""
     return catalog.groupBy("pre_hash_key").agg(
         F.min("equiv_code").alias("equiv_code"),
         F.count(F.lit(1)).alias("packages"),
-        F.count_distinct(F.upper(F.col("supplier"))).alias("suppliers"),
+        F.count_distinct(F.upper(trim_ws("supplier"))).alias("suppliers"),
         F.first("dosage_route").alias("dosage_route"),
         F.first("strength").alias("strength"),
     )
@@ -263,23 +287,19 @@ def publish_catalog_files_job(spark: SparkSession, tables_dir: str, include_key:
     return read_listing_csv(spark, path, cols).drop("src_order")
 
 
-def _linked_features(spark: SparkSession, tables_dir: str):
-    """Standardized listing rows with their chosen concept, its family and
-    terminology dose form."""
+def _linked_listing(spark: SparkSession, tables_dir: str) -> tuple[Tables, DataFrame]:
+    """Standardized listing rows with their chosen concept and its family."""
+    from equicat.operators.terminology import concept_family
+
     t, std = _standardized(spark, tables_dir)
     keys = std.select("ndc", "dose_key")
-    candidates = link_concepts(keys.select("ndc"), t.rxn_ndc).join(keys, "ndc", "inner")
-    chosen = choose_concept(candidates)
-    slices = terminology_slices(t.rxn_rel, t.rxn_conso)
-    concepts = chosen.select("rxcui").where(F.col("rxcui").isNotNull()).distinct()
-    forms = dose_forms(concepts, slices)
-    from equicat.operators.terminology import concept_family
+    chosen = choose_concept(link_concepts(keys.select("ndc"), t.rxn_ndc).join(keys, "ndc"))
+    return t, std.join(chosen, "ndc", "left").withColumn("family", concept_family(F.col("rxcui")))
 
-    return (
-        std.join(chosen, "ndc", "left")
-        .join(forms, "rxcui", "left")
-        .withColumn("family", concept_family(F.col("rxcui")))
-    )
+
+def _with_dose_forms(t: Tables, linked: DataFrame) -> DataFrame:
+    concepts = linked.select("rxcui").where(F.col("rxcui").isNotNull()).distinct()
+    return linked.join(dose_forms(concepts, terminology_slices(t.rxn_rel, t.rxn_conso)), "rxcui", "left")
 
 
 def predict_dose_form_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,7 +307,7 @@ def predict_dose_form_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from a model trained on the linked packages."""
     from equicat.operators.learning import dose_form_text, predict_dose_form, train_dose_form
 
-    rows = stage(_linked_features(spark, tables_dir).withColumn("text", dose_form_text()), "dose-form-features")
+    rows = stage(_with_dose_forms(*_linked_listing(spark, tables_dir)).withColumn("text", dose_form_text()), "dose-form-features")
     model = train_dose_form(rows.where(F.col("df").isNotNull()))
     return predict_dose_form(model, rows.where(F.col("rxcui").isNull())).select(
         "ndc", "dosageformname", "routename", "predicted_df", "confidence"
@@ -301,6 +321,7 @@ def _family_rows(df: DataFrame) -> DataFrame:
         "strength_text",
         "dose_class",
         F.lower(F.col("proprietaryname")).alias("brand"),
+        F.upper(trim_ws("labelername")).alias("labeler"),
         "family",
         "rxcui",
     )
@@ -311,7 +332,7 @@ def impute_concept_family_job(spark: SparkSession, tables_dir: str) -> DataFrame
     from back-off frequency tables learned on linked packages."""
     from equicat.operators.learning import family_tables, impute_family
 
-    rows = stage(_family_rows(_linked_features(spark, tables_dir)), "family-features")
+    rows = stage(_family_rows(_linked_listing(spark, tables_dir)[1]), "family-features")
     tables = family_tables(rows.where(F.col("family").isNotNull()))
     return impute_family(rows.where(F.col("rxcui").isNull()), tables).select(
         "ndc", "substance", "strength_text", "dose_class", "imputed_family", "level", "confidence"
@@ -321,8 +342,8 @@ def impute_concept_family_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def code_key_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per equivalence code of a freshly built catalog: how many distinct
     keys and packages carry it, and its smallest and largest key. More than
-    one key means a digest collision (expected about once per 65,000 keys);
-    grouping on the key keeps such packages apart."""
+    one key means a digest collision, whose number grows with the square of the number
+    of keys; grouping on the key keeps such packages apart."""
     cat = catalog_from_tables(spark, tables_dir)
     return cat.groupBy("equiv_code").agg(
         F.count_distinct("pre_hash_key").alias("keys"),

@@ -41,7 +41,15 @@ def attach_status(spark: SparkSession, tables_dir: str, effective_date: str = DE
 
 
 def build_prices(spark: SparkSession, tables_dir: str, effective_date: str = DEFAULT_EFFECTIVE_DATE) -> DataFrame:
-    """The per-package price table (lazy, not written)."""
+    """The per-package price table, written and read back. The NDC format audit of
+    the written table is a table beside it."""
+    prices = stage(price_rows(spark, tables_dir, effective_date), "prices")
+    stage(pr.audit_ndc_format(prices), "prices-ndc-audit")
+    return prices
+
+
+def price_rows(spark: SparkSession, tables_dir: str, effective_date: str = DEFAULT_EFFECTIVE_DATE) -> DataFrame:
+    """The rows of the price table, lazily."""
     t = Tables(spark, tables_dir)
     return pr.build_prices(t.ndc_crosswalk, t.asp_limits, t.addendum_b, effective_date)
 
@@ -83,7 +91,7 @@ def merge_price_reports(
 
 def audit_ndc_format(spark: SparkSession, tables_dir: str, effective_date: str = DEFAULT_EFFECTIVE_DATE) -> DataFrame:
     """NDC format audit of the price table."""
-    return pr.audit_ndc_format(build_prices(spark, tables_dir, effective_date))
+    return pr.audit_ndc_format(price_rows(spark, tables_dir, effective_date))
 
 
 def unpriced_billing_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +108,7 @@ def limit_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def asp_by_status(spark: SparkSession, tables_dir: str, effective_date: str = DEFAULT_EFFECTIVE_DATE) -> DataFrame:
     """ASP statistics per status indicator."""
-    return pr.asp_by_status(build_prices(spark, tables_dir, effective_date))
+    return pr.asp_by_status(price_rows(spark, tables_dir, effective_date))
 
 
 def approx_limit_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +135,7 @@ def price_per_code(
     cat = t.published_catalog
     rel = release if release is not None else latest_releases(cat, 1)[-1]
     codes = release_rows(cat, rel).where(F.col("equiv_code").isNotNull()).select("ndc", "equiv_code")
-    prices = build_prices(spark, tables_dir, effective_date).where(F.col("asp").isNotNull())
+    prices = price_rows(spark, tables_dir, effective_date).where(F.col("asp").isNotNull())
     joined = prices.join(codes, "ndc")
     return joined.groupBy("equiv_code").agg(
         F.count_distinct("ndc").alias("priced_ndcs"),
@@ -148,9 +156,10 @@ def match_crosswalk_to_listing(spark: SparkSession, tables_dir: str) -> DataFram
     malformed.
 
     Candidates share brand (drug name) and labeler after reducing both to
-    letters and digits; each scores one point when the crosswalk package
-    size equals the package's unit-dose amount or quantity, and one when the
-    package quantity equals the package's dose-unit count. The best candidate
+    letters and digits, and the crosswalk package size must equal the package's
+    unit-dose amount or quantity. That scores one point, and so does a package
+    quantity equal to the package's dose-unit count; ``tied`` marks matches that
+    another candidate equals. The best candidate
     per crosswalk row is kept (ties: smallest NDC), with the number of
     candidates considered. Identical crosswalk rows are combined first
     (``rows`` counts them), so repeats do not multiply the candidate pairs.
@@ -179,17 +188,18 @@ def match_crosswalk_to_listing(spark: SparkSession, tables_dir: str) -> DataFram
     pairs = bad.join(listing, ["brand_key", "labeler_key"], "left")
     size_hit = F.coalesce((F.col("pkg_size") == F.col("amount")) | (F.col("pkg_size") == F.col("qty")), F.lit(False))
     qty_hit = F.coalesce(F.col("pkg_qty") == F.col("units").cast("double"), F.lit(False))
-    scored = pairs.withColumn("score", size_hit.cast("int") + qty_hit.cast("int"))
+    scored = pairs.withColumn("ndc", F.when(size_hit, F.col("ndc"))).withColumn("score", size_hit.cast("int") + qty_hit.cast("int"))
     w = Window.partitionBy(*keys).orderBy(F.desc("score"), F.asc_nulls_last("ndc"))
     ranked = scored.withColumn("rk", F.row_number().over(w)).withColumn(
         "candidates", F.count("ndc").over(Window.partitionBy(*keys))
-    )
+    ).withColumn("as_good", F.count("ndc").over(Window.partitionBy(*keys, "score")))
     return ranked.where(F.col("rk") == 1).select(
         *keys,
         "rows",
         F.col("ndc").alias("matched_ndc"),
         F.when(F.col("ndc").isNotNull(), F.col("score")).alias("score"),
         "candidates",
+        (F.col("ndc").isNotNull() & (F.col("as_good") > 1)).alias("tied"),
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from equicat.operators import releases as rl
 from equicat.operators.listing import build_listing
 from equicat.plans import sqlparts as _q
+from equicat.plans.catalog import catalog_from_tables
 from equicat.session import list_subfolders, run_folder, stage
 from equicat.sources.tables import Tables
 
@@ -111,21 +112,21 @@ def listing_catalog_gaps(spark: SparkSession, tables_dir: str, release=None) ->
     )
 
 
-def approx_ndcs_per_supplier(spark: SparkSession, tables_dir: str, exact_below: int = 1000) -> DataFrame:
-    """Distinct NDCs per supplier over all releases, estimated with a
-    HyperLogLog++ sketch (1% relative error); suppliers whose estimate is
-    under ``exact_below`` are counted exactly, so small counts have no
-    error."""
+def approx_ndcs_per_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct NDCs per supplier over all releases. An exact distributed count:
+    repeats are combined before the shuffle, and no supplier's NDCs meet in one task."""
     cat = Tables(spark, tables_dir).published_catalog.select("supplier", "ndc")
-    est = cat.groupBy("supplier").agg(F.approx_count_distinct("ndc", 0.01).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("supplier")
-    exact = (
-        cat.join(small, cat["supplier"].eqNullSafe(small["supplier"]), "left_semi")
-        .groupBy("supplier")
-        .agg(F.count_distinct("ndc").alias("exact"))
-    )
-    j = est.join(exact, est["supplier"].eqNullSafe(exact["supplier"]), "left")
-    return j.select(est["supplier"], F.coalesce(exact["exact"], est["est"]).cast("long").alias("ndcs_estimate"))
+    return cat.distinct().groupBy("supplier").agg(F.count("ndc").alias("ndcs_estimate"))
+
+
+def compare_fresh_catalog(spark: SparkSession, tables_dir: str, release=None) -> DataFrame:
+    """Differences between a published release (default: the latest) and a catalog
+    built afresh from the source tables, written as a table for review before the new
+    catalog is published."""
+    published = Tables(spark, tables_dir).published_catalog
+    release = release if release is not None else rl.latest_releases(published, 1)[-1]
+    fresh = catalog_from_tables(spark, tables_dir)
+    return stage(rl.diff_releases(rl.release_rows(published, release), fresh), "fresh-catalog-changes")
 
 
 def _apply_releases(spark: SparkSession, catalog: DataFrame, table_root: str, step) -> DataFrame | None:

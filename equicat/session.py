@@ -1,29 +1,11 @@
-"""Session-level helpers: working folders and size-checked broadcasts."""
+"""Session-level helpers: working folders and staged tables."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension (in rows) that is shipped to every task as a broadcast.
-# A dimension that turns out larger is joined by a shuffle instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for a broadcast join only after checking its row count.
-
-    The count runs one small job over the (already reduced) dimension. Beyond
-    the limit the frame is returned unhinted and the planner falls back to a
-    shuffle join, with adaptive execution free to re-plan at runtime.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
@@ -44,12 +26,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
+    """The path of a new, unique folder under the checkpoint root for one run of a
+    job. Spark creates it with the first write."""
     root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:

@@ -20,7 +20,10 @@ from pyspark.sql import types as T
 from equicat.functions.text import trim_ws
 
 # Text that spreadsheet exports use for a missing value.
-NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-NaN", "-nan", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+NA_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "<NA>", "N/A", "n/a", "NA", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
+    "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+]
 
 REPORT_ENCODING = "ISO-8859-1"
 
@@ -37,10 +40,10 @@ def read_listing_csv(spark: SparkSession, path: str, columns: list[str], delimit
 
     ``columns`` are found by their names, wherever they stand and whatever else the
     file holds; a missing file or column fails the read. The files of a folder must
-    have the same header."""
+    have the same header. Quoted text may hold line breaks, so a file is one task."""
     df = (
         spark.read.option("header", True).option("escape", '"').option("delimiter", delimiter)
-        .option("enforceSchema", False).csv(path)
+        .option("enforceSchema", False).option("multiLine", True).csv(path)
     )
     df = _na_to_null(df.select(*[F.col(f"`{c}`") for c in columns]), columns)
     return df.withColumn("src_order", F.monotonically_increasing_id())
@@ -81,7 +84,9 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None, singl
     out = df.orderBy(*order_by) if order_by else df
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).option("escape", '"').option("nullValue", "").csv(path)
+    out.write.mode("overwrite").option("header", True).option("escape", '"').option("nullValue", "").option(
+        "ignoreLeadingWhiteSpace", False
+    ).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def trimmed(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -25,7 +25,7 @@ from equicat.operators import pricing as pr
 from equicat.operators.listing import DEFAULT_STRENGTH, DEFAULT_UNIT
 from equicat.operators.releases import DIFF_COLUMNS, diff_releases
 from equicat.plans import sqlparts as _q
-from equicat.session import bounded_broadcast, list_subfolders, run_folder
+from equicat.session import list_subfolders, run_folder
 from equicat.sources.tables import SCHEMAS, table_path
 from equicat.streaming.tables import latest_version, read_keyed_table, read_stream, upsert_batch
 
@@ -129,7 +129,7 @@ def start_price_merge(
     table. Limits and Addendum B are static, size-checked broadcasts; the
     file sink commits each batch once through its log, so a restart never
     prices a row twice."""
-    priced = pr.build_prices(crosswalk, bounded_broadcast(limits), bounded_broadcast(addendum), effective_date)
+    priced = pr.build_prices(crosswalk, limits, addendum, effective_date)
     writer = priced.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(table_path_out)

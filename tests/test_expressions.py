@@ -230,3 +230,19 @@ def test_substance_factors_need_the_whole_substance(spark):
     df = spark.createDataFrame([("1", "meq/1", "POTASSIUM CHLORIDE"), ("1; 1", "meq/1; meq/1", "POTASSIUM CHLORIDE; SODIUM CHLORIDE")], "v string, u string, s string")
     rows = df.select(strength_totals(ingredients("v", "u", "s"), F.lit(None), F.lit(None), "s").alias("i")).collect()
     assert [[x.factor for x in r.i] for r in rows] == [[74.5], [1.0, 1.0]]
+
+
+def test_equivalence_key_parts_and_specifiers(spark):
+    from equicat.operators.codes import SPECIFIER_BRANDS, SPECIFIER_CONTAINERS, SPECIFIER_FORMS, equivalence_key
+
+    container, form, brand = (list(x)[0] for x in (SPECIFIER_CONTAINERS, SPECIFIER_FORMS, SPECIFIER_BRANDS))
+    cases = [
+        (("10001", "S", "ORAL", "5.0", "BOTTLE", "Tablet", "Brand"), "10001ORAL5.0"),
+        ((None, "SUBSTANCE", "ORAL", "5.0", None, None, None), "SUBSTANCEORAL5.0"),
+        ((None, None, None, None, None, None, None), "nannannan"),
+        (("1", "S", "R", "2.0", container, "Tablet", "x"), f"1R2.0{container}"),
+        (("1", "S", "R", "2.0", None, form, None), f"1R2.0{form}"),
+        (("1", "S", "R", "2.0", None, None, brand.upper()), f"1R2.0{brand}"),
+    ]
+    df = spark.createDataFrame([c for c, _ in cases], "a string, b string, c string, d string, e string, f string, g string")
+    assert [r[0] for r in df.select(equivalence_key(*df.columns)).collect()] == [k for _, k in cases]

@@ -1,12 +1,14 @@
 """File round trips in fresh folders; all file contents are made up for the
 tests."""
 
+import csv
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from equicat.operators.pricing import build_prices
-from equicat.plans.catalog import CATALOG_COLUMNS, publish_catalog_files_job
+from equicat.plans.catalog import CATALOG_COLUMNS, publish_catalog, publish_catalog_files_job
 from equicat.sources.files import read_listing_csv, read_report_csv, write_csv
 
 
@@ -56,8 +58,13 @@ def test_csv_round_trip_keeps_nulls_and_order(spark):
 def test_published_catalog_is_sorted_by_route_then_code(spark, data_root):
     back = publish_catalog_files_job(spark, f"{data_root}/sf0.001")
     assert back.columns == CATALOG_COLUMNS + ["pre_hash_key"]
-    rows = [(r.dosage_route or "", r.equiv_code or "") for r in back.collect()]
-    assert len(rows) > 0
+    path = tempfile.mkdtemp(prefix="sorted-") + "/catalog"
+    publish_catalog(back.repartition(5), path)
+    rows = []
+    for part in sorted(Path(path).glob("part-*")):
+        with part.open(newline="") as file:
+            rows += [(r["dosage_route"], r["equiv_code"]) for r in csv.DictReader(file)]
+    assert len(rows) == back.count() > 100 and rows == sorted(rows)
 
 
 def test_price_merge_from_report_files_writes_table_and_audits(spark):
@@ -97,3 +104,18 @@ def test_sqlite_source_reads_ranges_and_pushes_filters(spark):
     picked = df.drop("src_order").where((F.col("SAB") == "RXNORM") & (F.col("RELA") == "dose_form_of"))
     expected = [r for r in rows if r[2] == "RXNORM" and r[3] == "dose_form_of"]
     assert sorted(tuple(r) for r in picked.collect()) == sorted(expected)
+
+
+def test_columns_are_found_by_name_whatever_else_a_file_holds(spark):
+    d = tempfile.mkdtemp(prefix="names-")
+    _write(f"{d}/listing.csv", 'extra,b,a,more\n1," two\nlines",x,2\n3,"say ""so""",#N/A,4\n', "UTF-8")
+    rows = read_listing_csv(spark, f"{d}/listing.csv", ["a", "b"]).orderBy("src_order").collect()
+    assert [(r.a, r.b) for r in rows] == [("x", " two\nlines"), (None, 'say "so"')]
+
+
+def test_each_report_is_read_by_its_own_header(spark):
+    d = tempfile.mkdtemp(prefix="reports-")
+    _write(f"{d}/q1.csv", "note\nHCPCS Code,Payment Limit\nJ0001,1.5\n", "ISO-8859-1")
+    _write(f"{d}/q2.csv", "note\nPayment Limit,x,HCPCS Code\n5.5,y,J0002\n", "ISO-8859-1")
+    rows = read_report_csv(spark, f"{d}/*.csv", 1, ["HCPCS Code", "Payment Limit"]).collect()
+    assert sorted(tuple(r)[:2] for r in rows) == [("J0001", "1.5"), ("J0002", "5.5")]

@@ -1,23 +1,8 @@
-"""Session helpers: broadcasts only under the size limit, fresh run
-folders, staged tables read back unchanged."""
+"""Session helpers: fresh run folders, staged tables read back unchanged."""
 
 from pyspark.sql import functions as F
 
-from equicat.session import bounded_broadcast, run_folder, stage
-
-
-def _plan(df) -> str:
-    return df._jdf.queryExecution().optimizedPlan().toString()
-
-
-def test_broadcast_only_under_the_limit(spark):
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    hinted = big.join(bounded_broadcast(small, max_rows=100), "k")
-    unhinted = big.join(bounded_broadcast(big.select("k"), max_rows=100), "k")
-    assert "broadcast" in _plan(hinted).lower()
-    assert "broadcast" not in _plan(unhinted).lower()
-    assert hinted.count() == 10 and unhinted.count() == 1000
+from equicat.session import run_folder, stage
 
 
 def test_run_folders_are_new_and_stage_round_trips(spark):
