@@ -272,3 +272,66 @@ def advance_history(history: DataFrame | None, release: DataFrame, release_date)
         "ndc", d.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), F.col("code_new").alias("equiv_code")
     )
     return closed.select("ndc", "valid_from", "valid_to", "equiv_code").unionByName(kept_or_closed).unionByName(opened)
+
+
+def replace_retired_packages(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each package of ``old`` that ``new`` lacks, with every package of ``new`` that
+    has its equivalence code; nulls where there is none."""
+    retired = old.join(new.select("ndc"), "ndc", "left_anti").select("ndc", "equiv_code", "supplier", "package_count")
+    available = new.where(F.col("equiv_code").isNotNull()).select(
+        "equiv_code", F.col("ndc").alias("replacement_ndc"), F.col("supplier").alias("replacement_supplier"),
+        F.col("package_count").alias("replacement_package_count"),
+    )
+    return retired.join(available, "equiv_code", "left").select(
+        "ndc", "equiv_code", "supplier", "package_count", "replacement_ndc", "replacement_supplier", "replacement_package_count"
+    )
+
+
+def map_old_codes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Old and new code of the packages in both releases, with the number of packages
+    that link them and of the codes that each is linked to. More than one new code is a
+    split group, more than one old code a merged one."""
+    old_codes = old.where(F.col("equiv_code").isNotNull()).select("ndc", F.col("equiv_code").alias("old_code"))
+    new_codes = new.where(F.col("equiv_code").isNotNull()).select("ndc", F.col("equiv_code").alias("new_code"))
+    links = old_codes.join(new_codes, "ndc").groupBy("old_code", "new_code").agg(F.count("*").alias("ndcs"))
+    split = links.groupBy("old_code").agg(F.count("*").alias("new_codes"))
+    merged = links.groupBy("new_code").agg(F.count("*").alias("old_codes"))
+    mapped = links.join(split, "old_code").join(merged, "new_code")
+    return old_codes.select("old_code").distinct().join(mapped, "old_code", "left").select(
+        "old_code", "new_code", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("ndcs", "new_codes", "old_codes")]
+    )
+
+
+def propose_billing_codes(release: DataFrame, billing: DataFrame) -> DataFrame:
+    """Billing codes for packages without one, from packages with the same
+    equivalence code. ``billing`` holds ``ndc`` and ``hcpcs_code``."""
+    coded = release.select("ndc", "equiv_code")
+    billed = billing.dropna().distinct()
+    support = coded.where(F.col("equiv_code").isNotNull()).join(billed, "ndc").groupBy("equiv_code", "hcpcs_code").agg(
+        F.count("*").alias("supporting_ndcs")
+    )
+    candidates = support.groupBy("equiv_code").agg(F.count("*").alias("candidates"))
+    open_ = coded.join(billing.select("ndc").dropna().distinct(), "ndc", "left_anti")
+    return open_.join(support.join(candidates, "equiv_code"), "equiv_code").select(
+        "ndc", "hcpcs_code", "equiv_code", "supporting_ndcs", "candidates"
+    )
+
+
+def concept_match_quality(catalog: DataFrame) -> DataFrame:
+    """Per release, how many pairs of packages share an equivalence code, a concept,
+    or both. Pairs are counted from group sizes, never formed."""
+    rows = catalog.select("release", "ndc", "equiv_code", "rxcui").dropDuplicates(["release", "ndc"])
+
+    def pairs(name: str, *keys: str) -> DataFrame:
+        sizes = rows.dropna(subset=list(keys)).groupBy("release", *keys).agg(F.count("*").alias("n"))
+        return sizes.groupBy("release").agg(F.sum(F.expr("n * (n - 1) div 2")).alias(name))
+
+    counted = rows.select("release").distinct()
+    for name, keys in (("code_pairs", ["equiv_code"]), ("concept_pairs", ["rxcui"]), ("shared_pairs", ["equiv_code", "rxcui"])):
+        counted = counted.join(pairs(name, *keys), "release", "left").fillna(0, [name])
+    return counted.withColumns(
+        {
+            "coverage": F.try_divide(F.col("shared_pairs").cast("double"), F.col("code_pairs")),
+            "precision": F.try_divide(F.col("shared_pairs").cast("double"), F.col("concept_pairs")),
+        }
+    )

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equicat.functions.ndc import normalize_ndc
+from equicat.functions.text import trim_ws
 from equicat.operators import releases as rl
 from equicat.operators.listing import build_listing
 from equicat.plans import sqlparts as _q
@@ -129,6 +131,30 @@ def compare_fresh_catalog(spark: SparkSession, tables_dir: str, release=None) ->
     return stage(rl.diff_releases(rl.release_rows(published, release), fresh), "fresh-catalog-changes")
 
 
+def replace_retired_packages(spark: SparkSession, tables_dir: str, old_release=None, new_release=None) -> DataFrame:
+    """Interchangeable packages still available for each one that left the catalog."""
+    return rl.replace_retired_packages(*_pair(spark, tables_dir, old_release, new_release))
+
+
+def map_old_codes(spark: SparkSession, tables_dir: str, old_release=None, new_release=None) -> DataFrame:
+    """How the equivalence codes of one release continue in the next."""
+    return rl.map_old_codes(*_pair(spark, tables_dir, old_release, new_release))
+
+
+def propose_billing_codes(spark: SparkSession, tables_dir: str, release=None) -> DataFrame:
+    """Billing codes for packages of a release (default: the latest) that the
+    crosswalk lacks."""
+    t = Tables(spark, tables_dir)
+    release = release if release is not None else rl.latest_releases(t.published_catalog, 1)[-1]
+    billing = t.ndc_crosswalk.select(normalize_ndc("ndc2").alias("ndc"), trim_ws("hcpcs_code").alias("hcpcs_code"))
+    return rl.propose_billing_codes(rl.release_rows(t.published_catalog, release), billing)
+
+
+def concept_match_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well terminology concepts alone find interchangeable packages."""
+    return rl.concept_match_quality(Tables(spark, tables_dir).published_catalog)
+
+
 def _apply_releases(spark: SparkSession, catalog: DataFrame, table_root: str, step) -> DataFrame | None:
     """Apply each release not yet applied under ``table_root`` in date order,
     writing one version folder per release; returns the latest version."""
