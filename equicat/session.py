@@ -32,16 +32,33 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+_staged: list[str] = []
+
+
+def drop_staged(spark: SparkSession) -> int:
+    """Delete the intermediate tables that :func:`stage` has written in this process,
+    and return their number. Call it when the results of all jobs are saved: DataFrames
+    that were built on these tables can't be read afterwards."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    dropped = len(_staged)
+    while _staged:
+        path = jvm.org.apache.hadoop.fs.Path(_staged.pop())
+        path.getFileSystem(conf).delete(path, True)
+    return dropped
+
+
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a new folder under the checkpoint
     root and read it back.
 
     Used between the stages of long jobs: it cuts the lineage (a lost
     executor does not replay earlier stages), keeps plans small, and gives
-    the next stage real sizes for its join decisions.
+    the next stage real sizes for its join decisions. The tables stay until
+    :func:`drop_staged` is called.
     """
     path = run_folder(df.sparkSession, purpose)
-    df.write.mode("overwrite").parquet(path)
+    _staged.append(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from equicat.session import run_folder, stage
+from equicat.session import drop_staged, run_folder, stage
 
 
 def test_run_folders_are_new_and_stage_round_trips(spark):
@@ -11,3 +11,11 @@ def test_run_folders_are_new_and_stage_round_trips(spark):
     df = spark.range(5).withColumn("t", F.concat(F.lit("v"), F.col("id").cast("string")))
     back = stage(df, "roundtrip")
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_staged_tables_are_dropped_on_request(spark, monkeypatch):
+    monkeypatch.setattr("equicat.session._staged", [])  # other tests still read theirs
+    back = stage(spark.range(5), "short-lived")
+    path = back.inputFiles()[0].rsplit("/", 1)[0]
+    assert drop_staged(spark) == 1 and drop_staged(spark) == 0
+    assert not spark.sparkContext._jvm.java.io.File(path.removeprefix("file:").replace("//", "")).exists()
