@@ -215,63 +215,54 @@ def catalog_checks(catalog: DataFrame) -> DataFrame:
     )
 
 
-def upsert_release(current: DataFrame | None, release: DataFrame) -> DataFrame:
-    """Merge one release into the current catalog table keyed by NDC: NDCs
-    of the release take its values, others keep theirs. ``first_release`` is
-    kept and ``last_release`` advanced. Merging a release twice changes
-    nothing."""
-    cols = [
-        "equiv_code",
-        "rxcui",
-        "description",
-        "strength",
-        "measure",
-        "supplier",
-        "dosage_form",
-        "dosage_route",
-        "package_count",
-    ]
-    incoming = release.select(
-        "ndc", *cols, F.col("release").alias("first_release"), F.col("release").alias("last_release")
-    )
+CURRENT_COLUMNS = [
+    "equiv_code", "rxcui", "description", "strength", "measure", "supplier", "dosage_form", "dosage_route", "package_count"
+]
+
+
+def catalog_changes(current: DataFrame | None, release: DataFrame, release_date, previous_date) -> DataFrame:
+    """The rows of the current catalog, keyed by NDC, that a release adds or changes.
+
+    New and returning packages and those with other values take the release's row;
+    packages that it lacks get ``previous_date`` as their last release, which is null as
+    long as a package is in the newest one. Unchanged packages give no row."""
+    incoming = release.select("ndc", *CURRENT_COLUMNS).withColumn("there", F.lit(True))
     if current is None:
-        return incoming
-    cur = current.select("ndc", *cols, "first_release", "last_release")
-    merged = cur.alias("c").join(incoming.alias("i"), "ndc", "full_outer")
-    take_new = F.col("i.last_release").isNotNull() & (
-        F.col("c.last_release").isNull() | (F.col("i.last_release") >= F.col("c.last_release"))
-    )
-    return merged.select(
-        "ndc",
-        *[F.when(take_new, F.col(f"i.{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c in cols],
-        F.least(F.col("c.first_release"), F.col("i.first_release")).alias("first_release"),
-        F.greatest(F.col("c.last_release"), F.col("i.last_release")).alias("last_release"),
+        current = incoming.where("false").withColumns(
+            {c: F.lit(None).cast("date") for c in ("first_release", "last_release")}
+        )
+    known = current.select("ndc", *CURRENT_COLUMNS, "first_release", "last_release").withColumn("known", F.lit(True))
+    both = known.alias("c").join(incoming.alias("i"), "ndc", "full_outer")
+    same = F.lit(True)
+    for c in CURRENT_COLUMNS:
+        same = same & F.col(f"c.{c}").eqNullSafe(F.col(f"i.{c}"))
+    there, held = F.col("there").isNotNull(), F.col("known").isNotNull()
+    changed = F.when(there, ~held | F.col("last_release").isNotNull() | ~same).otherwise(F.col("last_release").isNull())
+    return both.where(changed).select(
+        "ndc", *[F.when(there, F.col(f"i.{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c in CURRENT_COLUMNS],
+        F.coalesce("first_release", F.lit(_as_date(release_date))).alias("first_release"),
+        F.when(~there, F.lit(previous_date).cast("date")).alias("last_release"),
     )
 
 
-def advance_history(history: DataFrame | None, release: DataFrame, release_date) -> DataFrame:
-    """Append one release to a code history (slowly changing, one row per
-    period): open periods whose NDC keeps its code stay open; a new code or a
-    missing NDC closes the open period at this release; new codes open new
-    periods. Closed periods are never touched."""
-    d = F.lit(_as_date(release_date))
-    incoming = release.select("ndc", F.col("equiv_code").alias("code_new")).withColumn("in_new", F.lit(True))
+def history_changes(history: DataFrame | None, release: DataFrame, release_date, previous_date=None) -> DataFrame:
+    """The rows of a code history, keyed by NDC and ``valid_from``, that a release adds
+    or changes: a new code or a missing NDC closes the open period at this release, and a
+    new code opens a period. Periods that go on and closed ones give no row."""
+    day = F.lit(_as_date(release_date))
+    none = F.lit(None).cast("date")
+    incoming = release.select("ndc", F.col("equiv_code").alias("new_code"), F.lit(True).alias("there"))
     if history is None:
-        return incoming.select("ndc", d.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), F.col("code_new").alias("equiv_code"))
-    closed = history.where(F.col("valid_to").isNotNull())
-    open_ = history.where(F.col("valid_to").isNull()).withColumn("was_open", F.lit(True))
-    j = open_.join(incoming, "ndc", "full_outer")
-    same = F.col("was_open").isNotNull() & F.col("in_new").isNotNull() & F.col("equiv_code").eqNullSafe(F.col("code_new"))
-    kept_or_closed = j.where(F.col("was_open").isNotNull()).select(
-        "ndc",
-        "valid_from",
-        F.when(same, F.lit(None).cast("date")).otherwise(d).alias("valid_to"),
-        "equiv_code",
-    )
-    opened = j.where(F.col("in_new").isNotNull() & ~same).select(
-        "ndc", d.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), F.col("code_new").alias("equiv_code")
+        return incoming.select("ndc", day.alias("valid_from"), none.alias("valid_to"), F.col("new_code").alias("equiv_code"))
+    open_ = history.where(F.col("valid_to").isNull()).select("ndc", "valid_from", "equiv_code", F.lit(True).alias("open"))
+    both = open_.join(incoming, "ndc", "full_outer")
+    goes_on = F.col("open").isNotNull() & F.col("there").isNotNull() & F.col("equiv_code").eqNullSafe(F.col("new_code"))
+    closed = F.when(F.col("open").isNotNull(), F.struct("valid_from", day.alias("valid_to"), "equiv_code"))
+    opened = F.when(
+        F.col("there").isNotNull(), F.struct(day.alias("valid_from"), none.alias("valid_to"), F.col("new_code").alias("equiv_code"))
     )
-    return closed.select("ndc", "valid_from", "valid_to", "equiv_code").unionByName(kept_or_closed).unionByName(opened)
+    rows = F.array_compact(F.array(closed, opened))
+    return both.where(~goes_on).select("ndc", F.explode(rows).alias("period")).select("ndc", "period.*")
 
 
 def replace_retired_packages(old: DataFrame, new: DataFrame) -> DataFrame:

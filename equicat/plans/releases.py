@@ -2,9 +2,9 @@
 catalog table and release quality checks.
 
 Jobs that maintain a table (current catalog, code history) apply releases
-one at a time in date order and write each result as its own version folder
-named after the release. A restarted job lists the completed versions and
-resumes after the last one, so no release is applied twice.
+one at a time in date order and write only the rows that each release changes,
+in a folder named after it; readers keep the newest row per key. A restarted job
+lists the releases already applied, so none is applied twice.
 """
 
 from __future__ import annotations
@@ -18,10 +18,9 @@ from equicat.operators import releases as rl
 from equicat.operators.listing import build_listing
 from equicat.plans import sqlparts as _q
 from equicat.plans.catalog import catalog_from_tables
-from equicat.session import list_subfolders, run_folder, stage
+from equicat.session import run_folder, stage
 from equicat.sources.tables import Tables
-
-VERSION_PREFIX = "release="
+from equicat.streaming.tables import applied_batches, merged_view, upsert_batch
 
 
 def _pair(spark: SparkSession, tables_dir: str, old_release, new_release):
@@ -155,48 +154,35 @@ def concept_match_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rl.concept_match_quality(Tables(spark, tables_dir).published_catalog)
 
 
-def _apply_releases(spark: SparkSession, catalog: DataFrame, table_root: str, step) -> DataFrame | None:
-    """Apply each release not yet applied under ``table_root`` in date order,
-    writing one version folder per release; returns the latest version."""
+def _apply_releases(spark: SparkSession, catalog: DataFrame, table_root: str, keys: list[str], changes) -> list:
+    """Apply each release not yet applied to the keyed table under ``table_root``, in
+    date order; each writes only the rows it changes. Returns all release dates."""
     releases = [r.release for r in catalog.select("release").distinct().orderBy("release").collect()]
-    done = [n[len(VERSION_PREFIX):] for n in list_subfolders(spark, table_root) if n.startswith(VERSION_PREFIX)]
-    last_done = max(done) if done else None
-    current = spark.read.parquet(f"{table_root}/{VERSION_PREFIX}{last_done}") if last_done else None
-    for r in releases:
-        if last_done is not None and r.isoformat() <= last_done:
-            continue
-        path = f"{table_root}/{VERSION_PREFIX}{r.isoformat()}"
-        step(current, rl.release_rows(catalog, r), r).write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    return current
+    done = set(applied_batches(spark, table_root))
+    for previous, day in zip([None, *releases], releases):
+        number = int(f"{day:%Y%m%d}")
+        if number not in done:
+            current = merged_view(spark, table_root, keys, upto=number - 1)
+            upsert_batch(spark, table_root, changes(current, rl.release_rows(catalog, day), day, previous), keys, number)
+    return releases
 
 
 def maintain_current_catalog(spark: SparkSession, catalog: DataFrame, table_root: str) -> DataFrame:
     """Upsert every pending release into the current catalog table under
     ``table_root`` and return the table with a ``retired`` flag."""
-    current = _apply_releases(spark, catalog, table_root, lambda cur, rows, _r: rl.upsert_release(cur, rows))
-    latest = current.agg(F.max("last_release")).first()[0]
-    return current.select(
-        "ndc",
-        "equiv_code",
-        "rxcui",
-        "description",
-        "strength",
-        "measure",
-        "supplier",
-        "dosage_form",
-        "dosage_route",
-        F.col("package_count").cast("long").alias("package_count"),
-        "first_release",
-        "last_release",
-        (F.col("last_release") < F.lit(latest)).alias("retired"),
+    releases = _apply_releases(spark, catalog, table_root, ["ndc"], rl.catalog_changes)
+    return merged_view(spark, table_root, ["ndc"]).select(
+        "ndc", *[c for c in rl.CURRENT_COLUMNS if c != "package_count"], F.col("package_count").cast("long").alias("package_count"),
+        "first_release", F.coalesce("last_release", F.lit(releases[-1])).alias("last_release"),
+        F.col("last_release").isNotNull().alias("retired"),
     )
 
 
 def maintain_code_history(spark: SparkSession, catalog: DataFrame, table_root: str) -> DataFrame:
     """Append every pending release to the code history table under
     ``table_root``."""
-    return _apply_releases(spark, catalog, table_root, rl.advance_history)
+    _apply_releases(spark, catalog, table_root, ["ndc", "valid_from"], rl.history_changes)
+    return merged_view(spark, table_root, ["ndc", "valid_from"]).select("ndc", "valid_from", "valid_to", "equiv_code")
 
 
 def upsert_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,8 +54,9 @@ def latest_version(spark: SparkSession, root: str, before: int | None = None) ->
     return spark.read.parquet(f"{root}/{VERSION}{vs[-1]}") if vs else None
 
 
-def _batches(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(n[len(BATCH):]) for n in list_subfolders(spark, root) if n.startswith(BATCH))
+def applied_batches(spark: SparkSession, root: str) -> list[int]:
+    """The numbers of the batches already written to the keyed table under ``root``."""
+    return sorted(int(n[len(BATCH):]) for n in list_subfolders(spark, f"{root}/delta") if n.startswith(BATCH))
 
 
 def merged_view(
@@ -70,7 +71,7 @@ def merged_view(
         if (upto is None or v <= upto) and (base_before is None or v < base_before)
     ]
     base_id = bases[-1] if bases else None
-    deltas = [b for b in _batches(spark, f"{root}/delta") if (upto is None or b <= upto) and (base_id is None or b > base_id)]
+    deltas = [b for b in applied_batches(spark, root) if (upto is None or b <= upto) and (base_id is None or b > base_id)]
     parts = []
     if base_id is not None:
         parts.append(spark.read.parquet(f"{root}/base/{VERSION}{base_id}"))

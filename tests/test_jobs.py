@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from equicat.operators.concepts import choose_concept, repair_concepts
 from equicat.operators.graph import connected_components
-from equicat.operators.releases import advance_history, code_history
+from equicat.operators.releases import code_history, history_changes
 from equicat.operators.similarity import similar_names
 from equicat.plans import listing, pricing, releases, terminology
 from equicat.plans.catalog import build_catalog_job, equivalence_groups
@@ -85,12 +85,14 @@ def test_upsert_resumes_without_reapplying(spark, sf001):
     assert rows_of(resumed) == rows_of(fresh) == rows_of(again)
 
 
-def test_history_advance_closes_missing_ndcs(spark):
-    r1 = spark.createDataFrame([("N1", "a"), ("N2", "b")], "ndc string, equiv_code string")
-    r2 = spark.createDataFrame([("N1", "a")], "ndc string, equiv_code string")
-    h = advance_history(advance_history(None, r1, "2026-01-01"), r2, "2026-04-01")
-    got = {(r.ndc, r.valid_from.isoformat(), r.valid_to and r.valid_to.isoformat()) for r in h.collect()}
-    assert got == {("N1", "2026-01-01", None), ("N2", "2026-01-01", "2026-04-01")}
+def test_history_gets_only_changed_rows(spark):
+    r1 = spark.createDataFrame([("N1", "a"), ("N2", "b"), ("N3", None)], "ndc string, equiv_code string")
+    r2 = spark.createDataFrame([("N1", "a"), ("N3", "c")], "ndc string, equiv_code string")
+    first = history_changes(None, r1, "2026-01-01")
+    got = {tuple(str(x) for x in r) for r in history_changes(first, r2, "2026-04-01").collect()}
+    assert got == {
+        ("N2", "2026-01-01", "2026-04-01", "b"), ("N3", "2026-01-01", "2026-04-01", "None"), ("N3", "2026-04-01", "None", "c")
+    }
 
 
 def _union_find(edges):
