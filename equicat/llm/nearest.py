@@ -33,7 +33,9 @@ SAMPLE_ROWS = 20_000
 BLOCK_ROWS = 8_192
 QUERY_ROWS = 8_192
 BOUNDARY = 1.01  # a vector joins lists up to this ratio of its smallest distance
-PRUNING = 1.13  # a query reads lists up to this ratio
+PRUNING = 1.13  # a query reads lists up to this ratio,
+STARTS = 64  # where a walk begins; centroids are in tree order, so these lie in all its branches
+LEAST_READ = 100  # and at least so many vectors for each answer wanted: in a dense group all distances are small
 
 
 def balanced_centroids(sample: np.ndarray, lists: int, seed: int = 0) -> np.ndarray:
@@ -61,7 +63,7 @@ class CentroidGraph:
     links: np.ndarray  # for each centroid its nearest ones and a few at random
 
     @classmethod
-    def build(cls, centroids: np.ndarray, near: int = 16, far: int = 4, seed: int = 0) -> CentroidGraph:
+    def build(cls, centroids: np.ndarray, near: int = 16, far: int = 8, seed: int = 0) -> CentroidGraph:
         n = len(centroids)
         square = (centroids**2).sum(axis=1)
         links = []
@@ -73,19 +75,20 @@ class CentroidGraph:
 
     def within(self, rows: np.ndarray, ratio: float) -> np.ndarray:
         """Distances of ``rows`` to the centroids that a walk finds within
-        ``ratio`` of the nearest one; infinite elsewhere."""
+        ``ratio`` of the nearest one; infinite elsewhere. The walk itself goes on up to
+        ``PRUNING``, as the centroid of a dense group has few neighbours that lead to it."""
         n = len(self.centroids)
         square, own = (self.centroids**2).sum(axis=1), (rows**2).sum(axis=1)
         known = np.full((len(rows), n), np.inf)
         walked = np.zeros((len(rows), n), dtype=bool)
         at = np.arange(len(rows))
-        step = np.tile(np.linspace(0, n - 1, min(n, 8)).astype(int), (len(rows), 1))
+        step = np.tile(np.linspace(0, n - 1, min(n, STARTS)).astype(int), (len(rows), 1))
         while len(at):
             apart = own[at, None] + square[step] - 2 * np.einsum("rd,rsd->rs", rows[at], self.centroids[step])
             known[at[:, None], step] = np.sqrt(np.maximum(apart, 0))
             open_ = np.where(walked[at], np.inf, known[at])
             nearest = open_.argmin(axis=1)
-            goes = open_[np.arange(len(at)), nearest] <= known[at].min(axis=1) * ratio
+            goes = open_[np.arange(len(at)), nearest] <= known[at].min(axis=1) * max(ratio, PRUNING)
             at, nearest = at[goes], nearest[goes]
             walked[at, nearest] = True
             step = self.links[nearest]
@@ -230,7 +233,7 @@ def nearest_vectors(
         for frame in frames:
             for at in range(0, len(frame), 2048):
                 some = frame.iloc[at : at + 2048].reset_index(drop=True)
-                read = index.lists_to_read(matrix(some["vector"]), 10 * most)
+                read = index.lists_to_read(matrix(some["vector"]), LEAST_READ * most)
                 out = []
                 for i, lists in enumerate(map(np.flatnonzero, read)):
                     blocks: dict[int, list[int]] = {}
