@@ -156,10 +156,10 @@ def match_crosswalk_to_listing(spark: SparkSession, tables_dir: str) -> DataFram
     malformed.
 
     Candidates share brand (drug name) and labeler after reducing both to
-    letters and digits, and the crosswalk package size must equal the package's
-    unit-dose amount or quantity. That scores one point, and so does a package
-    quantity equal to the package's dose-unit count; ``tied`` marks matches that
-    another candidate equals. The best candidate
+    letters and digits, and agree in size: one point if the crosswalk package size
+    equals the package's unit-dose amount or quantity, and one if the package quantity
+    equals its dose-unit count; without a point there is no match. ``tied`` marks
+    matches that another candidate equals. The best candidate
     per crosswalk row is kept (ties: smallest NDC), with the number of
     candidates considered. Identical crosswalk rows are combined first
     (``rows`` counts them), so repeats do not multiply the candidate pairs.
@@ -188,7 +188,7 @@ def match_crosswalk_to_listing(spark: SparkSession, tables_dir: str) -> DataFram
     pairs = bad.join(listing, ["brand_key", "labeler_key"], "left")
     size_hit = F.coalesce((F.col("pkg_size") == F.col("amount")) | (F.col("pkg_size") == F.col("qty")), F.lit(False))
     qty_hit = F.coalesce(F.col("pkg_qty") == F.col("units").cast("double"), F.lit(False))
-    scored = pairs.withColumn("ndc", F.when(size_hit, F.col("ndc"))).withColumn("score", size_hit.cast("int") + qty_hit.cast("int"))
+    scored = pairs.withColumn("ndc", F.when(size_hit | qty_hit, F.col("ndc"))).withColumn("score", size_hit.cast("int") + qty_hit.cast("int"))
     w = Window.partitionBy(*keys).orderBy(F.desc("score"), F.asc_nulls_last("ndc"))
     ranked = scored.withColumn("rk", F.row_number().over(w)).withColumn(
         "candidates", F.count("ndc").over(Window.partitionBy(*keys))

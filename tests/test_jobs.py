@@ -224,9 +224,9 @@ def test_price_examples(spark):
 
 def test_dose_form_model_beats_majority_on_held_out_packages(spark, sf001):
     from equicat.operators.learning import dose_form_text, holdout_flag, predict_dose_form, train_dose_form
-    from equicat.plans.catalog import _linked_features
+    from equicat.plans.catalog import _linked_listing, _with_dose_forms
 
-    rows = _linked_features(spark, sf001).withColumn("text", dose_form_text()).where(F.col("df").isNotNull())
+    rows = _with_dose_forms(*_linked_listing(spark, sf001)).withColumn("text", dose_form_text()).where(F.col("df").isNotNull())
     rows = rows.withColumn("held", holdout_flag("ndc")).cache()
     model = train_dose_form(rows.where(~F.col("held")))
     test = predict_dose_form(model, rows.where(F.col("held")))
@@ -239,9 +239,9 @@ def test_dose_form_model_beats_majority_on_held_out_packages(spark, sf001):
 
 def test_family_backoff_beats_majority_on_held_out_packages(spark, sf001):
     from equicat.operators.learning import family_tables, holdout_flag, impute_family
-    from equicat.plans.catalog import _family_rows, _linked_features
+    from equicat.plans.catalog import _family_rows, _linked_listing
 
-    rows = _family_rows(_linked_features(spark, sf001)).where(F.col("family").isNotNull())
+    rows = _family_rows(_linked_listing(spark, sf001)[1]).where(F.col("family").isNotNull())
     rows = rows.withColumn("held", holdout_flag("ndc")).cache()
     tables = family_tables(rows.where(~F.col("held")))
     test = impute_family(rows.where(F.col("held")).drop("held"), tables)
@@ -298,9 +298,6 @@ def test_match_crosswalk_to_listing_against_brute_force(spark, sf001):
             continue
         k = (r.hcpcs_code, r.ndc2, r.drug_name, r.labeler_name, r.pkg_size, r.pkg_qty)
         cands = [p for p in lst if key(p.proprietaryname) == key(r.drug_name) and key(p.labelername) == key(r.labeler_name)]
-        if not cands:
-            expected[k] = (None, None, 0)
-            continue
 
         def score(p):
             qty = float(p.quantity) if p.quantity is not None else None
@@ -308,6 +305,11 @@ def test_match_crosswalk_to_listing_against_brute_force(spark, sf001):
             s2 = r.pkg_qty is not None and r.pkg_qty == float(p.units)
             return int(bool(s1)) + int(bool(s2))
 
+        cands = [p for p in cands if score(p)]
+        if not cands:
+            expected[k] = (None, None, 0)
+            continue
+
         best = sorted(cands, key=lambda p: (-score(p), p.ndc))[0]
         expected[k] = (best.ndc, score(best), len(cands))
     assert got == expected
