@@ -36,6 +36,15 @@ def test_links_and_components_equal_brute_force(spark):
     assert 0.98 * there <= found <= there and all(got[i][0] <= want[i][0] for i in want)
 
 
+def test_groups_larger_than_a_leaf_keep_all_links(spark):
+    rng = np.random.default_rng(3)
+    one, two, far = rng.normal(size=(3, 32))
+    spread = rng.normal(size=(6_000, 32)) * np.repeat([0.3, 0.36], 3_000)[:, None]
+    rows = np.vstack([one + spread[::2], two + spread[1::2], far + spread[:5] / 9, one + spread[:9]])
+    rows = list(enumerate(rows.tolist()))
+    assert result(spark.createDataFrame(rows, "vec_id long, embedding array<double>")) == brute(rows)
+
+
 def test_copies_and_unusable_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(i, [1.0, 2.0]) for i in range(5, 40)] + [(50, [2.0, 4.0]), (51, [-1.0, 2.0]), (52, [1e200, 2e200]), (53, [1e-200, 0.0])]
