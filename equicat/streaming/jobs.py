@@ -15,6 +15,8 @@ disk (use the RocksDB state store provider on a cluster).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,9 +27,9 @@ from equicat.operators import pricing as pr
 from equicat.operators.listing import DEFAULT_STRENGTH, DEFAULT_UNIT
 from equicat.operators.releases import DIFF_COLUMNS, diff_releases
 from equicat.plans import sqlparts as _q
-from equicat.session import list_subfolders, run_folder
+from equicat.session import run_folder
 from equicat.sources.tables import SCHEMAS, table_path
-from equicat.streaming.tables import latest_version, read_keyed_table, read_stream, upsert_batch
+from equicat.streaming.tables import VERSION, read_keyed_table, read_stream, upsert_batch, versions
 
 STREAM_LISTING_COLUMNS = [
     "ndc",
@@ -202,59 +204,52 @@ RELEASE_CHANGE_COLUMNS = ["old_release", "new_release", *DIFF_COLUMNS]
 def start_release_changes(
     releases: DataFrame, state_root: str, out_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Emit each arriving release's changes against the release before it.
-
-    The previous release is kept as state: a versioned copy written by every
-    micro-batch. A batch may hold several releases; they are applied in date
-    order. Output goes to ``out_root/batch=<id>`` (rewritten on replay), so
-    no change row is emitted twice.
+    """Keep the changes of each release against the release before it.
+
+    The rows of every micro-batch are kept as state, so a release may arrive in parts
+    and in any order: each batch compares the releases it adds to, and those after them,
+    again from all rows so far. The changes of a release go to
+    ``out_root/<release>/v=<batch>``, where the newest version holds; see
+    :func:`read_release_changes`. A replayed batch rewrites its own versions. Rows
+    without a release are left out.
     """
     spark = releases.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        dates = sorted(r.release for r in batch.select("release").distinct().collect())
-        prev = latest_version(spark, state_root, before=batch_id)
-        outputs = []
-        for d in dates:
-            rows = batch.where(F.col("release") == F.lit(d)).dropDuplicates(["ndc"])
-            if prev is not None:
-                prev_date = prev.select(F.max("release")).first()[0]
-                if prev_date is not None and prev_date < d:
-                    outputs.append(
-                        diff_releases(prev, rows).select(
-                            F.lit(prev_date).alias("old_release"), F.lit(d).alias("new_release"), *DIFF_COLUMNS
-                        )
-                    )
-                    prev = rows
-                elif prev_date is None:
-                    prev = rows
-            else:
-                prev = rows
-        out = f"{out_root}/batch={batch_id}"
-        if outputs:
-            result = outputs[0]
-            for o in outputs[1:]:
-                result = result.unionByName(o)
-            result.write.mode("overwrite").parquet(out)
-        if prev is not None and dates:
-            prev.write.mode("overwrite").parquet(f"{state_root}/v={batch_id}")
+        dated = batch.where(F.col("release").isNotNull())
+        dated.sortWithinPartitions("release").write.mode("overwrite").parquet(f"{state_root}/{VERSION}{batch_id}")
+        arrived = {r.release for r in spark.read.parquet(f"{state_root}/{VERSION}{batch_id}").select("release").distinct().collect()}
+        rows = spark.read.parquet(*[f"{state_root}/{VERSION}{v}" for v in versions(spark, state_root) if v <= batch_id])
+        dates = sorted(r.release for r in rows.select("release").distinct().collect())
+        for old, new in zip(dates, dates[1:]):
+            if old in arrived or new in arrived:
+                before, after = (rows.where(F.col("release") == F.lit(d)).dropDuplicates(["ndc"]) for d in (old, new))
+                changes = diff_releases(before, after).select(
+                    F.lit(old).alias("old_release"), F.lit(new).alias("new_release"), *DIFF_COLUMNS
+                )
+                changes.write.mode("overwrite").parquet(f"{out_root}/{new}/{VERSION}{batch_id}")
 
     writer = releases.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def read_release_changes(spark: SparkSession, out_root: str, dates: list[dt.date]) -> DataFrame:
+    """The newest changes of the releases of ``dates``; the first release has none."""
+    schema = T.StructType(
+        [T.StructField("old_release", T.DateType()), T.StructField("new_release", T.DateType())]
+        + [T.StructField(c, T.StringType()) for c in DIFF_COLUMNS]
+    )
+    found = [f"{out_root}/{d}/{VERSION}{v[-1]}" for d in dates if (v := versions(spark, f"{out_root}/{d}"))]
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
+
+
 def stream_release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All release-to-release changes after streaming every release."""
     root = run_folder(spark, "stream-releases")
     cat = read_stream(spark, table_path(tables_dir, "published_catalog"), SCHEMAS["published_catalog"])
     _run(start_release_changes(cat, f"{root}/state", f"{root}/out", f"{root}/checkpoint"))
-    schema = T.StructType(
-        [T.StructField("old_release", T.DateType()), T.StructField("new_release", T.DateType())]
-        + [T.StructField(c, T.StringType()) for c in DIFF_COLUMNS]
-    )
-    if not list_subfolders(spark, f"{root}/out"):
-        return spark.createDataFrame([], schema)
-    return spark.read.option("basePath", f"{root}/out").parquet(f"{root}/out").select(*RELEASE_CHANGE_COLUMNS)
+    dates = spark.read.parquet(table_path(tables_dir, "published_catalog")).select("release").distinct().collect()
+    return read_release_changes(spark, f"{root}/out", [r.release for r in dates if r.release])
 
 
 # Reference SQL (DuckDB, source tables as views) for the streamed results;

@@ -43,17 +43,11 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(stream_path(spark, path))
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """The numbers of the completed versions under ``root``."""
     return sorted(int(n[len(VERSION):]) for n in list_subfolders(spark, root) if n.startswith(VERSION))
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest completed version, optionally only among versions older
-    than batch ``before``."""
-    vs = [v for v in _versions(spark, root) if before is None or v < before]
-    return spark.read.parquet(f"{root}/{VERSION}{vs[-1]}") if vs else None
-
-
 def applied_batches(spark: SparkSession, root: str) -> list[int]:
     """The numbers of the batches already written to the keyed table under ``root``."""
     return sorted(int(n[len(BATCH):]) for n in list_subfolders(spark, f"{root}/delta") if n.startswith(BATCH))
@@ -67,7 +61,7 @@ def merged_view(
     deltas, newest row per key."""
     bases = [
         v
-        for v in _versions(spark, f"{root}/base")
+        for v in versions(spark, f"{root}/base")
         if (upto is None or v <= upto) and (base_before is None or v < base_before)
     ]
     base_id = bases[-1] if bases else None

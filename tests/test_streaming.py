@@ -88,6 +88,24 @@ def test_release_changes_cover_every_consecutive_pair(spark, sf001):
     assert got.where(F.col("new_release") == F.lit(dates[0])).count() == 0
 
 
+def test_release_in_parts_and_out_of_order_is_compared_whole(spark, sf001):
+    root = tempfile.mkdtemp(prefix="stream-parts-")
+    cat = read_table(spark, sf001, "published_catalog")
+    dates = [r.release for r in cat.select("release").distinct().orderBy("release").collect()][:3]
+    half = F.pmod(F.xxhash64("ndc"), F.lit(2))
+    for i, (date, part) in enumerate([(0, 0), (2, 0), (0, 1), (2, 1), (1, 0), (1, 1)]):
+        path = f"{root}/part{i}"
+        cat.where((F.col("release") == F.lit(dates[date])) & (half == part)).coalesce(1).write.parquet(path)
+        _stage_files(spark, [path], f"{root}/source", first=i)
+        stream = read_stream(spark, f"{root}/source", SCHEMAS["published_catalog"], files_per_batch=1)
+        S._run(S.start_release_changes(stream, f"{root}/state", f"{root}/out", f"{root}/ck"))
+    got = S.read_release_changes(spark, f"{root}/out", dates)
+    for old, new in zip(dates, dates[1:]):
+        part = got.where(F.col("new_release") == F.lit(new))
+        assert {r.old_release for r in part.select("old_release").distinct().collect()} == {old}
+        assert rows_of(part.drop("old_release", "new_release")) == rows_of(releases.diff_releases(spark, sf001, old, new))
+
+
 def test_keyed_table_compaction_and_replay(spark):
     root = tempfile.mkdtemp(prefix="keyed-")
     batches = [
