@@ -8,7 +8,8 @@ long text costs little more than reading it. Two texts agree in a coordinate wit
 probability of their weighted Jaccard similarity.
 
 Texts with equal sets are one class from the start. Classes that agree in a whole band of
-coordinates meet in a bucket, where their sketches are compared. Large buckets are split
+coordinates meet in a bucket, where their sketches are compared. Where these leave open
+whether two texts are similar enough, the runs themselves are compared. Large buckets are split
 into blocks that are compared in parallel. What a block has not connected with most of its
 bucket is then compared with the bucket's other blocks: no link between components is lost,
 and no task ever holds a whole large bucket.
@@ -19,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ from equicat.session import stage
 
 WORDS = 5
 LEAST = 0.8
+MARGIN = 0.1  # four standard errors of an estimate; pairs within it are compared exactly
 COORDINATES = 256
 BANDS = 20
 BAND_ROWS = 5
@@ -119,13 +122,27 @@ def sketch(owner: np.ndarray, unit: np.ndarray, texts: int, size: int = COORDINA
     return lowest
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    at, sizes = 0, np.cumsum(np.maximum(1, batch.column(2).to_numpy()))
+    while at < len(batch):
+        to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE_CHARS)))
+        some = batch.slice(at, min(to - at, 4096))
+        at += len(some)
+        yield some
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for some in _slices(batch):
+            owner, unit = weighted_runs(some.column(1).to_pylist())
+            parts = np.split(unit, np.cumsum(np.bincount(owner, minlength=len(some)))[:-1])
+            runs = pa.array([part.tobytes() for part in parts], pa.binary())
+            yield pa.RecordBatch.from_arrays([some.column(0), runs], ["rep", "runs"])
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        at, sizes = 0, np.cumsum(np.maximum(1, batch.column(2).to_numpy()))
-        while at < len(batch):
-            to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE_CHARS)))
-            some = batch.slice(at, min(to - at, 4096))
-            at += len(some)
+        for some in _slices(batch):
             owner, unit = weighted_runs(some.column(1).to_pylist())
             lowest = sketch(owner, unit, len(some))
             weight = np.bincount(owner, minlength=len(some))
@@ -146,13 +163,25 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _smallest(rep: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each row the smallest id that the links ``i``, ``j`` connect it with."""
+    label = rep.copy()
+    while True:
+        before = label.copy()
+        np.minimum.at(label, i, before[j])
+        np.minimum.at(label, j, before[i])
+        if (label == before).all():
+            return label
+
+
 def _connect(least: float, crosswise: bool):
     """Compare the sketches of each block in rows sorted by ``bucket`` and ``block``,
-    and link every row with the smallest id it is connected with there. ``crosswise``:
+    and link every row with the smallest id it is surely connected with there. Rows in
+    ``doubt`` may be similar to others that they are not connected with. ``crosswise``:
     compare only the guests of a block with the others."""
 
     def link(group: np.ndarray, rep: np.ndarray, rows: np.ndarray, guest: np.ndarray) -> pa.RecordBatch:
-        one, two = [], []
+        one, two, maybe = [], [], []
         for shift in range(1, len(group)):
             i = np.flatnonzero(group[shift:] == group[:-shift])
             if not len(i):
@@ -161,19 +190,20 @@ def _connect(least: float, crosswise: bool):
                 i = i[guest[i] != guest[i + shift]]
             for some in np.array_split(i, len(i) // 20_000 + 1):
                 agree = (rows[some] == rows[some + shift]).mean(axis=1)
-                some = some[(agree - 1 / 256) / (1 - 1 / 256) >= least]  # bytes also agree by chance
-                one.append(some)
-                two.append(some + shift)
+                likeness = (agree - 1 / 256) / (1 - 1 / 256)  # bytes also agree by chance
+                sure = some[likeness >= least + MARGIN]
+                one.append(sure)
+                two.append(sure + shift)
+                open_ = some[np.abs(likeness - least) <= MARGIN]
+                maybe.append(np.stack([open_, open_ + shift]))
         i, j = (np.concatenate([*x, np.empty(0, int)]).astype(int) for x in (one, two))
-        label = rep.copy()
-        while True:
-            before = label.copy()
-            np.minimum.at(label, i, before[j])
-            np.minimum.at(label, j, before[i])
-            if (label == before).all():
-                break
-        linked = label != rep
-        return pa.RecordBatch.from_arrays([pa.array(rep[linked]), pa.array(label[linked])], ["a", "b"])
+        label = _smallest(rep, i, j)
+        i, j = np.concatenate([*maybe, np.empty((2, 0), int)], axis=1).astype(int)
+        doubt = np.zeros(len(rep), bool)
+        doubt[i[label[i] != label[j]]] = doubt[j[label[i] != label[j]]] = True
+        told = doubt | (label != rep)
+        columns = [pa.array(x[told]) for x in (group, rep, label, guest, doubt)]
+        return pa.RecordBatch.from_arrays(columns, ["group", "a", "b", "guest", "doubt"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -196,21 +226,58 @@ def _columns(table: pa.Table) -> tuple[np.ndarray, ...]:
     return table.column("group").to_numpy(), table.column("rep").to_numpy(), rows, table.column("guest").to_numpy()
 
 
-def _links(rows: DataFrame, sketches: DataFrame, least: float, crosswise: bool) -> DataFrame:
+def _compare(least: float, crosswise: bool):
+    """As :func:`_connect`, by the runs of the rows in doubt of one block."""
+
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        rep, guest = block["rep"].to_numpy(), block["guest"].to_numpy()
+        runs = [np.frombuffer(x, np.uint64) for x in block["runs"]]
+        size = np.array([len(x) for x in runs])
+        start = np.cumsum(size) - size
+        unit = np.unique(np.concatenate(runs), return_inverse=True)[1]
+        mark = np.zeros(len(unit), np.int32)
+        links = [np.empty((2, 0), int)]
+        for i in np.flatnonzero(guest) if crosswise else range(len(rep)):
+            own = unit[start[i] : start[i] + size[i]]
+            mark[own] = 1
+            shared = np.add.reduceat(mark[unit], start)
+            mark[own] = 0
+            near = shared / (size + size[i] - shared) >= least
+            j = np.flatnonzero(near & ~guest if crosswise else near)
+            links.append(np.stack([np.full(len(j), i), j]))
+        label = _smallest(rep, *np.concatenate(links, axis=1))
+        return pd.DataFrame({"a": rep, "b": label})[label != rep]
+
+    return run
+
+
+def _links(rows: DataFrame, sketches: DataFrame, body: DataFrame, least: float, crosswise: bool) -> DataFrame:
     """Links found in blocks; ``rows`` has ``bucket``, ``block``, ``rep``, ``guest``."""
     group = F.xxhash64("bucket", "block").alias("group")
     blocks = rows.select(group, "rep", "guest").join(sketches, "rep").repartition("group").sortWithinPartitions("group", "rep")
-    found = blocks.select("group", "rep", "guest", "sketch").mapInArrow(_connect(least, crosswise), "a long, b long")
-    return found.distinct()
+    found = stage(
+        blocks.select("group", "rep", "guest", "sketch").mapInArrow(
+            _connect(least, crosswise), "group long, a long, b long, guest boolean, doubt boolean"
+        ),
+        "sketch-links",
+    )
+    open_ = found.where("doubt").select("group", F.col("a").alias("rep"), "guest")
+    ids = stage(open_.select(F.col("rep").alias("doc_id")).distinct(), "texts-in-doubt")
+    runs = body.join(ids, "doc_id").select("doc_id", "text", "chars").mapInArrow(_runs, "rep long, runs binary")
+    exact = open_.join(runs.dropDuplicates(["rep"]), "rep").groupBy("group").applyInPandas(
+        _compare(least, crosswise), "a long, b long"
+    )
+    return found.where("a <> b").select("a", "b").unionByName(exact).distinct()
 
 
 def near_duplicates(docs: DataFrame, least: float = LEAST, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Group documents whose texts have a weighted Jaccard similarity of about
+    """Group documents whose texts have a weighted Jaccard similarity of
     ``least`` or more over runs of five lower-case words, directly or through others.
 
     Returns ``doc_id``, ``component_id`` (the smallest id of the group) and ``kept``
     (whether that is the document's own). Similarities are estimated from 256
-    coordinates, with a standard error of 0.025 at 0.8.
+    coordinates, with a standard error of 0.025 at 0.8, and computed exactly where the
+    estimate is within 0.1 of ``least``.
 
     Null texts and texts without words are like nothing and kept. Ids are whole
     numbers; a repeated row gives a repeated row. An empty table gives no rows, and
@@ -238,7 +305,7 @@ def near_duplicates(docs: DataFrame, least: float = LEAST, key: str = "doc_id",
         "bucket-members",
     )
     sketches = reps.select("rep", "sketch")
-    links = stage(_links(members.withColumn("guest", F.lit(False)), sketches, least, False), "text-links")
+    links = stage(_links(members.withColumn("guest", F.lit(False)), sketches, body, least, False), "text-links")
 
     # In buckets of several blocks, those outside the largest component visit the other blocks.
     large = members.where("blocks > 1")
@@ -251,7 +318,7 @@ def near_duplicates(docs: DataFrame, least: float = LEAST, key: str = "doc_id",
     ).where("to <> block").select("bucket", F.col("to").alias("block"), "rep", F.lit(True).alias("guest"))
     hosts = large.join(guests.select("bucket").distinct(), "bucket", "left_semi")
     visits = hosts.select("bucket", "block", "rep", F.lit(False).alias("guest")).unionByName(guests)
-    links = links.unionByName(stage(_links(visits, sketches, least, True), "text-links"))
+    links = links.unionByName(stage(_links(visits, sketches, body, least, True), "text-links"))
 
     component = connected_components(links, "a", "b").withColumnRenamed("node", "rep")
     named = classes.join(component, "rep", "left").select("weight", "total", F.coalesce("component", "rep").alias("component_id"))

@@ -64,6 +64,24 @@ def test_planted_copies_join_and_others_stay(spark):
     assert [got[i] for i, _ in odd] == [2_000, 2_001, 2_002, 2_003, 2_003, 2_005]
 
 
+@pytest.mark.parametrize("block_rows", [512, 1])
+def test_pairs_close_to_the_limit_are_decided_exactly(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(module, "BLOCK_ROWS", block_rows)
+    own, rows, want = random.Random(11), [], {}
+    while len(rows) < 240:
+        words = own.choices(WORDS, k=200)
+        other = list(words)
+        for i in own.sample(range(0, 200, 6), 4):
+            other[i] = "changed"
+        other = other[: own.randrange(194, 201)]
+        a, b = " ".join(words), " ".join(other)
+        if 0.77 < similarity(a, b) < 0.83:
+            want |= {len(rows): len(rows), len(rows) + 1: len(rows) + (similarity(a, b) < 0.8)}
+            rows += [(len(rows), a), (len(rows) + 1, b)]
+    assert 40 < sum(i != c for i, c in want.items()) < 80
+    assert groups(spark.createDataFrame(rows, "doc_id long, text string")) == want
+
+
 def test_group_larger_than_a_block_stays_connected(spark, monkeypatch):
     monkeypatch.setattr(module, "BLOCK_ROWS", 8)
     text, chain = " ".join(r.choices(WORDS, k=200)), []
