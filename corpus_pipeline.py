@@ -3,8 +3,8 @@
 Toxic documents go, one document of each group of near duplicates stays, secrets are
 blanked out, sources are mixed to their target weights, and the texts of the mix are
 encoded. Every stage is written before the next one starts, so a failure repeats one stage
-at most, and each stage sees all that the one before it kept. Document ids are unique in
-the input; the mix repeats documents, with their ids, where a source has to grow.
+at most, and each stage sees all that the one before it kept. Document ids may be
+null or repeated; the mix repeats documents, with their ids, where a source has to grow.
 """
 
 from __future__ import annotations
@@ -18,6 +18,11 @@ from equicat.session import stage
 from equicat.sources.tables import table_path
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents, written with a number ``row_no`` of each row to join by."""
+    return stage(docs.withColumn("row_no", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the classifier chain, fitted on the table of labels, does not
     reject."""
@@ -28,8 +33,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
-    found = near_duplicates.near_duplicates(docs)
-    return docs.join(found.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = near_duplicates.near_duplicates(rows, key="row_no").select(F.col("doc_id").alias("row_no"), "component_id")
+    found = stage(found.join(rows.select("row_no", "doc_id"), "row_no"), "document-groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_no")
+    first = found.groupBy("component_id").agg(F.min(order)["row_no"].alias("first"))
+    others = found.join(first, "component_id").where("row_no <> first").select("row_no")
+    return rows.join(others, "row_no", "left_anti").select(docs.columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,8 +50,9 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document as often as the mix takes it."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    taken = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    rows = numbered(docs)
+    copies = mixing.mix_sources(rows, key="row_no").where("copies > 0").select(F.col("doc_id").alias("row_no"), "copies")
+    taken = rows.join(copies, "row_no").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return taken.select(docs.columns)
 
 

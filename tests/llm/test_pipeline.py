@@ -21,3 +21,12 @@ def test_stages_keep_their_promises(spark, sf001):
     assert kept["tokens"].where("n_tokens * 4 <> octet_length(ids)").count() == 0
     for name in list(kept)[:-1]:
         assert kept[name].columns == ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def test_null_and_repeated_ids_count_row_by_row(spark):
+    texts = [(None, "one two three"), (None, "four five six"), (7, "seven eight nine"), (7, "seven eight nine"), (7, "ten eleven twelve")]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in texts], "doc_id long, text string, lang string, source string, n_chars int")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in mixed.collect()) == sorted((i or 0, t) for i, t in texts)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted({(i or 0, t) for i, t in texts})
