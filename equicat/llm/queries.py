@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equicat.llm import bpe_codec, mixing, near_duplicates, nearest, quality, secrets, sharding, similar_vectors, token_counts, toxicity
+from equicat.llm import bpe_codec, fill_middle, mixing, near_duplicates, nearest, quality, secrets, sharding, similar_vectors, token_counts, toxicity
 from equicat.sources.tables import table_path
 
 SHARDS = 24
@@ -114,3 +114,13 @@ def rate_text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     the limit of its language, and whether it is kept."""
     good = spark.read.parquet(table_path(tables_dir, "labels")).where("quality = 1 and toxic = 0")
     return quality.rate_quality(_documents(spark, tables_dir), good)
+
+
+def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents rearranged for fill-in-the-middle training: form and part lengths, and
+    digests of the new text and of the text restored from it."""
+    found = fill_middle.fill_in_middle(_documents(spark, tables_dir))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
