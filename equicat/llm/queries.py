@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equicat.llm import bpe_codec, fill_middle, mixing, near_duplicates, nearest, quality, secrets, sharding, similar_vectors, token_counts, toxicity
+from equicat.llm import bpe_codec, fill_middle, mixing, near_duplicates, nearest, quality, secrets, sharding, similar_vectors, token_alignment, token_counts, toxicity
 from equicat.sources.tables import table_path
 
 SHARDS = 24
@@ -29,6 +29,13 @@ def vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
+def model_file(path: str | None = None) -> bytes:
+    """The bytes of a sentencepiece model file, by default the vocabulary of 32,000 pieces in
+    the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
 def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of each document, and whether they exceed a context of 512."""
     counted = token_counts.count_tokens(_documents(spark, tables_dir), vocabulary())
@@ -124,3 +131,11 @@ def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
         F.sha2(fill_middle.restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, how common these links
+    are in the corpus, and a digest of the groups."""
+    found = token_alignment.align_tokens(_documents(spark, tables_dir), vocabulary(), model_file())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
