@@ -8,17 +8,15 @@ Most groups are one token against one with the same bytes. An array gives each t
 the first vocabulary its counterpart, so these links are counted in vectors as long as the
 vocabulary. Only the links of other groups are shuffled as pairs.
 
-Neither vocabulary has a token that spans the place between a word and a following space, so
-words are aligned once and looked up afterwards. Documents go through in chunks of bounded
-size; a chunk lists each of its different words and each of its pairs once.
+Documents go through in chunks of bounded size. A chunk lists each of its different groups and
+pairs once, so what is shuffled grows with the variety of the text, not with its length.
 """
 
 from __future__ import annotations
 
-import re
+import json
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,110 +25,111 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equicat.llm.bpe_codec import text_encoder
 from equicat.llm.byte_bpe import ByteBpe
 from equicat.session import stage
 
 SPACE = "▁"  # stands for a space in the second vocabulary
-CHUNK_CHARS = 6_000_000
-KNOWN_WORDS = 400_000
-_split_words = re.compile(r"(?<=\S)(?= )").split
+CHUNK_CHARS = 3_000_000
+SLICE_ROWS = 128
 
 
 class TokenAligner:
     """A byte-level BPE vocabulary ``a``, given as the text of its ``tokenizer.json``, and
-    a sentencepiece BPE vocabulary ``b``, given as the bytes of its model file."""
+    a sentencepiece vocabulary ``b``, given as the bytes of its model file."""
 
     def __init__(self, definition: str, model: bytes):
-        bpe = ByteBpe(definition)
-        self.a, self.a_bytes = bpe.library, bpe.spelling
-        self.a.encode_special_tokens = True
+        plain = json.dumps(json.loads(definition) | {"added_tokens": []})  # their strings in a text are text
+        self.encode_a = text_encoder(plain)
         self.b = b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = [b.id_to_piece(i) for i in range(b.vocab_size())]
-        if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces):
-            raise ValueError("the second vocabulary has tokens that go on after a word's end")
+        a_bytes = ByteBpe(plain).spelling
         self.b_bytes = [
             bytes([int(p[1:-1], 16)]) if b.is_byte(i) else b"" if b.is_control(i) or b.is_unknown(i) else p.replace(SPACE, " ").encode()
-            for i, p in enumerate(pieces)
+            for i, p in enumerate(b.id_to_piece(i) for i in range(b.vocab_size()))
         ]
-        plain_last = sorted(range(len(pieces)), key=lambda i: not b.is_byte(i))
+        plain_last = sorted(range(len(self.b_bytes)), key=lambda i: not b.is_byte(i))
         same = {self.b_bytes[i]: i for i in plain_last if self.b_bytes[i]}
-        self.same = np.full(max(self.a_bytes) + 1, -1)
-        for i, spelled in self.a_bytes.items():
-            self.same[i] = same.get(spelled, -1)
-        self.known: dict[str, str | None] = {}
-
-    def learn(self, words: set[str]) -> None:
-        """Align words that are not known yet. Each begins with a space, which the second
-        vocabulary adds by itself."""
-        new = [w for w in words if w not in self.known]
-        for word, b in zip(new, self.b.encode([w[1:] for w in new], num_threads=1)):
-            a = self.a.encode(word, add_special_tokens=False).ids
-            self.known[word] = self.groups(word.encode(), a, b)
-
-    def groups(self, data: bytes, a: list[int], b: list[int]) -> str | None:
-        """Groups such as ``5,7|3;9|8,2``; null if the tokens' bytes aren't ``data``."""
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_parts) != data or b"".join(b_parts) != data:
-            return None
-        a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
-        both, out, i, j = set(a_ends).intersection(b_ends), [], 0, 0
-        for end in sorted(both):
-            to_i, to_j = a_ends.index(end, i) + 1, b_ends.index(end, j) + 1
-            out.append(f"{','.join(map(str, a[i:to_i]))}|{','.join(map(str, b[j:to_j]))}")
-            i, j = to_i, to_j
-        return ";".join(out)
-
-
-def links_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The links of each aligned word as columns (word number, a, b, times), and
-    for each word its numbers of a tokens, b tokens and groups."""
-    links, sizes = [], np.zeros((len(words), 3), np.int64)
-    for k, word in enumerate(words):
-        n_a = n_b = 0
-        groups = word.split(";")
-        for group in groups:
-            a, b = group.split("|")
-            if "," not in group:
-                links.append((k, int(a), int(b), 1))
-                n_a, n_b = n_a + 1, n_b + 1
-                continue
-            left, right = a.split(","), b.split(",")
-            n_a, n_b = n_a + len(left), n_b + len(right)
-            others = Counter(right).items()
-            links += [(k, int(x), int(y), i * j) for x, i in Counter(left).items() for y, j in others]
-        sizes[k] = n_a, n_b, len(groups)
-    return np.array(links, np.int64).reshape(-1, 4), sizes
-
-
-def _documents_with(items: np.ndarray, word: np.ndarray, uses: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Different items, and the number of documents that hold each. ``word`` is the word
-    of each item, rising; ``uses`` are the different numbers document x ``words`` + word."""
+        self.same = np.full(max(a_bytes) + 1, -1)
+        self.a_size = np.zeros(len(self.same), np.int64)
+        for i, spelled in a_bytes.items():
+            self.same[i], self.a_size[i] = same.get(spelled, -1), len(spelled)
+        self.b_size = np.array([len(x) for x in self.b_bytes])
+
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Both vocabularies' ids of each text; none where the second does not give its bytes
+        back. The second vocabulary adds the space before a text by itself."""
+        for at in range(0, len(texts), SLICE_ROWS):
+            some = [t or "" for t in texts[at : at + SLICE_ROWS]]
+            for t, a, b in zip(some, self.encode_a([" " + t for t in some]), self.b.encode(some, num_threads=1)):
+                whole = t and b"".join([self.b_bytes[i] for i in b]) == b" " + t.encode()
+                yield (np.frombuffer(a, "<u4"), np.array(b, "<u4")) if whole else (np.empty(0, "<u4"),) * 2
+
+    def groups(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """For ids of the same bytes: the group that each token of ``a`` belongs to, all
+        different groups, such as ``5,7|3``, and which of these each group is."""
+        a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        a_last = np.flatnonzero(b_end[np.searchsorted(b_end, a_end)] == a_end)
+        b_last = np.searchsorted(b_end, a_end[a_last])
+        a_first, b_first = np.r_[0, a_last + 1][:-1], np.r_[0, b_last + 1][:-1]
+        own = np.zeros(len(a), np.int64)
+        own[a_first[1:]] = 1
+        alike = (a_first == a_last) & (b_first == b_last) & (self.same[a[a_first]] == b[b_first])
+        kind, other = a[a_first].astype(np.int64), np.flatnonzero(~alike)
+        number: dict[bytes, int] = {}
+        a_data, b_data = a.tobytes(), b.tobytes()
+        ends = zip(*(x[other].tolist() for x in (4 * a_first, 4 * a_last + 4, 4 * b_first, 4 * b_last + 4)), (a_last - a_first)[other].tolist())
+        kind[other] = len(self.same) + np.array(
+            [number.setdefault(a_data[i:j] + b_data[k:m] + n.to_bytes(4, "little"), len(number)) for i, j, k, m, n in ends], np.int64
+        )
+        different, example, which = np.unique(kind, return_index=True, return_inverse=True)
+        names = [
+            f"{','.join(map(str, a[i : j + 1].tolist()))}|{','.join(map(str, b[k : m + 1].tolist()))}"
+            for i, j, k, m in zip(*(x[example].tolist() for x in (a_first, a_last, b_first, b_last)))
+        ]
+        return np.cumsum(own), names, which
+
+
+def code_type(groups: int) -> str:
+    return "<u2" if groups <= 1 << 16 else "<u4"
+
+
+def links_of(groups: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The links of each group as columns (group, a, b, times), and each group's numbers of
+    a tokens and b tokens."""
+    links, sizes = [], []
+    for k, group in enumerate(groups):
+        left, right = (side.split(",") for side in group.split("|"))
+        sizes.append((len(left), len(right)))
+        others = Counter(right).items()
+        links += [(k, int(x), int(y), i * j) for x, i in Counter(left).items() for y, j in others]
+    return np.array(links, np.int64).reshape(-1, 4), np.array(sizes, np.int64).reshape(-1, 2)
+
+
+def _documents_with(items: np.ndarray, group: np.ndarray, uses: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Different items, and the number of documents that hold each. ``group`` is the
+    group of each item, rising; ``uses`` are the different numbers document x ``groups`` + group."""
     different, at = np.unique(items, return_inverse=True)
-    count = np.bincount(word, minlength=words)
+    count = np.bincount(group, minlength=groups)
     start = np.cumsum(count) - count
-    used = uses % words
+    used = uses % groups
     times = count[used]
     inside = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    held = np.repeat(uses // words, times) * len(different) + at[np.repeat(start[used], times) + inside]
+    held = np.repeat(uses // groups, times) * len(different) + at[np.repeat(start[used], times) + inside]
     return different, np.bincount(np.unique(held) % max(1, len(different)), minlength=len(different))
 
 
-def _chunk(aligner: TokenAligner, ids: list, split: list[list[str]]) -> tuple:
-    number: dict[str, int] = {}
-    codes = []
-    for words in split:
-        if any(aligner.known[w] is None for w in words):
-            words = []
-        codes.append(np.array([number.setdefault(w, len(number)) for w in words], "<u4"))
-    texts = [aligner.known[w] for w in number]
-    links, _ = links_of(texts)
-    word, a, b, _ = links.T
-    owner = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
-    uses = np.unique(owner * max(1, len(texts)) + np.concatenate([*codes, np.empty(0, np.int64)]).astype(np.int64))
+def _chunk(aligner: TokenAligner, ids: list, tokens: list[tuple[np.ndarray, np.ndarray]]) -> tuple:
+    a, b = (np.concatenate(side) for side in zip(*tokens))
+    own, names, which = aligner.groups(a, b) if len(a) else (np.empty(0, np.int64), [], np.empty(0, np.int64))
+    ends = np.cumsum([len(x) for x, _ in tokens])
+    cuts = np.r_[0, [own[e - 1] + 1 if e else 0 for e in ends]]
+    codes = [which[i:j] for i, j in zip(cuts, cuts[1:])]
+    group, a, b, _ = links_of(names)[0].T
+    uses = np.unique(np.repeat(np.arange(len(codes)), np.diff(cuts)) * max(1, len(names)) + which)
     alike = aligner.same[a] == b
-    same = _documents_with(a[alike], word[alike], uses, max(1, len(texts)))
-    pairs = _documents_with((a << 32 | b)[~alike], word[~alike], uses, max(1, len(texts)))
-    return ids, [c.tobytes() for c in codes], texts, *same, *pairs
+    same = _documents_with(a[alike], group[alike], uses, max(1, len(names)))
+    pairs = _documents_with((a << 32 | b)[~alike], group[~alike], uses, max(1, len(names)))
+    return ids, [c.astype(code_type(len(names))).tobytes() for c in codes], names, *same, *pairs
 
 
 def align_tokens(
@@ -148,37 +147,30 @@ def align_tokens(
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     schema = (
-        f"chunk long, ids array<{kind}>, codes array<binary>, words array<string>, "
+        f"chunk long, ids array<{kind}>, codes array<binary>, names array<string>, "
         "same_id array<long>, same_documents array<long>, pair array<long>, pair_documents array<long>"
     )
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = TokenAligner(*shared.value)
-        chunk, id_type = TaskContext.get().partitionId() << 32, None
+        aligner, names = TokenAligner(*shared.value), [part.split()[0] for part in schema.split(", ")]
         types = [pa.list_(t) for t in (pa.binary(), pa.string(), *[pa.int64()] * 4)]
+        chunk, ids, tokens, size = TaskContext.get().partitionId() << 32, [], [], 0
 
         def packed() -> pa.RecordBatch:
-            columns = [pa.array([v], t) for v, t in zip(_chunk(aligner, ids, split), [pa.list_(id_type), *types])]
-            names = [part.split()[0] for part in schema.split(", ")]
-            return pa.RecordBatch.from_arrays([pa.array([chunk]), *columns], names)
+            columns = zip(_chunk(aligner, ids, tokens), [pa.list_(batch.column(0).type), *types])
+            return pa.RecordBatch.from_arrays([pa.array([chunk]), *(pa.array([v], t) for v, t in columns)], names)
 
-        ids, split, size = [], [], 0
         for batch in batches:
-            id_type = batch.column(0).type
-            for i in range(len(batch)):
-                body = batch.column(1)[i].as_py()
-                words = _split_words(" " + body) if body else []
-                if words and words[-1] == " ":  # a space alone would be lost
-                    words[-2:] = [words[-2] + " "]
-                aligner.learn(words)
-                ids.append(batch.column(0)[i].as_py())
-                split.append(words)
-                size += len(body or "") + 1
-                if size >= chunk_chars:
-                    yield packed()
-                    chunk, ids, split, size = chunk + 1, [], [], 0
-                    if len(aligner.known) > KNOWN_WORDS:
-                        aligner.known.clear()
+            for at in range(0, len(batch), SLICE_ROWS):
+                some = batch.slice(at, SLICE_ROWS)
+                texts = some.column(1).to_pylist()
+                for doc_id, text, found in zip(some.column(0).to_pylist(), texts, aligner.encode(texts)):
+                    ids.append(doc_id)
+                    tokens.append(found)
+                    size += len(text or "") + 1
+                    if size >= chunk_chars:
+                        yield packed()
+                        chunk, ids, tokens, size = chunk + 1, [], [], 0
         if ids:
             yield packed()
 
@@ -197,19 +189,21 @@ def align_tokens(
 
     def describe(chunk: pa.Table, known: pa.Table) -> pa.Table:
         common, best = vectors.value
-        ids, codes, words = (chunk.column(n).combine_chunks().flatten() for n in ("ids", "codes", "words"))
-        codes, words = [np.frombuffer(c, "<u4") for c in codes.to_pylist()], words.to_pylist()
-        (word, a, b, times), sizes = (lambda found: (found[0].T, found[1]))(links_of(words))
+        ids, codes, names = (chunk.column(n).combine_chunks().flatten() for n in ("ids", "codes", "names"))
+        names = names.to_pylist()
+        codes = [np.frombuffer(c, code_type(len(names))) for c in codes.to_pylist()]
+        links, sizes = links_of(names)
+        group, a, b, times = links.T
         pair, documents = known.column("pair").to_numpy(), known.column("documents").to_numpy()
         order = np.argsort(pair)
         pair, documents = np.append(pair[order], -1), np.append(documents[order], 0)
         at = np.searchsorted(pair[:-1], a << 32 | b)
         count = np.where(pair[at] == (a << 32 | b), documents[at], common[a])
-        each = np.column_stack([sizes, *(
-            np.bincount(word, v, len(words)).astype(np.int64) for v in (times, times * (count == best[a]), times * count)
+        each = np.column_stack([sizes, np.ones(len(names), np.int64), *(
+            np.bincount(group, v, len(names)).astype(np.int64) for v in (times, times * (count == best[a]), times * count)
         )])
         totals = np.array([each[c].sum(axis=0) for c in codes], np.int64).reshape(-1, 6)
-        groups = pa.array([";".join([words[i] for i in c.tolist()]) for c in codes], pa.string())
+        groups = pa.array([";".join([names[i] for i in c.tolist()]) for c in codes], pa.string())
         return pa.Table.from_arrays(
             [ids, *(pa.array(t) for t in totals.T), groups],
             ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"],
@@ -217,7 +211,7 @@ def align_tokens(
 
     looked_up = counted.select("chunk", "pair").join(pairs, "pair").select(F.col("chunk").alias("of"), "pair", "documents")
     return (
-        chunks.select("chunk", "ids", "codes", "words").groupBy("chunk")
+        chunks.select("chunk", "ids", "codes", "names").groupBy("chunk")
         .cogroup(looked_up.groupBy("of"))
         .applyInArrow(describe, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
     )
