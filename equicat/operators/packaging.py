@@ -24,8 +24,11 @@ MEASURE_UNITS = ["g", "h", "L", "mg", "mL"]
 # Items that end the container chain because they measure rather than count.
 UNCOUNTED_ITEMS = ["mL", "L", "g", "mg"]
 
-# Where a level's sides meet: "in", then the count and the text it belongs to.
-_SIDES = "in\\s*(?=[0-9]+\\s*[^0-9\\s])"
+# A level of one amount and one count: "2 mL in 1 VIAL". A text between the numbers starts
+# with a character that is no digit, space or parenthesis.
+_AMOUNT = "(?:[0-9]*[.])?[0-9]+"
+_DOSE_LEVEL = f"(?s)^.*?({_AMOUNT})\\s*([^0-9\\s()][^()]*?)\\s*in\\s*([0-9]+)\\s*([^0-9\\s()][^(]*).*$"
+_MARK = "\u0001"
 
 
 def _c(col: Column | str) -> Column:
@@ -41,41 +44,27 @@ def with_unit_dose(df: DataFrame, desc_col: str = "packagedescription", prefix:
     """Add ``amount``, ``unit``, ``quantity`` and ``container``, read from the
     innermost level.
 
-    The text after the last ``/`` is cut at its parentheses; the first piece that
-    holds a level is cut at its "in" before a count, and each side is a number
-    followed by a text. A left text that is not a measure (``TABLET``) is really the
-    dose container: it replaces the container, its number becomes the quantity, and
-    amount and unit become null. The container ends before its first comma (``VIAL,
-    SINGLE-DOSE`` gives ``VIAL``). A null description or no level gives four nulls.
-
-    Each step is a projection of its own, so every text is parsed once per row."""
-    level, text, sides, parts = "__level", "__text", "__sides", "__parts"
-    pieces = F.split(F.substring_index(kit_to_levels(desc_col), "/", -1), "[()]")
-    whole = F.filter(pieces, lambda x: x.rlike("[0-9]\\s*[^0-9\\s].*?" + _SIDES))
-    staged = df.withColumn(level, F.try_element_at(whole, F.lit(1)))
-    staged = staged.withColumn(text, F.regexp_substr(level, F.lit("([0-9]*[.])?[0-9]+\\s*[^0-9\\s].*")))
-    number = F.regexp_substr(text, F.lit("^([0-9]*[.])?[0-9]+"))
-    # The left text has one character at least, so the cut is looked for behind it.
-    left = F.ltrim(F.substr(text, F.length(number) + 1))
-    staged = staged.withColumn(sides, F.struct(number.alias("number"), left.alias("left")))
-    cut = F.split(F.substr(F.col(f"{sides}.left"), F.lit(2)), _SIDES, 2)
-    count = F.regexp_substr(cut[1], F.lit("^[0-9]+"))
-    staged = staged.withColumn(
-        parts,
-        F.struct(
-            trim_ws(F.concat(F.left(f"{sides}.left", F.lit(1)), cut[0])).alias("unit"), count.alias("count"),
-            trim_ws(F.substr(cut[1], F.length(count) + 1)).alias("container"),
-        ),
-    )
-    number, unit = F.col(f"{sides}.number"), F.col(f"{parts}.unit")
-    measured = unit.isin(MEASURE_UNITS)
-    return staged.select(
+    The level is the first "amount unit in quantity container" after the last ``/``. A
+    unit that is not a measure (``TABLET``) is really the dose container: it replaces the
+    container, its number becomes the quantity, and amount and unit become null. The
+    container ends before its first comma (``VIAL, SINGLE-DOSE`` gives ``VIAL``). A null
+    description or no level gives four nulls.
+
+    One replacement marks the four parts, so every text is parsed once per row."""
+    found = "__parts"
+    level = F.translate(F.substring_index(kit_to_levels(desc_col), "/", -1), _MARK, " ")
+    marked = F.regexp_replace(level, _DOSE_LEVEL, _MARK.join(["$1", "$2", "$3", "$4"]))
+    number, unit, count, container = (F.get(found, F.lit(i)) for i in range(4))
+    unit, container = trim_ws(unit), trim_ws(container)
+    matched = count.isNotNull()
+    measured = matched & unit.isin(MEASURE_UNITS)
+    return df.withColumn(found, F.split(marked, _MARK)).select(
         "*",
         F.when(measured, number.cast("double")).alias(prefix + "amount"),
         F.when(measured, unit).alias(prefix + "unit"),
-        F.when(measured, F.col(f"{parts}.count")).otherwise(number).alias(prefix + "quantity"),
-        F.substring_index(F.when(measured, F.col(f"{parts}.container")).otherwise(unit), ",", 1).alias(prefix + "container"),
-    ).drop(level, text, sides, parts)
+        F.when(measured, count).when(matched, number).alias(prefix + "quantity"),
+        F.substring_index(F.when(measured, container).when(matched, unit), ",", 1).alias(prefix + "container"),
+    ).drop(found)
 
 
 def pack_levels(desc: Column | str) -> Column:

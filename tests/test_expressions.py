@@ -3,6 +3,7 @@ tests."""
 
 import hashlib
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -246,3 +247,27 @@ def test_equivalence_key_parts_and_specifiers(spark):
     ]
     df = spark.createDataFrame([c for c, _ in cases], "a string, b string, c string, d string, e string, f string, g string")
     assert [r[0] for r in df.select(equivalence_key(*df.columns)).collect()] == [k for _, k in cases]
+
+
+def _plain_unit_dose(text):
+    """The innermost level by Python's matching, part by part."""
+    if text is None:
+        return (None,) * 4
+    level = text.replace("*", "/").rsplit("/", 1)[-1]
+    m = re.search(r"((?:[0-9]*[.])?[0-9]+)\s*([^0-9\s()][^()]*?)\s*in\s*([0-9]+)\s*([^0-9\s()][^(]*)", level, re.ASCII)
+    if not m:
+        return (None,) * 4
+    number, unit, count, container = (p.strip() for p in m.groups())
+    if unit in ("g", "h", "L", "mg", "mL"):
+        return float(number), unit, count, container.split(",")[0]
+    return None, None, number, unit.split(",")[0]
+
+
+def test_unit_dose_of_random_descriptions(spark):
+    """No text stops the job, and each is read like the plain version does."""
+    r = random.Random(2)
+    parts = ["2", "2.5", ".5", "30", "mL", "g", "TABLET", "VIAL, GLASS", "in", " in ", " ", "(", ")", "/", " / ", "*", ".", ",", "inch", "mg"]
+    texts = [None, "", "2.5 in 30 VIAL", "in", "1 in 1 in 1 in"] + ["".join(r.choices(parts, k=r.randint(1, 12))) for _ in range(20_000)]
+    rows = with_unit_dose(spark.createDataFrame([(t,) for t in texts], "d string"), "d").collect()
+    wrong = [(x["d"], tuple(x[1:]), _plain_unit_dose(x["d"])) for x in rows if tuple(x[1:]) != _plain_unit_dose(x["d"])]
+    assert not wrong, wrong[:5]
