@@ -92,6 +92,22 @@ def _vote(df: DataFrame, src: str, groups: list[str], out: str) -> DataFrame:
     return _null_safe_join(df, winners, groups)
 
 
+def repaired_concept(own: Column, won: Column) -> Column:
+    """The vote's winner for a missing concept, and for an id ending in 9 whose next
+    decade of ids holds the winner; else the package's own concept."""
+    next_decade = (F.floor(_numeric(own) / 10) + 1) == F.floor(_numeric(won) / 10)
+    return (
+        F.when(own.isNull(), won)
+        .when(own.endswith("9") & won.isNotNull() & F.coalesce(next_decade, F.lit(False)), won)
+        .otherwise(own)
+    )
+
+
+def most_frequent(concept: str, count: str) -> Column:
+    """Aggregate: the concept with the highest count; ties go to the lower number."""
+    return F.max_by(concept, F.struct(F.col(count), -_numeric(F.col(concept)), F.col(concept)))
+
+
 def repair_concepts(rows: DataFrame) -> DataFrame:
     """Fill missing concepts and re-home ids ending in 9 by two votes.
 
@@ -106,15 +122,8 @@ def repair_concepts(rows: DataFrame) -> DataFrame:
     base = rows.withColumn("__brand", F.lower("brand"))
     first = _vote(base, "rxcui", ["dose_key", "__brand"], "__v1")
     second = _vote(first, "__v1", ["dose_key", "substance"], "__v2")
-    own, won = F.col("rxcui"), F.col("__v2")
-    next_decade = (F.floor(_numeric(own) / 10) + 1) == F.floor(_numeric(won) / 10)
-    repaired = (
-        F.when(own.isNull(), won)
-        .when(own.endswith("9") & won.isNotNull() & F.coalesce(next_decade, F.lit(False)), won)
-        .otherwise(own)
-    )
     return (
-        second.withColumn("repaired_rxcui", repaired)
+        second.withColumn("repaired_rxcui", repaired_concept(F.col("rxcui"), F.col("__v2")))
         .withColumn("family", concept_family(F.col("repaired_rxcui")))
         .drop("__brand", "__v1", "__v2")
     )

@@ -80,3 +80,32 @@ def ingredient_clusters(rel: DataFrame) -> DataFrame:
     )
     ingredients = tagged.select(F.col("ingredient").alias("rxcui"), "component").distinct()
     return ingredients.join(stats, "component").select("rxcui", "cluster", "drugs", "ingredients")
+
+
+def concept_ancestors(rel: DataFrame, relations: tuple[str, ...] = ("dose_form_of", "inverse_isa")) -> DataFrame:
+    """``(rxcui, ancestor, distance)``: every concept that a chain of RXNORM edges of these
+    relations leads to, with the length of the shortest chain.
+
+    Most concepts lead straight to one of a few others, so the search runs between concepts
+    that edges lead to, one step longer in each round; all others then take over what
+    lies above their neighbours. A cycle ends where a concept is reached again, and no concept is its
+    own ancestor."""
+    edges = stage(
+        rel.where((F.col("sab") == "RXNORM") & F.col("rela").isin(*relations))
+        .select("rxcui1", "rxcui2").where("rxcui1 <> rxcui2").distinct(),
+        "concept-edges",
+    )
+    upper = edges.select(F.col("rxcui2").alias("rxcui1")).distinct()
+    steps = stage(edges.join(upper, "rxcui1", "left_semi").select(F.col("rxcui1").alias("at"), F.col("rxcui2").alias("next")), "concept-steps")
+    newest = steps.select(F.col("at").alias("rxcui"), F.col("next").alias("ancestor"), F.lit(1).alias("distance"))
+    found = newest
+    while not newest.isEmpty():
+        longer = newest.join(steps, F.col("ancestor") == F.col("at")).select("rxcui", F.col("next").alias("ancestor"), F.col("distance") + 1)
+        longer = longer.toDF("rxcui", "ancestor", "distance").where("rxcui <> ancestor").distinct()
+        newest = stage(longer.join(found, ["rxcui", "ancestor"], "left_anti"), "concept-paths")
+        found = found.unionByName(newest)
+    above = found.select(F.col("rxcui").alias("rxcui2"), F.col("ancestor"), F.col("distance") + 1)
+    lower = edges.join(upper, "rxcui1", "left_anti")
+    taken = lower.join(above.toDF("rxcui2", "ancestor", "distance"), "rxcui2").select(F.col("rxcui1").alias("rxcui"), "ancestor", "distance")
+    direct = lower.select(F.col("rxcui1").alias("rxcui"), F.col("rxcui2").alias("ancestor"), F.lit(1).alias("distance"))
+    return direct.unionByName(taken).groupBy("rxcui", "ancestor").agg(F.min("distance").alias("distance")).unionByName(found)

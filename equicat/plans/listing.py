@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equicat.functions.text import trim_ws
+from equicat.operators import discrepancies as ds
+from equicat.operators import ingredient_names as names
 from equicat.operators import listing as lst
 from equicat.operators import strength as st
+from equicat.operators.concepts import link_concepts
 from equicat.operators.display import dea_digit, to_hcl
 from equicat.operators.dosage import dosage_class, simplify_form, simplify_route
 from equicat.operators import packaging as pkg
@@ -93,6 +96,11 @@ def split_ingredients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.split_ingredients(Tables(spark, tables_dir).fda_product)
 
 
+def label_ingredients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's ingredients with the common name and amount that belong to each."""
+    return names.label_ingredients(Tables(spark, tables_dir).fda_product)
+
+
 def convert_strength_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Milligram conversion factor and converted value per ingredient."""
     return st.convert_strength_units(Tables(spark, tables_dir).fda_product)
@@ -169,6 +177,13 @@ def apply_value_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _strength_texts(spark, tables_dir).withColumn("overridden", changed)
 
 
+def find_label_discrepancies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amounts and strengths that labels of the same drug state slightly differently, as
+    candidates for new correction rules."""
+    listing = load_listing_table(spark, tables_dir)
+    return ds.find_label_discrepancies(listing, link_concepts(listing, Tables(spark, tables_dir).rxn_ndc))
+
+
 def unlinked_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed NDCs without any terminology link, for manual curation."""
     t = Tables(spark, tables_dir)
@@ -187,10 +202,10 @@ def similar_generic_names(spark: SparkSession, tables_dir: str, threshold: float
     """Pairs of distinct generic names with trigram Jaccard similarity at
     least ``threshold``."""
     p = Tables(spark, tables_dir).fda_product
-    names = p.select(
+    generic = p.select(
         F.upper(F.regexp_replace(trim_ws("nonproprietaryname"), "\\s+", " ")).alias("name")
     ).where(F.col("name").isNotNull() & (F.length("name") >= 3))
-    return similar_names(names.distinct(), "name", threshold)
+    return similar_names(generic.distinct(), "name", threshold)
 
 
 # Reference SQL (DuckDB, source tables as views) for jobs whose result is

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from equicat.functions.ndc import normalize_ndc
 from equicat.functions.text import trim_ws
+from equicat.operators import market, registry
 from equicat.operators import releases as rl
 from equicat.operators.listing import build_listing
 from equicat.plans import sqlparts as _q
@@ -83,6 +84,21 @@ def suppliers_per_code(spark: SparkSession, tables_dir: str, release=None) -> Da
     return rl.suppliers_per_code(rl.release_rows(cat, rel))
 
 
+def code_registry(spark: SparkSession, tables_dir: str, code_length: int = registry.CODE_LENGTH) -> DataFrame:
+    """Lasting codes and numbers of all groups of equivalent packages, registered release
+    by release."""
+    cat = Tables(spark, tables_dir).published_catalog
+    return registry.code_registry(cat, run_folder(spark, "code-registry"), code_length)
+
+
+def market_coverage(spark: SparkSession, tables_dir: str, release=None) -> DataFrame:
+    """When each code of one release (default: the latest) was on the market, with how many
+    packages and suppliers, gaps included."""
+    t = Tables(spark, tables_dir)
+    date = release if release is not None else rl.latest_releases(t.published_catalog, 1)[-1]
+    return market.market_coverage(rl.release_rows(t.published_catalog, date), t.fda_package)
+
+
 def catalog_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every catalog row and rule it breaks, written to a quarantine table
     and read back; :func:`check_counts` reports rows per rule."""

@@ -2,7 +2,7 @@
 
 A keyed table is merge-on-read: each micro-batch writes only its changed
 rows, tagged with the batch id, to ``delta/batch-<id>``; readers keep, per
-key, the row of the newest batch. Every ``compact_every`` batches the table
+key, the row of the newest batch. Whenever ``compact_every`` batches have been written, the table
 is compacted into ``base/v=<id>`` (the merged table as of that batch), and
 readers then only merge deltas newer than the base. A batch's write cost is
 proportional to the batch, not to the table. Replaying a batch after a
@@ -88,11 +88,12 @@ def upsert_batch(
 ) -> None:
     """Merge ``updates`` into the keyed table under ``root``: rows with a key
     in ``updates`` replace older rows of that key. Writes the batch's delta
-    and, every ``compact_every`` batches, a compacted base."""
+    and, once ``compact_every`` batches follow the newest base, a compacted base."""
     updates.withColumn(BATCH_COL, F.lit(int(batch_id))).write.mode("overwrite").parquet(
         f"{root}/delta/{BATCH}{batch_id}"
     )
-    if (batch_id + 1) % compact_every == 0:
+    newest = max((v for v in versions(spark, f"{root}/base") if v < batch_id), default=-1)
+    if sum(newest < b <= batch_id for b in applied_batches(spark, root)) >= compact_every:
         merged = merged_view(spark, root, keys, upto=batch_id, base_before=batch_id)
         merged.write.mode("overwrite").parquet(f"{root}/base/{VERSION}{batch_id}")
 
