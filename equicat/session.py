@@ -35,16 +35,26 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 _staged: list[str] = []
 
 
-def drop_staged(spark: SparkSession) -> int:
+def staged_tables() -> int:
+    """How many intermediate tables :func:`stage` has written in this process and not
+    dropped. Pass it to :func:`drop_staged` later to drop only those that came after."""
+    return len(_staged)
+
+
+def drop_staged(spark: SparkSession, since: int = 0, but_last: bool = False) -> int:
     """Delete the intermediate tables that :func:`stage` has written in this process,
     and return their number. Call it when the results of all jobs are saved: DataFrames
-    that were built on these tables can't be read afterwards."""
+    that were built on these tables can't be read afterwards.
+
+    A job can clean up after itself: with ``since``, the result of :func:`staged_tables`
+    at its start, only later tables go, and with ``but_last`` the newest one stays."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    dropped = len(_staged)
-    while _staged:
-        path = jvm.org.apache.hadoop.fs.Path(_staged.pop())
+    end = len(_staged) - 1 if but_last else len(_staged)
+    paths, _staged[since:end] = _staged[since:end], []
+    for name in paths:
+        path = jvm.org.apache.hadoop.fs.Path(name)
         path.getFileSystem(conf).delete(path, True)
-    return dropped
+    return len(paths)
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:

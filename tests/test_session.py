@@ -1,8 +1,9 @@
 """Session helpers: fresh run folders, staged tables read back unchanged."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from equicat.session import drop_staged, run_folder, stage
+from equicat.session import drop_staged, run_folder, stage, staged_tables
 
 
 def test_run_folders_are_new_and_stage_round_trips(spark):
@@ -19,3 +20,13 @@ def test_staged_tables_are_dropped_on_request(spark, monkeypatch):
     path = back.inputFiles()[0].rsplit("/", 1)[0]
     assert drop_staged(spark) == 1 and drop_staged(spark) == 0
     assert not spark.sparkContext._jvm.java.io.File(path.removeprefix("file:").replace("//", "")).exists()
+
+
+def test_a_job_drops_its_own_tables_but_the_last(spark):
+    before = stage(spark.range(1), "kept-table")
+    mark = staged_tables()
+    first, last = stage(spark.range(2), "passing-table"), stage(spark.range(3), "last-table")
+    assert drop_staged(spark, mark, but_last=True) == 1
+    assert before.count() == 1 and last.count() == 3 and staged_tables() == mark + 1
+    with pytest.raises(Exception):
+        first.count()
