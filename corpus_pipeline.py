@@ -14,13 +14,20 @@ from pyspark.sql import functions as F
 
 from equicat.llm import bpe_codec, mixing, near_duplicates, secrets, toxicity
 from equicat.llm.queries import vocabulary
-from equicat.session import stage
+from equicat.session import drop_staged, stage, staged_tables
 from equicat.sources.tables import table_path
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The documents, written with a number ``row_no`` of each row to join by."""
-    return stage(docs.withColumn("row_no", F.monotonically_increasing_id()), "numbered-documents")
+    """Each row as ``doc`` with a number ``row_no`` to join by, made from its file and its
+    place in it. Anything but a table just read from files is written first."""
+    if docs._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation":
+        docs = stage(docs, "numbered-documents")
+    placed = docs.select(F.struct("*").alias("doc"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    names = sorted(r["file"] for r in placed.select("file").distinct().collect())  # the driver plans scans from the same list
+    files = docs.sparkSession.createDataFrame(list(enumerate(names)), "file_no long, file string")
+    row_no = F.shiftleft("file_no", 40) + F.col("place")
+    return placed.join(F.broadcast(files), "file").select("doc", row_no.alias("row_no"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,14 +39,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    rows = numbered(docs)
-    found = near_duplicates.near_duplicates(rows, key="row_no").select(F.col("doc_id").alias("row_no"), "component_id")
-    found = stage(found.join(rows.select("row_no", "doc_id"), "row_no"), "document-groups")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_no")
-    first = found.groupBy("component_id").agg(F.min(order)["row_no"].alias("first"))
-    others = found.join(first, "component_id").where("row_no <> first").select("row_no")
-    return rows.join(others, "row_no", "left_anti").select(docs.columns)
+    """The first document of each group of near duplicates."""
+    rows, before = numbered(docs), staged_tables()
+    found = near_duplicates.near_duplicates(rows.select("row_no", "doc.text"), key="row_no")
+    others = stage(found.where(~F.col("kept")).select(F.col("doc_id").alias("row_no")), "near-duplicates")
+    drop_staged(spark, before, but_last=True)
+    return rows.join(others, "row_no", "left_anti").select("doc.*")
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,10 +55,11 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document as often as the mix takes it."""
-    rows = numbered(docs)
-    copies = mixing.mix_sources(rows, key="row_no").where("copies > 0").select(F.col("doc_id").alias("row_no"), "copies")
-    taken = rows.join(copies, "row_no").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return taken.select(docs.columns)
+    rows, before = numbered(docs), staged_tables()
+    mix = mixing.mix_sources(rows.select("row_no", "doc.source", "doc.text"), key="row_no")
+    copies = stage(mix.where("copies > 0").select(F.col("doc_id").alias("row_no"), "copies"), "document-copies")
+    drop_staged(spark, before, but_last=True)
+    return rows.join(copies, "row_no").select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -73,7 +79,8 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the table of documents."""
-    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    docs, before = spark.read.parquet(table_path(tables_dir, "documents")), staged_tables()
     for name, step in STAGES[:-1]:
         docs = stage(step(spark, docs, tables_dir), name.replace(" ", "-"))
+        drop_staged(spark, before, but_last=True)
     return STAGES[-1][1](spark, docs, tables_dir)

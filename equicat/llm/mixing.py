@@ -136,7 +136,7 @@ def mix_sources(
     found.sort(key=lambda r: (r[0] is None, r[0] or ""))
     targets = share_words([r[1] for r in found], [weights[i % len(weights)] for i in range(len(found))], most)
     plan = [
-        (i, name, size, target, floor(r := target / size if size else 0.0), r - floor(r), ceil(n / BLOCK_ROWS))
+        (i, name, size, target, floor(r := round(target / size, 12) if size else 0.0), r - floor(r), ceil(n / BLOCK_ROWS))
         for i, ((name, size, n), target) in enumerate(zip(found, targets))
     ]
     plans = docs.sparkSession.createDataFrame(

@@ -51,3 +51,11 @@ def test_sources_meet_their_targets_in_blocks(spark, monkeypatch):
 def test_small_tables(spark, rows):
     got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
     assert sorted(x["doc_id"] for x in got) == [x[0] for x in rows]
+
+
+def test_weights_whose_shares_round_to_whole_copies(spark):
+    df = spark.createDataFrame([(i, "w w w", "ab"[i % 2]) for i in range(300)], "doc_id long, text string, source string")
+    taken = dict(mixing.mix_sources(df, weights=(0.1, 0.1)).groupBy("copies").count().collect())
+    assert taken == {1: 300}
+    uneven = mixing.mix_sources(df, weights=(0.1, 0.2)).collect()
+    assert abs(sum(x["copies"] for x in uneven) - 300) <= 2

@@ -1,12 +1,13 @@
 import corpus_pipeline
 from equicat.llm.mixing import WORD
+from equicat.session import stage
 
 
 def test_stages_keep_their_promises(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     kept = {}
     for name, step in corpus_pipeline.STAGES:
-        docs = step(spark, docs, sf001).cache()
+        docs = stage(step(spark, docs, sf001), "stage-of-test")
         kept[name] = docs
     toxic = {r["doc_id"] for r in spark.read.parquet(f"{sf001}/labels.parquet").where("toxic = 1").collect()}
     clean = {r["doc_id"] for r in kept["toxicity"].collect()}
@@ -30,3 +31,10 @@ def test_null_and_repeated_ids_count_row_by_row(spark):
     assert sorted((r["doc_id"] or 0, r["text"]) for r in mixed.collect()) == sorted((i or 0, t) for i, t in texts)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted({(i or 0, t) for i, t in texts})
+
+
+def test_clashing_columns(spark):
+    docs = stage(spark.createDataFrame([(1, "one two", "en", "web", 7, 5, "f")], "doc_id long, text string, lang string, source string, n_chars int, row_no int, file string"), "clashing")
+    for step in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources):
+        assert [tuple(r) for r in step(spark, docs, "").collect()] == [(1, "one two", "en", "web", 7, 5, "f")]
+    assert corpus_pipeline.mix_sources(spark, docs.where("false"), "").count() == 0
