@@ -136,7 +136,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _slices(batch):
             owner, unit = weighted_runs(some.column(1).to_pylist())
             parts = np.split(unit, np.cumsum(np.bincount(owner, minlength=len(some)))[:-1])
-            runs = pa.array([part.tobytes() for part in parts], pa.binary())
+            runs = pa.array([np.unique(part.astype(np.uint32)).tobytes() for part in parts], pa.binary())
             yield pa.RecordBatch.from_arrays([some.column(0), runs], ["rep", "runs"])
 
 
@@ -231,7 +231,7 @@ def _compare(least: float, crosswise: bool):
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
         rep, guest = block["rep"].to_numpy(), block["guest"].to_numpy()
-        runs = [np.frombuffer(x, np.uint64) for x in block["runs"]]
+        runs = [np.frombuffer(x, np.uint32) for x in block["runs"]]
         size = np.array([len(x) for x in runs])
         start = np.cumsum(size) - size
         unit = np.unique(np.concatenate(runs), return_inverse=True)[1]
@@ -276,8 +276,9 @@ def near_duplicates(docs: DataFrame, least: float = LEAST, key: str = "doc_id",
 
     Returns ``doc_id``, ``component_id`` (the smallest id of the group) and ``kept``
     (whether that is the document's own). Similarities are estimated from 256
-    coordinates, with a standard error of 0.025 at 0.8, and computed exactly where the
-    estimate is within 0.1 of ``least``.
+    coordinates, with a standard error of 0.025 at 0.8, and computed from all runs where
+    the estimate is within 0.1 of ``least``. Runs are compared as 32-bit hashes: two long
+    texts of 20,000 words share one by chance in one of ten cases.
 
     Null texts and texts without words are like nothing and kept. Ids are whole
     numbers; a repeated row gives a repeated row. An empty table gives no rows, and
