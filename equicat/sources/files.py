@@ -35,8 +35,9 @@ def _na_to_null(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def read_listing_csv(spark: SparkSession, path: str, columns: list[str], delimiter: str = ",") -> DataFrame:
-    """A headed CSV (listing files, earlier catalogs) as text columns plus
-    ``src_order``, which rises with the position in the file.
+    """Headed CSV files (listing files, earlier catalogs) as text columns plus
+    ``src_order``, which rises with the position in a file and from file to file in the
+    order of their names.
 
     ``columns`` are found by their names, wherever they stand and whatever else the
     file holds; a missing file or column fails the read. The files of a folder must
@@ -45,8 +46,11 @@ def read_listing_csv(spark: SparkSession, path: str, columns: list[str], delimit
         spark.read.option("header", True).option("escape", '"').option("delimiter", delimiter)
         .option("enforceSchema", False).option("multiLine", True).csv(path)
     )
-    df = _na_to_null(df.select(*[F.col(f"`{c}`") for c in columns]), columns)
-    return df.withColumn("src_order", F.monotonically_increasing_id())
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))  # its lower part counts within a task
+    rows = df.select(*[F.col(f"`{c}`") for c in columns], F.col("_metadata.file_path").alias("__file"), place.alias("__place"))
+    files = spark.createDataFrame(list(enumerate(sorted(r[0] for r in rows.select("__file").distinct().collect()))), "__no long, __file string")
+    found = rows.join(F.broadcast(files), "__file").withColumn("src_order", F.shiftleft("__no", 33) + F.col("__place"))
+    return _na_to_null(found.select(*columns, "src_order"), columns)
 
 
 def read_report_csv(

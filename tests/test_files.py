@@ -119,3 +119,11 @@ def test_each_report_is_read_by_its_own_header(spark):
     _write(f"{d}/q2.csv", "note\nPayment Limit,x,HCPCS Code\n5.5,y,J0002\n", "ISO-8859-1")
     rows = read_report_csv(spark, f"{d}/*.csv", 1, ["HCPCS Code", "Payment Limit"]).collect()
     assert sorted(tuple(r)[:2] for r in rows) == [("J0001", "1.5"), ("J0002", "5.5")]
+
+
+def test_several_files_are_read_in_the_order_of_their_names(spark, tmp_path):
+    for name, rows in (("b.csv", 3), ("a.csv", 1), ("c.csv", 400)):
+        (tmp_path / name).write_text("k,v\n" + "".join(f"{name},{i}\n" for i in range(rows)))
+    found = read_listing_csv(spark, str(tmp_path), ["v", "k"]).orderBy("src_order").collect()
+    assert [(r["k"], int(r["v"])) for r in found] == [(n, i) for n, rows in (("a.csv", 1), ("b.csv", 3), ("c.csv", 400)) for i in range(rows)]
+    assert len({r["src_order"] for r in found}) == 404
