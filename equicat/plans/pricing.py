@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from equicat.functions.ndc import is_well_formed_ndc, normalize_ndc
 from equicat.functions.text import trim_ws
 from equicat.operators import pricing as pr
+from equicat.operators import spelling
 from equicat.operators.listing import build_listing
 from equicat.operators.packaging import pack_levels, package_unit_count, with_unit_dose
 from equicat.operators.releases import latest_releases, release_rows
@@ -94,6 +95,12 @@ def audit_ndc_format(spark: SparkSession, tables_dir: str, effective_date: str =
     return pr.audit_ndc_format(price_rows(spark, tables_dir, effective_date))
 
 
+def correct_drug_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed names that misspelled drug names of the crosswalk most likely mean."""
+    t = Tables(spark, tables_dir)
+    return spelling.correct_drug_names(t.ndc_crosswalk, t.fda_product)
+
+
 def unpriced_billing_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crosswalk billing codes without a payment limit, written to their own
     quarantine table and read back."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from equicat.functions.ndc import normalize_ndc
 from equicat.functions.text import trim_ws
-from equicat.operators import market, registry
+from equicat.operators import market, registry, retention
 from equicat.operators import releases as rl
 from equicat.operators.listing import build_listing
 from equicat.plans import sqlparts as _q
@@ -99,6 +99,13 @@ def market_coverage(spark: SparkSession, tables_dir: str, release=None) -> DataF
     return market.market_coverage(rl.release_rows(t.published_catalog, date), t.fda_package)
 
 
+def range_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each supplier's range any two releases have in common, estimated from
+    summaries that are stored once per supplier and release."""
+    summaries = retention.summarize_ranges(Tables(spark, tables_dir).published_catalog)
+    return retention.range_retention(stage(summaries, "range-summaries"))
+
+
 def catalog_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every catalog row and rule it breaks, written to a quarantine table
     and read back; :func:`check_counts` reports rows per rule."""
