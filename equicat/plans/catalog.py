@@ -36,6 +36,7 @@ from equicat.operators.display import (
     to_hcl,
 )
 from equicat.operators.dosage import dosage_class, refine_route, resolve_form, simplify_form, simplify_route
+from equicat.operators.dose_groups import dose_groups
 from equicat.operators.listing import build_listing
 from equicat.operators.packaging import pack_levels, package_unit_count, with_unit_dose
 from equicat.operators.strength import NO_OVERRIDES, ValueOverrides, ingredients, joined_text, strength_totals
@@ -243,6 +244,11 @@ def assign_equivalence_codes_job(spark: SparkSession, tables_dir: str) -> DataFr
     return catalog_from_tables(spark, tables_dir).select("ndc", "pre_hash_key", "equiv_code")
 
 
+def dose_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packages grouped by unrounded doses within a tolerance of 2 percent."""
+    return dose_groups(_standardized(spark, tables_dir)[1])
+
+
 def synthesize_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Composed descriptions for NDCs whose concept has no terminology
     description."""
