@@ -70,7 +70,7 @@ def build_listing(packages: DataFrame, products: DataFrame) -> DataFrame:
     package ``src_order``, then product ``src_order``, is kept. Kit separators
     ``*`` become ``/`` and missing strengths and units get listing defaults.
 
-    The pick is a hash aggregation with ``min_by`` on the order pair, so
+    The pick is an aggregation with ``min_by`` on the order pair, so
     repeated packages are combined map-side before the shuffle on NDC.
     """
     pk = packages.where(F.col("ndcpackagecode").isNotNull()).select(

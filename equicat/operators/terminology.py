@@ -8,7 +8,7 @@ four name types (``DF``, ``DFG``, ``SBD``, ``SCD``) from the RXNORM source.
 Dose forms and form groups are a small, fixed vocabulary shared by all
 drugs, while one form (oral tablet) is the far end of most drug edges. Form
 attributes are therefore resolved per form first and joined to drugs
-through a size-checked broadcast, which also removes the hot key from any
+through a join that the planner may broadcast, which also removes the hot key from any
 shuffle.
 """
 

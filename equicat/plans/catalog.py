@@ -13,8 +13,8 @@ Stages (each a DataFrame step, one lazy plan overall):
 
 Shuffles: product NDC (listing join), NDC (first record), concept and
 dose-key aggregations for the votes, concept for the terminology joins.
-Form attributes are a fixed vocabulary and go out as a size-checked
-broadcast.
+Form attributes are a fixed vocabulary, which the planner
+broadcasts by its size.
 """
 
 from __future__ import annotations

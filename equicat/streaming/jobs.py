@@ -128,7 +128,7 @@ def start_price_merge(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Price crosswalk rows as they arrive and append them to a Parquet
-    table. Limits and Addendum B are static, size-checked broadcasts; the
+    table. Limits and Addendum B are static tables, which the planner may broadcast; the
     file sink commits each batch once through its log, so a restart never
     prices a row twice."""
     priced = pr.build_prices(crosswalk, limits, addendum, effective_date)
