@@ -3,8 +3,8 @@
 Three rules find assignments such as ``token = "..."``, access key ids and long hex
 strings. The values they find are labelled credentials: for each rule, their prefix
 tree is merged into a probabilistic automaton, state by state, as long as the states'
-outgoing frequencies are statistically compatible. Every other long run of credential
-characters in any text is then scored by all automata. It is a secret, too, when some
+outgoing frequencies are statistically compatible. Every other run of credential
+characters that is at least as long as the shortest of them is then scored by all automata. It is a secret, too, when some
 automaton finds it much likelier than a model of ordinary runs does, and about as
 likely, per character, as the labelled credentials themselves.
 
@@ -31,27 +31,31 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-RUN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
+RUN = r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{%d,}"
+ASSIGNED_CHARS = 6
+RUN_CHARS = 16  # runs from here on are scored even where all labelled credentials are longer
 KINDS = ["assign", "access", "hex", "format"]
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 FITTED_VALUES = 1000
+FITTED_CHARS = 256
 ODDS = 10.0
 SLACK = 0.25  # per character; less than one character that the format lacks costs
+JUDGED_RUNS = 200_000
 UNSEEN = math.log(1e-4)
 
 
 def rule_spans(text: str) -> list[tuple[str, int, int, str]]:
     """What the three rules find: kind, start, end and the credential itself."""
-    found = [("assign", *m.span(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    found = [("assign", *m.span(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGNED_CHARS]
     found += [("access", *m.span(), m[0]) for m in ACCESS.finditer(text)]
     return found + [("hex", *m.span(), m[0]) for m in HEX.finditer(text)]
 
 
-def other_runs(text: str, spans: list[tuple[str, int, int, str]]) -> Iterator[tuple[int, int, str]]:
-    """Long runs of credential characters that touch no rule's span."""
+def other_runs(text: str, spans: list[tuple[str, int, int, str]], least: int) -> Iterator[tuple[int, int, str]]:
+    """Runs of ``least`` or more credential characters that touch no rule's span."""
     taken = sorted((a, b) for _, a, b, _ in spans)
     i, reach = 0, 0
-    for m in RUN.finditer(text):
+    for m in re.finditer(RUN % least, text):
         while i < len(taken) and taken[i][0] < m.end():
             reach, i = max(reach, taken[i][1]), i + 1
         if reach <= m.start():
@@ -133,25 +137,40 @@ class Automaton:
 
 @dataclass
 class OrdinaryRuns:
-    """Character pairs of runs that no rule marks; each of the 68 characters counts once more."""
+    """Character pairs of runs that no rule marks. A pair counts 68 times more often by the
+    share of its second character, and each of the 68 characters once more."""
 
     pairs: Counter = field(default_factory=Counter)
     firsts: Counter = field(default_factory=Counter)
 
     def likelihood(self, value: str) -> float:
+        share = 68 / (self.firsts.total() + 68)
         return sum(
-            math.log((self.pairs[a + b] + 1) / (self.firsts[a] + 68)) for a, b in zip(" " + value, value + " ")
+            math.log((self.pairs[a + b] + share * (self.firsts[b] + 1)) / (self.firsts[a] + 68))
+            for a, b in zip(" " + value, value + " ")
         )
 
 
 @dataclass
 class Formats:
-    """The learned formats by rule, and the model of ordinary runs."""
+    """The learned formats by rule, the model of ordinary runs, and the length from which
+    runs are scored."""
 
     automata: dict[str, Automaton]
     ordinary: OrdinaryRuns
+    shortest: int = RUN_CHARS
+    judged: dict[str, bool] = field(default_factory=dict)  # of short runs, most of them common words
 
     def match(self, value: str) -> bool:
+        if len(value) >= RUN_CHARS:
+            return self._judge(value)
+        if value not in self.judged:
+            if len(self.judged) >= JUDGED_RUNS:
+                self.judged.clear()
+            self.judged[value] = self._judge(value)
+        return self.judged[value]
+
+    def _judge(self, value: str) -> bool:
         usual = self.ordinary.likelihood(value)
         scores = ((a.likelihood(value), a.least) for a in self.automata.values())
         return any(s - usual > ODDS and s / (len(value) + 1) >= least - SLACK for s, least in scores)
@@ -161,7 +180,8 @@ class Formats:
         if not text:
             return []
         ruled = rule_spans(text)
-        found = [s[:3] for s in ruled] + [("format", a, b) for a, b, v in other_runs(text, ruled) if self.match(v)]
+        others = other_runs(text, ruled, self.shortest) if self.automata else []
+        found = [s[:3] for s in ruled] + [("format", a, b) for a, b, v in others if self.match(v)]
         return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -177,12 +197,13 @@ def infer_automaton(values: list[str]) -> Automaton:
     return automaton
 
 
-def learn_formats(docs: DataFrame, text: str = "text", values: int = FITTED_VALUES) -> Formats:
+def learn_formats(docs: DataFrame, text: str = "text", values: int = FITTED_VALUES, chars: int = FITTED_CHARS) -> Formats:
     """Learn the formats of the credentials that the rules find in ``docs``.
 
     All texts are searched; of the different values found, ``values`` per rule and
-    ten times as many ordinary runs are fitted, chosen by hash. Without credentials
-    there are no formats, and only the rules apply.
+    ten times as many ordinary runs are fitted, chosen by hash among those of up to
+    ``chars`` characters. Longer values are found and scored like all others. Without
+    credentials there are no formats, and only the rules apply.
     """
 
     def labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -191,11 +212,14 @@ def learn_formats(docs: DataFrame, text: str = "text", values: int = FITTED_VALU
             for t in batch["text"].dropna():
                 ruled = rule_spans(t)
                 found.update((k, v) for k, _, _, v in ruled)
-                found.update(("ordinary", v) for _, _, v in other_runs(t, ruled))
+                found.update(("ordinary", v) for _, _, v in other_runs(t, ruled, ASSIGNED_CHARS))
             yield pd.DataFrame(list(found), columns=["kind", "value"], dtype=object)
 
     found = docs.select(F.col(text).alias("text")).mapInPandas(labelled, "kind string, value string")
-    found = stage(found.where(F.length("value") <= 256).distinct(), "secret-values")
+    found = stage(found.where(F.length("value") <= chars).distinct(), "secret-values")
+    shortest = found.where("kind <> 'ordinary'").agg(F.min(F.length("value"))).first()[0]
+    shortest = min(shortest or RUN_CHARS, RUN_CHARS)
+    found = found.where((F.col("kind") != "ordinary") | (F.length("value") >= shortest))
     drawn: dict[str, list[str]] = {}
     for kind, limit in [*dict.fromkeys(KINDS[:3], values).items(), ("ordinary", 10 * values)]:
         rows = found.where(F.col("kind") == kind).select("value").orderBy(F.xxhash64("value"), "value").limit(limit)
@@ -205,7 +229,7 @@ def learn_formats(docs: DataFrame, text: str = "text", values: int = FITTED_VALU
     for value in drawn.pop("ordinary", []):
         ordinary.pairs.update(a + b for a, b in zip(" " + value, value + " "))
         ordinary.firsts.update(" " + value)
-    return Formats({kind: infer_automaton(v) for kind, v in drawn.items()}, ordinary)
+    return Formats({kind: infer_automaton(v) for kind, v in drawn.items()}, ordinary, shortest)
 
 
 def find_secrets(docs: DataFrame, formats: Formats, key: str = "doc_id", text: str = "text") -> DataFrame:

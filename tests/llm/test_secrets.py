@@ -67,3 +67,18 @@ def test_no_credentials_and_empty_table(spark):
         formats = secrets.learn_formats(d)
         assert formats.automata == {}
         assert [list(x["secrets"]) for x in secrets.find_secrets(d, formats).collect()] == [[]] * d.count()
+
+
+def test_short_and_long_credentials_outside_assignments(spark):
+    parts = ["inter", "nation", "mis", "under", "stand", "dis", "tion", "ately", "or", "ness", "ful", "ing"]
+    prose = lambda: " ".join("".join(r.choices(parts, k=r.randint(1, 4))) for _ in range(30))
+    key = lambda n: hexes(n, "ABCDEFGHJKLMNPQRSTUVWXYZ23456789")
+    rows = [(i, f"{prose()} password = {key(8)} {prose()}") for i in range(400)]
+    rows += [(900, f"it was {key(8)} then"), (901, prose()), (902, f"token={key(5000)}"), (903, "see " + key(5000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    formats = secrets.learn_formats(docs)
+    assert formats.shortest == 8
+    found = {x["doc_id"]: [tuple(s) for s in x["secrets"]] for x in secrets.find_secrets(docs, formats).collect()}
+    assert found[900] == [("format", 7, 15)] and found[901] == []
+    assert found[902] == [("assign", 0, 5006)] and found[903] == [("format", 4, 5004)]
+    assert all(len(found[i]) == 1 for i in range(400))
