@@ -146,7 +146,11 @@ def _batches(texts: list[str | None]) -> Iterator[list[str]]:
 
 def merge_long(data: bytes, merge: MergeMany, spelling: dict[int, bytes], leaf: int = LEAF_BYTES) -> list[int]:
     """Ids of a long piece by tree concatenation of its leaves."""
-    parts = merge([data[i : i + leaf] for i in range(0, len(data), leaf)])
+    return join_parts(merge([data[i : i + leaf] for i in range(0, len(data), leaf)]), merge, spelling)
+
+
+def join_parts(parts: list[list[int]], merge: MergeMany, spelling: dict[int, bytes]) -> list[int]:
+    """Ids of a piece from those of its parts in order, joined pairwise level by level."""
     while len(parts) > 1:
         pairs = list(zip(parts[::2], parts[1::2]))
         parts = concatenate(pairs, merge, spelling) + parts[2 * len(pairs) :]

@@ -48,6 +48,24 @@ def test_ids_and_texts_equal_library(odd_docs, segment_chars):
         assert r["decoded"] == LIBRARY.decode(ids, skip_special_tokens=False) == (ODD[r["doc_id"]] or "")
 
 
+def test_segments_join_to_the_same_ids():
+    encoder = bpe_codec.SegmentEncoder(DEFINITION)
+    parts = ["'", "'ll", "s", "漢字", "。", "  ", " ", "\t\t", "<|endoftext|>", "!?", "42", "é", "\u0301", "\U0001e6c0"]
+    for seed in range(300):
+        r = random.Random(seed)
+        text = "".join(r.choice(parts) if r.random() < 0.6 else r.choice(["a", "ab", "7"]) * r.randint(1, 60) for _ in range(r.randint(1, 30)))
+        n = r.randint(14, 40)  # longer than the special token
+        cuts = range(0, len(text), n)
+        found = [encoder.segment(text[max(0, i - bpe_codec.BEFORE) : i], text[i : i + n]) for i in cuts]
+        assert np.frombuffer(encoder.join(found), "<u4").tolist() == wanted(text), text
+
+
+def test_long_run_of_letters_is_encoded_in_parts():
+    encoder = bpe_codec.SegmentEncoder(DEFINITION)
+    found = [encoder.segment(LETTERS[max(0, i - 3) : i], LETTERS[i : i + 1_000]) for i in range(0, len(LETTERS), 1_000)]
+    assert [ids is not None for _, ids, _ in found] == [False] + [True] * 8
+
+
 def test_empty_table(spark, odd_docs):
     empty = odd_docs.where("false")
     assert token_counts.count_tokens(empty, DEFINITION).count() == 0
