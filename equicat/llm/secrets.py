@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,7 @@ KINDS = ["assign", "access", "hex", "format"]
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 FITTED_VALUES = 1000
 FITTED_CHARS = 256
+SLICE_ROWS = 256
 ODDS = 10.0
 SLACK = 0.25  # per character; less than one character that the format lacks costs
 JUDGED_RUNS = 200_000
@@ -197,6 +199,16 @@ def infer_automaton(values: list[str]) -> Automaton:
     return automaton
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_ROWS):
+            yield batch.column(0).slice(at, SLICE_ROWS).to_pylist()
+
+
+def _values(found: set[tuple[str, str]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.string()) for i in range(2)], ["kind", "value"])
+
+
 def learn_formats(docs: DataFrame, text: str = "text", values: int = FITTED_VALUES, chars: int = FITTED_CHARS) -> Formats:
     """Learn the formats of the credentials that the rules find in ``docs``.
 
@@ -206,20 +218,22 @@ def learn_formats(docs: DataFrame, text: str = "text", values: int = FITTED_VALU
     credentials there are no formats, and only the rules apply.
     """
 
-    def labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = set()
-            for t in batch["text"].dropna():
-                ruled = rule_spans(t)
-                found.update((k, v) for k, _, _, v in ruled)
-                found.update(("ordinary", v) for _, _, v in other_runs(t, ruled, ASSIGNED_CHARS))
-            yield pd.DataFrame(list(found), columns=["kind", "value"], dtype=object)
+    texts = docs.select(F.col(text).alias("text")).dropna()
 
-    found = docs.select(F.col(text).alias("text")).mapInPandas(labelled, "kind string, value string")
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _slices(batches):
+            yield _values({(k, v) for t in some for k, _, _, v in rule_spans(t)})
+
+    found = texts.mapInArrow(labelled, "kind string, value string")
     found = stage(found.where(F.length("value") <= chars).distinct(), "secret-values")
-    shortest = found.where("kind <> 'ordinary'").agg(F.min(F.length("value"))).first()[0]
-    shortest = min(shortest or RUN_CHARS, RUN_CHARS)
-    found = found.where((F.col("kind") != "ordinary") | (F.length("value") >= shortest))
+    shortest = min(found.agg(F.min(F.length("value"))).first()[0] or RUN_CHARS, RUN_CHARS)
+
+    def ordinary_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _slices(batches):
+            yield _values({("ordinary", v) for t in some for _, _, v in other_runs(t, rule_spans(t), shortest)})
+
+    others = texts.mapInArrow(ordinary_runs, "kind string, value string")
+    found = found.unionByName(stage(others.where(F.length("value") <= chars).distinct(), "ordinary-runs"))
     drawn: dict[str, list[str]] = {}
     for kind, limit in [*dict.fromkeys(KINDS[:3], values).items(), ("ordinary", 10 * values)]:
         rows = found.where(F.col("kind") == kind).select("value").orderBy(F.xxhash64("value"), "value").limit(limit)
@@ -252,16 +266,17 @@ def redact_secrets(docs: DataFrame, formats: Formats, text: str = "text", mark:
     """``docs`` with every secret of its texts replaced by ``mark``. Overlapping
     secrets become one mark; texts without secrets, null ones too, stay as they are."""
 
-    @F.pandas_udf("string")
-    def redact(texts: pd.Series) -> pd.Series:
-        out = []
-        for t in texts:
-            parts, at = [], 0
-            for _, a, b in formats.spans(t):
-                if a >= at:
-                    parts += [t[at:a], mark]
-                at = max(at, b)
-            out.append("".join([*parts, t[at:]]) if parts else t)
-        return pd.Series(out, dtype=object)
+    def clean(t: str | None) -> str | None:
+        parts, at = [], 0
+        for _, a, b in formats.spans(t):
+            if a >= at:
+                parts += [t[at:a], mark]
+            at = max(at, b)
+        return "".join([*parts, t[at:]]) if parts else t
+
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array) -> pa.Array:
+        slices = (texts.slice(at, SLICE_ROWS).to_pylist() for at in range(0, len(texts), SLICE_ROWS))
+        return pa.concat_arrays([pa.array([], pa.string()), *(pa.array(map(clean, some), pa.string()) for some in slices)])
 
     return docs.withColumn(text, redact(F.col(text)))

@@ -25,6 +25,7 @@ from equicat.llm.near_duplicates import word_hashes
 from equicat.session import stage
 
 CATEGORIES = ("quality", "toxic")
+SLICE_ROWS = 1000
 FITTED_ROWS = 12_000
 FOLDS = 3
 STRAY = 15.0  # chi-squared statistic from which a word counts as telling
@@ -173,7 +174,8 @@ def score_toxicity(docs: DataFrame, chain: Chain, text: str = "text", to: str =
     @F.pandas_udf(", ".join(f"`{c}` double" for c in chain.categories))
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found = chain.probabilities([different_words(t) for t in texts])
-            yield pd.DataFrame(found, columns=chain.categories)
+            slices = (texts.iloc[at : at + SLICE_ROWS] for at in range(0, max(1, len(texts)), SLICE_ROWS))
+            found = [chain.probabilities([different_words(t) for t in some]) for some in slices]
+            yield pd.DataFrame(np.concatenate(found), columns=chain.categories)
 
     return docs.withColumn(to, score(F.col(text)))
