@@ -1,28 +1,36 @@
 """Near-duplicate names by character-trigram Jaccard similarity.
 
-An exact set-similarity self-join with prefix filtering (Vernica, Carey and
-Li, "Efficient parallel set-similarity joins using MapReduce", SIGMOD 2010):
-the trigrams of every name are ordered by global frequency, rarest first,
-and two names can reach the threshold only if they share a trigram among
-the first ``n - ceil(t * n) + 1`` of either. Candidates therefore meet only
-on rare trigrams, a length filter discards impossible pairs, and every
-candidate is verified exactly, so no qualifying pair is missed and no pair
-is reported with an estimated score.
-
-Trigram frequencies form a table bounded by the alphabet (at most a few
-tens of thousands of rows), which is broadcast after a size check. The
-trigram sets and the prefix table are written to the checkpoint folder,
-since the self-join and the verification read each of them twice.
+An exact set-similarity self-join by partition signatures (Arasu, Ganti and
+Kaushik, "Efficient exact set-similarity joins", VLDB 2006): two sets of
+``n`` and ``m`` trigrams that reach the threshold ``t`` differ in at most
+``d = (n + m) * (1 - t) / (1 + t)`` trigrams. Dealt by hash into ``d + 1``
+parts, they agree in at least one whole part, so names meet on whole parts,
+never on one trigram that many names share. Sizes are banded, because the
+number of parts depends on them; a name can only match names of its own band
+or the next ones.
+
+Names that meet are compared by a sketch first: 256 bits, each flipped by every
+trigram that falls on it. Two sketches differ in no more bits than the sets in
+trigrams, so this drops no qualifying pair. What is left is verified exactly.
+
+The trigram sets and signatures are written to the checkpoint folder, since the
+self-join and the verification read each of them twice.
 """
 
 from __future__ import annotations
 
+from math import ceil, floor, log
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from equicat.session import stage
 
+SKETCH_WORDS = 4  # of 64 bits
+NEAR = 1e-9
+
 
 def shingles(col: str, k: int = 3) -> F.Column:
     """The set of ``k``-character substrings of a text."""
@@ -33,35 +41,69 @@ def shingles(col: str, k: int = 3) -> F.Column:
     ).otherwise(F.array())
 
 
-def similar_names(names: DataFrame, col: str, threshold: float) -> DataFrame:
-    """All pairs ``(name_a, name_b)``, ``name_a < name_b``, of distinct names
-    whose trigram sets have Jaccard similarity at least ``threshold``."""
+def part_signatures(hashes: np.ndarray, band: int, parts: int) -> np.ndarray:
+    """One number for each part of a set, equal for equal parts of the same band."""
+    signatures = np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band)
+    np.add.at(signatures, (hashes >> np.uint64(32)) % np.uint64(parts), hashes | np.uint64(1))
+    return signatures.view(np.int64)
+
+
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of the hashes fall on them."""
+    odd = np.bincount((hashes % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Different pairs ``(a, b)`` of ``row_no`` that may reach the threshold, among them all
+    that do. ``sets`` has ``row_no``, the set ``sh`` and its size ``n``, at least 1."""
     t = float(threshold)
-    sets = names.select(F.col(col).alias("name")).distinct().withColumn("sh", shingles("name"))
-    sets = stage(sets.withColumn("n", F.size("sh")).where(F.col("n") > 0), "similarity-sets")
-    tokens = sets.select("name", "n", F.explode("sh").alias("tok"))
-    freq = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    ranked = tokens.join(freq, "tok").withColumn(
-        "r", F.row_number().over(Window.partitionBy("name").orderBy("df", "tok"))
-    )
-    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(t) - F.lit(1e-9)) + 1
-    prefix = stage(ranked.where(F.col("r") <= prefix_len).select("name", "n", "tok"), "similarity-prefixes")
-    a = prefix.select(F.col("name").alias("name_a"), F.col("n").alias("n_a"), "tok")
-    b = prefix.select(F.col("name").alias("name_b"), F.col("n").alias("n_b"), "tok")
-    cand = (
-        a.join(b, "tok")
-        .where(
-            (F.col("name_a") < F.col("name_b"))
-            & (F.col("n_b") >= F.col("n_a") * F.lit(t) - F.lit(1e-9))
-            & (F.col("n_a") >= F.col("n_b") * F.lit(t) - F.lit(1e-9))
-        )
-        .select("name_a", "name_b")
+    apart = max(0.0, (1 - t) / (1 + t))  # share of both sizes in which similar sets can differ
+    width = -log(min(t, 0.9))
+
+    def parts(band: int) -> int:
+        largest = ceil(np.exp(width * (band + 1)) - NEAR) - 1
+        return floor(2 * largest * apart + NEAR) + 1
+
+    @F.pandas_udf("own array<long>, next array<long>, sketch array<long>")
+    def sign(sets: pd.Series) -> pd.DataFrame:
+        rows = []
+        for hashes in sets:
+            hashes = np.asarray(hashes, np.int64).view(np.uint64)
+            band = floor(log(len(hashes)) / width + NEAR)
+            rows.append((*(part_signatures(hashes, b, parts(b)) for b in (band, band + 1)), parity_sketch(hashes)))
+        return pd.DataFrame(rows, columns=["own", "next", "sketch"])
+
+    signed = sets.select("row_no", "n", sign(F.transform("sh", lambda s: F.xxhash64(s))).alias("s"))
+    words = [F.col("s.sketch")[i].alias(f"w{i}") for i in range(SKETCH_WORDS)]
+    signed = stage(signed.select("row_no", "n", "s.own", "s.next", *words), "similarity-signatures")
+    kept = ["row_no", "n", *(f"w{i}" for i in range(SKETCH_WORDS))]
+    larger = signed.select(*kept, F.explode("own").alias("part")).alias("x")
+    smaller = signed.select(*kept, F.explode(F.concat("own", "next")).alias("part")).alias("y")
+    differing = sum(F.bit_count(F.col(f"x.w{i}").bitwiseXOR(F.col(f"y.w{i}"))) for i in range(SKETCH_WORDS))
+    first = (F.col("x.n") > F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.row_no") < F.col("y.row_no")))
+    return (
+        larger.join(smaller, F.col("x.part") == F.col("y.part"))
+        .where(first & (F.col("y.n") >= F.col("x.n") * F.lit(t) - F.lit(NEAR)))
+        .where(differing <= (F.col("x.n") + F.col("y.n")) * F.lit(apart) + F.lit(NEAR))
+        .select(F.col("x.row_no").alias("a"), F.col("y.row_no").alias("b"))
         .distinct()
     )
-    sa = sets.select(F.col("name").alias("name_a"), F.col("sh").alias("sh_a"))
-    sb = sets.select(F.col("name").alias("name_b"), F.col("sh").alias("sh_b"))
-    scored = cand.join(sa, "name_a").join(sb, "name_b").withColumn(
-        "similarity",
-        F.size(F.array_intersect("sh_a", "sh_b")).cast("double") / F.size(F.array_union("sh_a", "sh_b")).cast("double"),
+
+
+def similar_names(names: DataFrame, col: str, threshold: float) -> DataFrame:
+    """All pairs ``(name_a, name_b)``, ``name_a < name_b``, of distinct names
+    whose trigram sets have Jaccard similarity at least ``threshold``, a number above 0."""
+    sets = names.select(F.col(col).alias("name")).distinct().withColumn("sh", shingles("name"))
+    sets = sets.withColumn("n", F.size("sh")).where(F.col("n") > 0)
+    sets = stage(sets.withColumn("row_no", F.monotonically_increasing_id()), "similarity-sets")
+    sa = sets.select(F.col("row_no").alias("a"), F.col("name").alias("one"), F.col("sh").alias("sh_a"))
+    sb = sets.select(F.col("row_no").alias("b"), F.col("name").alias("other"), F.col("sh").alias("sh_b"))
+    scored = candidate_pairs(sets, threshold).join(sa, "a").join(sb, "b").select(
+        F.least("one", "other").alias("name_a"),
+        F.greatest("one", "other").alias("name_b"),
+        (
+            F.size(F.array_intersect("sh_a", "sh_b")).cast("double") / F.size(F.array_union("sh_a", "sh_b")).cast("double")
+        ).alias("similarity"),
     )
-    return scored.where(F.col("similarity") >= F.lit(t)).select("name_a", "name_b", "similarity")
+    return scored.where(F.col("similarity") >= F.lit(float(threshold)))

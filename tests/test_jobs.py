@@ -5,6 +5,7 @@ or a property. Small inputs are made up for the tests."""
 import datetime as dt
 import itertools
 import math
+import random
 import tempfile
 
 import duckdb
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from equicat.operators.concepts import choose_concept, repair_concepts
 from equicat.operators.graph import connected_components
 from equicat.operators.releases import code_history, history_changes
-from equicat.operators.similarity import similar_names
+from equicat.operators.similarity import candidate_pairs, shingles, similar_names
 from equicat.plans import listing, pricing, releases, terminology
 from equicat.plans.catalog import build_catalog_job, equivalence_groups
 from equicat.sources.tables import read_table
@@ -147,6 +148,22 @@ def test_similar_names_finds_every_qualifying_pair(spark):
     assert all(math.isclose(got[k], expected[k]) for k in got)
 
 
+def test_names_that_share_common_trigrams_are_rarely_compared(spark):
+    # made-up names of few syllables, so that each trigram is in many of them
+    r = random.Random(5)
+    names = {"".join(r.choices(["BA", "CE", "DI", "FO", "GU", "LAN"], k=r.choice([6, 9, 150]))) for _ in range(1200)}
+    names |= {n[:-1] + "X" for n in sorted(names)[:200]}
+    df = spark.createDataFrame([(n,) for n in sorted(names)], "name string")
+    sets = df.select(F.monotonically_increasing_id().alias("row_no"), shingles("name").alias("sh")).withColumn("n", F.size("sh"))
+    found = {(r.name_a, r.name_b) for r in similar_names(df, "name", 0.8).collect()}
+    grams = {n: {n[i : i + 3] for i in range(len(n) - 2)} for n in names}
+    expected = {
+        (a, b) for a, b in itertools.combinations(sorted(names), 2) if len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b])
+    }
+    assert found == expected
+    assert candidate_pairs(sets, 0.8).count() < 1.5 * len(expected)
+
+
 def test_similar_generic_names_against_brute_force(spark, sf001):
     got = {(r.name_a, r.name_b) for r in listing.similar_generic_names(spark, sf001).collect()}
     p = read_table(spark, sf001, "fda_product").select("nonproprietaryname").collect()
