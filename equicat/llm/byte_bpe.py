@@ -11,6 +11,7 @@ join is merged again.
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 
@@ -19,6 +20,8 @@ from tokenizers import Tokenizer
 
 # The split pattern of this family of vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same for ASCII texts, which the standard library splits in half the time.
+ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
 LEAF_BYTES = 1024
 BATCH_CHARS = 1_000_000
 
@@ -59,10 +62,13 @@ class ByteBpe:
         self.spelling = {i: w.translate(to_byte).encode("latin-1") for w, i in self.vocab.items()}
         self.special = {t["content"]: t["id"] for t in added}
         self.spelling |= {i: w.encode() for w, i in self.special.items()}
-        self._split = regex.compile(PATTERN).findall
+        self._split_any, self._split_ascii = regex.compile(PATTERN).findall, re.compile(ASCII_PATTERN).findall
         longest_first = sorted(self.special, key=len, reverse=True)
         self._specials = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if added else None
 
+    def _split(self, text: str) -> list[str]:
+        return self._split_ascii(text) if text.isascii() else self._split_any(text)
+
     def pieces(self, text: str) -> list[str]:
         """The pieces of a text, special tokens among them."""
         if self._specials and any(s in text for s in self.special):

@@ -15,8 +15,10 @@ pairs once, so what is shuffled grows with the variety of the text, not with its
 from __future__ import annotations
 
 import json
-from collections import Counter
+from array import array
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,7 @@ from equicat.session import stage
 SPACE = "▁"  # stands for a space in the second vocabulary
 CHUNK_CHARS = 3_000_000
 SLICE_ROWS = 128
+BETWEEN = b"\xff" * 4  # no token has this id
 
 
 class TokenAligner:
@@ -58,30 +61,33 @@ class TokenAligner:
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Both vocabularies' ids of each text; none where the second does not give its bytes
         back. The second vocabulary adds the space before a text by itself."""
+        spelled = self.b_bytes.__getitem__
         for at in range(0, len(texts), SLICE_ROWS):
             some = [t or "" for t in texts[at : at + SLICE_ROWS]]
             for t, a, b in zip(some, self.encode_a([" " + t for t in some]), self.b.encode(some, num_threads=1)):
-                whole = t and b"".join([self.b_bytes[i] for i in b]) == b" " + t.encode()
-                yield (np.frombuffer(a, "<u4"), np.array(b, "<u4")) if whole else (np.empty(0, "<u4"),) * 2
+                whole = t and b"".join(map(spelled, b)) == b" " + t.encode()
+                yield (np.frombuffer(a, "<u4"), np.frombuffer(array("I", b), "<u4")) if whole else (np.empty(0, "<u4"),) * 2
 
     def groups(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, list[str], np.ndarray]:
         """For ids of the same bytes: the group that each token of ``a`` belongs to, all
         different groups, such as ``5,7|3``, and which of these each group is."""
         a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
-        a_last = np.flatnonzero(b_end[np.searchsorted(b_end, a_end)] == a_end)
-        b_last = np.searchsorted(b_end, a_end[a_last])
+        ends = np.zeros((2, a_end[-1] + 1), bool)
+        ends[0, a_end] = ends[1, b_end] = True
+        a_last, b_last = np.flatnonzero(ends[1, a_end]), np.flatnonzero(ends[0, b_end])
         a_first, b_first = np.r_[0, a_last + 1][:-1], np.r_[0, b_last + 1][:-1]
         own = np.zeros(len(a), np.int64)
         own[a_first[1:]] = 1
         alike = (a_first == a_last) & (b_first == b_last) & (self.same[a[a_first]] == b[b_first])
         kind, other = a[a_first].astype(np.int64), np.flatnonzero(~alike)
-        number: dict[bytes, int] = {}
+        number: dict[bytes, int] = defaultdict(count().__next__)
         a_data, b_data = a.tobytes(), b.tobytes()
-        ends = zip(*(x[other].tolist() for x in (4 * a_first, 4 * a_last + 4, 4 * b_first, 4 * b_last + 4)), (a_last - a_first)[other].tolist())
-        kind[other] = len(self.same) + np.array(
-            [number.setdefault(a_data[i:j] + b_data[k:m] + n.to_bytes(4, "little"), len(number)) for i, j, k, m, n in ends], np.int64
-        )
-        different, example, which = np.unique(kind, return_index=True, return_inverse=True)
+        places = zip(*((4 * x[other]).tolist() for x in (a_first, a_last + 1, b_first, b_last + 1)))
+        kind[other] = len(self.same) + np.array([number[a_data[i:j] + BETWEEN + b_data[k:m]] for i, j, k, m in places], np.int64)
+        example = np.full(len(self.same) + len(number), -1)
+        example[kind] = np.arange(len(kind))
+        there = example >= 0
+        example, which = example[there], (np.cumsum(there) - 1)[kind]
         names = [
             f"{','.join(map(str, a[i : j + 1].tolist()))}|{','.join(map(str, b[k : m + 1].tolist()))}"
             for i, j, k, m in zip(*(x[example].tolist() for x in (a_first, a_last, b_first, b_last)))
@@ -105,6 +111,12 @@ def links_of(groups: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(links, np.int64).reshape(-1, 4), np.array(sizes, np.int64).reshape(-1, 2)
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """The different numbers, rising. Sorting is faster than np.unique, which hashes them."""
+    numbers = np.sort(numbers)
+    return numbers[np.r_[True, numbers[1:] != numbers[:-1]]] if len(numbers) else numbers
+
+
 def _documents_with(items: np.ndarray, group: np.ndarray, uses: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
     """Different items, and the number of documents that hold each. ``group`` is the
     group of each item, rising; ``uses`` are the different numbers document x ``groups`` + group."""
@@ -115,7 +127,7 @@ def _documents_with(items: np.ndarray, group: np.ndarray, uses: np.ndarray, grou
     times = count[used]
     inside = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
     held = np.repeat(uses // groups, times) * len(different) + at[np.repeat(start[used], times) + inside]
-    return different, np.bincount(np.unique(held) % max(1, len(different)), minlength=len(different))
+    return different, np.bincount(_distinct(held) % max(1, len(different)), minlength=len(different))
 
 
 def _chunk(aligner: TokenAligner, ids: list, tokens: list[tuple[np.ndarray, np.ndarray]]) -> tuple:
@@ -125,7 +137,7 @@ def _chunk(aligner: TokenAligner, ids: list, tokens: list[tuple[np.ndarray, np.n
     cuts = np.r_[0, [own[e - 1] + 1 if e else 0 for e in ends]]
     codes = [which[i:j] for i, j in zip(cuts, cuts[1:])]
     group, a, b, _ = links_of(names)[0].T
-    uses = np.unique(np.repeat(np.arange(len(codes)), np.diff(cuts)) * max(1, len(names)) + which)
+    uses = _distinct(np.repeat(np.arange(len(codes)), np.diff(cuts)) * max(1, len(names)) + which)
     alike = aligner.same[a] == b
     same = _documents_with(a[alike], group[alike], uses, max(1, len(names)))
     pairs = _documents_with((a << 32 | b)[~alike], group[~alike], uses, max(1, len(names)))

@@ -2,13 +2,15 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
+import regex
 from tokenizers import Tokenizer
 
 from equicat.llm import bpe_codec, token_counts
-from equicat.llm.byte_bpe import ByteBpe, merge_long
+from equicat.llm.byte_bpe import ASCII_PATTERN, PATTERN, ByteBpe, merge_long
 from equicat.llm.queries import vocabulary
 
 DEFINITION = vocabulary()
@@ -99,3 +101,11 @@ def test_registered_jobs_equal_library(spark, odd):
         assert counts[r["doc_id"]] == r["n_tokens"] == len(ids)
         assert r["ids_sha256"] == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert r["decoded_sha256"] == hashlib.sha256((texts[r["doc_id"]] or "").encode()).hexdigest()
+
+
+def test_ascii_texts_split_like_all_others():
+    split, r = regex.compile(PATTERN).findall, random.Random(11)
+    characters = [chr(c) for c in range(128)] + list("  ''stdrelvm19\n\t") * 6
+    for _ in range(5_000):
+        text = "".join(r.choices(characters, k=r.randint(0, 30)))
+        assert re.findall(ASCII_PATTERN, text) == split(text)
