@@ -54,12 +54,13 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document as often as the mix takes it."""
+    """Every document as often as the mix takes it. Texts are shuffled once and not sorted,
+    however few documents there are."""
     rows, before = numbered(docs), staged_tables()
     mix = mixing.mix_sources(rows.select("row_no", "doc.source", "doc.text"), key="row_no")
     copies = stage(mix.where("copies > 0").select(F.col("doc_id").alias("row_no"), "copies"), "document-copies")
     drop_staged(spark, before, but_last=True)
-    return rows.join(copies, "row_no").select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
+    return rows.join(copies.hint("shuffle_hash"), "row_no").select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -38,3 +38,10 @@ def test_clashing_columns(spark):
     for step in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources):
         assert [tuple(r) for r in step(spark, docs, "").collect()] == [(1, "one two", "en", "web", 7, 5, "f")]
     assert corpus_pipeline.mix_sources(spark, docs.where("false"), "").count() == 0
+
+
+def test_texts_of_a_small_mix_are_joined_like_those_of_a_large_one(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two", "en", "web", 7)], "doc_id long, text string, lang string, source string, n_chars int")
+    corpus_pipeline.mix_sources(spark, docs, "").explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
