@@ -9,6 +9,9 @@ text around each cut is put together and encoded in a second step. A segment ins
 run of letters or digits has no gap. It is encoded by itself, too, and then joined to its
 neighbours by tree concatenation: parts are joined pairwise, and windows around each join grow
 until both sides agree.
+
+Whole texts and their ids go to Python and back a hundred rows at a time. Arrow would send ten
+thousand, which takes hundreds of megabytes in each task where texts are long.
 """
 
 from __future__ import annotations
@@ -17,15 +20,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equicat.llm.byte_bpe import ByteBpe, PieceCache, has_new_characters, join_parts
 
 SEGMENT_CHARS = 1 << 20
-SLICE_ROWS = 256
 BEFORE = 3  # a contraction takes up to two letters after its apostrophe
 _run = regex.compile(r"\p{L}+|\p{N}+")
 
@@ -111,6 +113,17 @@ def text_encoder(definition: str) -> Callable[[list[str | None]], list[bytes]]:
     return lambda texts: [b"".join(found) for found in cache.look_up(texts)]
 
 
+class TaskEncoder:
+    """Packed ids of one text after the other. Each task builds the vocabulary with its first."""
+
+    def __init__(self, definition: Broadcast[str]):
+        self.definition, self.encode = definition, None
+
+    def __call__(self, text: str | None) -> bytes:
+        self.encode = self.encode or text_encoder(self.definition.value)
+        return self.encode([text])[0]
+
+
 def encode_texts(
     docs: DataFrame, definition: str, key: str = "doc_id", text: str = "text", segment_chars: int = SEGMENT_CHARS
 ) -> DataFrame:
@@ -123,14 +136,6 @@ def encode_texts(
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)  # one vocabulary file
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(shared.value)
-        for batch in batches:
-            for at in range(0, len(batch), SLICE_ROWS):
-                some = batch.slice(at, SLICE_ROWS)
-                ids = pa.array(encode(some.column(1).to_pylist()), pa.binary())
-                yield pa.RecordBatch.from_arrays([some.column(0), ids], ["doc_id", "ids"])
-
     def inner(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = SegmentEncoder(shared.value)
         for batch in batches:
@@ -162,22 +167,19 @@ def encode_texts(
         .mapInPandas(inner, f"row_no long, doc_id {kind}, part_no int, head string, ids binary, tail string")
     )
     joined = segments.groupBy("row_no").applyInPandas(around_cuts, f"doc_id {kind}, ids binary")
-    return rows.where(~is_long).mapInArrow(whole, f"doc_id {kind}, ids binary").unionByName(joined)
+    encode = F.udf(TaskEncoder(shared), "binary", useArrow=False).asNondeterministic()  # so that it runs once a row
+    return rows.where(~is_long).select("doc_id", encode("text").alias("ids")).unionByName(joined)
 
 
 def decode_ids(encoded: DataFrame, definition: str, ids: str = "ids", to: str = "decoded") -> DataFrame:
     """Add the text of packed ids as column ``to``, special tokens written out.
     Bytes that are no UTF-8 text become U+FFFD; null ids give null."""
-    shared = encoded.sparkSession.sparkContext.broadcast(definition)
+    known = ByteBpe(definition).spelling
+    spelling = encoded.sparkSession.sparkContext.broadcast([known.get(i, b"") for i in range(max(known) + 1)])
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = ByteBpe(shared.value).spelling
-        spelling = [known.get(i, b"") for i in range(max(known) + 1)]
-        for batch in batches:
-            yield pd.Series([
-                None if x is None else b"".join([spelling[i] for i in np.frombuffer(x, "<u4").tolist()]).decode("utf-8", "replace")
-                for x in batch
-            ], dtype=object)
+    def decode(packed: bytes | None) -> str | None:
+        if packed is None:
+            return None
+        return b"".join(map(spelling.value.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
 
-    return encoded.withColumn(to, decode(F.col(ids)))
+    return encoded.withColumn(to, F.udf(decode, "string", useArrow=False)(F.col(ids)))

@@ -50,6 +50,12 @@ def test_ids_and_texts_equal_library(odd_docs, segment_chars):
         assert r["decoded"] == LIBRARY.decode(ids, skip_special_tokens=False) == (ODD[r["doc_id"]] or "")
 
 
+def test_texts_and_ids_go_to_python_in_small_batches(odd_docs, capsys):
+    bpe_codec.decode_ids(bpe_codec.encode_texts(odd_docs, DEFINITION), DEFINITION).explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and not re.search("ArrowEvalPython|MapInArrow", plan)
+
+
 def test_segments_join_to_the_same_ids():
     encoder = bpe_codec.SegmentEncoder(DEFINITION)
     parts = ["'", "'ll", "s", "漢字", "。", "  ", " ", "\t\t", "<|endoftext|>", "!?", "42", "é", "\u0301", "\U0001e6c0"]
