@@ -274,9 +274,5 @@ def redact_secrets(docs: DataFrame, formats: Formats, text: str = "text", mark:
             at = max(at, b)
         return "".join([*parts, t[at:]]) if parts else t
 
-    @F.arrow_udf("string")
-    def redact(texts: pa.Array) -> pa.Array:
-        slices = (texts.slice(at, SLICE_ROWS).to_pylist() for at in range(0, len(texts), SLICE_ROWS))
-        return pa.concat_arrays([pa.array([], pa.string()), *(pa.array(map(clean, some), pa.string()) for some in slices)])
-
-    return docs.withColumn(text, redact(F.col(text)))
+    # Rows go to Python a hundred at a time; Arrow would hold ten thousand texts, twice.
+    return docs.withColumn(text, F.udf(clean, "string", useArrow=False)(F.col(text)))

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -171,11 +172,11 @@ def score_toxicity(docs: DataFrame, chain: Chain, text: str = "text", to: str =
     """Add the probability of each category as the struct ``to``. A null or empty
     text is scored by the constants of the models alone."""
 
-    @F.pandas_udf(", ".join(f"`{c}` double" for c in chain.categories))
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(", ".join(f"`{c}` double" for c in chain.categories))
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            slices = (texts.iloc[at : at + SLICE_ROWS] for at in range(0, max(1, len(texts)), SLICE_ROWS))
-            found = [chain.probabilities([different_words(t) for t in some]) for some in slices]
-            yield pd.DataFrame(np.concatenate(found), columns=chain.categories)
+            for at in range(0, max(1, len(texts)), SLICE_ROWS):
+                found = chain.probabilities([different_words(t) for t in texts.slice(at, SLICE_ROWS).to_pylist()])
+                yield pa.StructArray.from_arrays([pa.array(column) for column in found.T], list(chain.categories))
 
     return docs.withColumn(to, score(F.col(text)))

@@ -61,6 +61,13 @@ def test_learned_format_finds_what_rules_miss(spark):
     assert clean[0].startswith('[SECRET]" ')
 
 
+def test_texts_are_redacted_in_small_batches(spark, capsys):
+    docs = spark.createDataFrame([(1, "nothing to find")], "doc_id long, text string")
+    secrets.redact_secrets(docs, secrets.learn_formats(docs)).explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
 def test_no_credentials_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "nothing to find")], "doc_id long, text string")
     for d in (docs, docs.where("false")):
